@@ -88,7 +88,7 @@ class Learner:
             totals.update(self.differentiate(features, labels, rng))
             for name, history in seen.items():
                 flat = self.gradients[name].ravel()
-                history.append((flat.min(), flat.max(), flat.sum() / flat.size, flat @ flat / flat.size))
+                history.append((flat.min(), flat.max(), np.einsum("i->", flat) / flat.size, flat @ flat / flat.size))
             self._adam_step()
             totals.update(steps=1, rows=len(labels), sample_seconds=sampled - clock)
             clock = time.perf_counter()

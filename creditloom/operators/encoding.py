@@ -36,7 +36,10 @@ class Input:
     def name(self) -> str:
         return self.source if self.category is None else f"{self.source}_{self.category}"
 
-    def standardised(self, loans: DataFrame) -> Column:
+    def value(self, loans: DataFrame) -> Column:
+        """The entry as a column of its own; an indicator is a boolean."""
+        if self.category is not None:
+            return category(self.source) == self.category
         return (F.coalesce(loan_number(loans, self.source), F.lit(self.fill)) - self.mean) / self.scale
 
 
@@ -95,7 +98,7 @@ class Encoder:
         pieces = [F.array().cast("array<double>")]
         for source, run in groupby(self.inputs, lambda entry: None if entry.category is None else entry.source):
             if source is None:
-                pieces.append(F.array(*(entry.standardised(loans) for entry in run)))
+                pieces.append(F.array(*(entry.value(loans) for entry in run)))
             else:
                 pieces.append(_indicators(category(source), [entry.category for entry in run]))
         return F.concat(*pieces)

@@ -46,6 +46,7 @@ RATE = decimal_number("rtrim(trim(int_rate, ' '), '%')")
 
 PERCENT = "unnest(range(1, 100))::INT"
 
+# Range tests also ask for finite numbers: DuckDB drops a bound that Parquet statistics, which ignore NaN, imply.
 BOOK = f"""
     labelled_rows AS (SELECT *, {WIDE_TARGET} AS target FROM loans WHERE target IS NOT NULL),
     labelled AS (SELECT DISTINCT * FROM labelled_rows),
@@ -54,10 +55,10 @@ BOOK = f"""
         SELECT *, {RATE} AS rate, CASE WHEN target = 0 THEN loan_amnt * rate / 100 ELSE -loan_amnt END AS gain
         FROM labelled WHERE isfinite(loan_amnt) AND rate IS NOT NULL
     ),
-    scores AS (SELECT DISTINCT * FROM model_scores WHERE p_default BETWEEN 0 AND 1),
+    scores AS (SELECT DISTINCT * FROM model_scores WHERE isfinite(p_default) AND p_default BETWEEN 0 AND 1),
     policies AS (
         SELECT DISTINCT *, (q_approve > q_deny)::INT AS policy_action
         FROM policy_scores WHERE isfinite(q_deny) AND isfinite(q_approve)
     ),
-    decisions AS (SELECT DISTINCT * FROM decision_log WHERE action IN (0, 1))
+    decisions AS (SELECT DISTINCT * REPLACE ({finite("p_approve")} AS p_approve) FROM decision_log WHERE action IN (0, 1))
 """

@@ -9,7 +9,9 @@ from pyspark.sql.types import FractionalType
 from creditloom.functions.labels import LabelRule, default_label
 from creditloom.functions.loan_fields import require, text_columns
 from creditloom.functions.numbers import finite, sum_where
+from creditloom.operators.frequencies import stacked
 from creditloom.operators.ranking import leading_range
+from creditloom.operators.rows import with_every
 from creditloom.sources.tables import local_table, read_loans
 from creditloom.sources.workspace import stage_measured
 
@@ -50,25 +52,23 @@ def label_rule_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def column_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each raw column's kind, its missing values and whether it varies at all, in one scan without a shuffle
-    of rows. Non-finite numbers are missing; empty text is not.
+    """Give each raw column's kind, its missing values and whether it varies at all.
+
+    Non-finite numbers are missing; empty text is not. Values are compared by their 64-bit hashes, which lets columns
+    of all types share one aggregation of fixed width.
     """
     loans = read_loans(spark, data_dir)
-    texts = text_columns(loans)
     fractions = [field.name for field in loans.schema if isinstance(field.dataType, FractionalType)]
-    summaries = [
-        f"""named_struct(
-            'column_name', :name{at}, 'kind', '{"text" if name in texts else "number"}', 'n_rows', count(*),
-            'n_missing', count(*) - count(c{at}), 'varies', coalesce(min(c{at}) < max(c{at}), false)
-        )"""
-        for at, name in enumerate(loans.columns)
-    ]
     cleaned = loans.withColumns({name: finite(name) for name in fractions})
-    return spark.sql(
-        f"SELECT inline(columns) FROM (SELECT array({', '.join(summaries)}) AS columns FROM {{loans}})",
-        args={f"name{at}": name for at, name in enumerate(loans.columns)},
-        loans=cleaned.toDF(*(f"c{at}" for at in range(len(loans.columns)))),
+    hashed = cleaned.selectExpr(*(f"nvl2(`{name}`, xxhash64(`{name}`), NULL) AS `{name}`" for name in loans.columns))
+    summary = stacked(hashed, loans.columns).groupBy(F.col("feature").alias("column_name")).agg(
+        F.count("*").alias("n_rows"),
+        F.count_if(F.col("value").isNull()).alias("n_missing"),
+        (F.min("value") < F.max("value")).alias("varies"),
     )
+    complete = with_every(summary, "column_name", loans.columns, n_rows=0, n_missing=0, varies=False)
+    kind = F.when(F.col("column_name").isin(text_columns(loans)), "text").otherwise("number")
+    return complete.select("column_name", kind.alias("kind"), "n_rows", "n_missing", "varies")
 
 
 def preview_transposed(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:

@@ -119,7 +119,10 @@ STRONGEST_RISK_FEATURES = f"WITH {BOOK}, {_values(CREDIT)} {_STRONGEST}"
 CORRELATION_MATRIX = f"""
     WITH {BOOK},
     numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM labelled_rows),
-    cells AS ({stacked("numbered", numbers(f"{DOUBLES} int_rate target"), "row_no")})
+    cells AS (
+        SELECT row_no, feature, value - median(value) OVER (PARTITION BY feature) AS value
+        FROM ({stacked("numbered", numbers(f"{DOUBLES} int_rate target"), "row_no")})
+    )
     SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.value + b.value) AS n,
            {_pearson("a.value", "b.value")} AS correlation
     FROM cells a JOIN cells b ON a.row_no = b.row_no AND a.feature < b.feature GROUP BY ALL

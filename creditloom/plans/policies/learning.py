@@ -53,7 +53,8 @@ def train_policies(
     )
     examples = in_splits(rows, "train").withColumn("features", one_step)
     epoch = Epoch(passes=1 / EPOCHS, min_steps=math.ceil(steps / EPOCHS), watch_gradients=True)
-    with sharded(examples, "decision_id", ["action", *rewards], width) as shards:
+    epoch_rows = epoch.min_steps * recipes[0].batch_size
+    with sharded(examples, "decision_id", ["action", *rewards], width, epoch_rows) as shards:
         return list(zip(*train(shards, recipes, EPOCHS, epoch)))
 
 

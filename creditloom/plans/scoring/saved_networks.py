@@ -47,7 +47,7 @@ def apply_networks(loans: DataFrame, networks: Sequence[Network], *kept: str) ->
         F.struct(F.lit(network.network_id).cast("bigint").alias("network_id"), network.outputs(loans).alias("outputs"))
         for network in networks
     )
-    return loans.select(*kept, F.array(*results).alias("results")).select(F.inline("results"), *kept)
+    return loans.select(F.inline(F.array(*results)), *kept)
 
 
 def classify(loans: DataFrame, classifiers: Sequence[Network], *kept: str) -> DataFrame:

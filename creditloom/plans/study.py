@@ -15,7 +15,7 @@ from creditloom.models.settings import GRID, Setting
 from creditloom.plans.decisions.transitions import Transitions, simulated_transitions
 from creditloom.plans.experiments.reports import write_reports
 from creditloom.plans.features.splits import in_splits, train_and_val
-from creditloom.plans.features.vectors import FeatureTable
+from creditloom.plans.features.vectors import FeatureTable, split_and_fit
 from creditloom.plans.ingestion.csv_extracts import LoanStore
 from creditloom.plans.policies.learning import STEPS, learn_conservative_policy
 from creditloom.plans.scoring.saved_networks import evaluate_classifiers
@@ -68,8 +68,7 @@ class Study:
         return {"loans": self.store.loans.read().count(), "accepted_lines": lines[0], "rejected_lines": lines[1]}
 
     def features(self, folder: str) -> dict:
-        table = FeatureTable.build(self.store.loans.read())
-        table.save(folder)
+        table = FeatureTable.store(*split_and_fit(self.store.loans.read()), folder)
         sizes = {f"{split}_loans": rows for split, rows in table.rows.groupBy("split").count().collect()}
         return {"width": table.encoder.width, **sizes}
 

@@ -1,10 +1,14 @@
 from __future__ import annotations
 
 import os
+from random import Random
 
 import pytest
 
+from creditloom.operators import cells, joins
 from creditloom.session import build_session
+from creditloom.sources.schemas import SCHEMAS
+from tests.odd_book import saved_models, write_odd_book
 from tests.tables import DataFolder
 
 
@@ -22,10 +26,38 @@ def sample_dir():
 
 
 @pytest.fixture
-def data(tmp_path) -> DataFolder:
+def data(spark, tmp_path) -> DataFolder:
     return DataFolder(tmp_path / "data")
 
 
 @pytest.fixture
 def output(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_odd_book(DataFolder(tmp_path_factory.mktemp("odd")))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory) -> str:
+    """Saved models, and all other tables without rows."""
+    folder = DataFolder(tmp_path_factory.mktemp("empty"))
+    for name in SCHEMAS:
+        folder.add(name, saved_models(Random(1)) if name == "saved_models" else [])
+    return folder.path
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make small tables take the paths of large ones: nested cells, sliced keys, no broadcast, many partitions."""
+    monkeypatch.setattr(cells, "MAX_WINDOW_ROWS", 0)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "ROWS_PER_SLICE", 5)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)

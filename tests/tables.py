@@ -6,6 +6,7 @@ import math
 import uuid
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.schemas import SCHEMAS
 
 NAN, INF = math.nan, math.inf
@@ -36,7 +38,10 @@ class DataFolder:
         rows = [row if isinstance(row, dict) else dict(zip(schema.names, row, strict=True)) for row in rows]
         folder = Path(self.path, f"{table}.parquet")
         folder.mkdir(exist_ok=True)
-        pq.write_table(pa.Table.from_pylist(rows, schema).drop_columns(list(without)), folder / f"{uuid.uuid4()}.parquet")
+        content = pa.Table.from_pylist(rows, schema).drop_columns(list(without))
+        # A running stream must not see a half-written file.
+        pq.write_table(content, folder / "_incoming")
+        (folder / "_incoming").rename(folder / f"{uuid.uuid4()}.parquet")
         return self.path
 
 
@@ -58,9 +63,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
-def _close(left, right) -> bool:
+def close(left, right) -> bool:
+    """Whether values, or nested lists of them, are equal but for rounding. A null equals only a null."""
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
-        return len(left) == len(right) and all(map(_close, left, right))
+        return len(left) == len(right) and all(map(close, left, right))
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-12)
     return type(left) is type(right) and left == right
@@ -76,10 +82,28 @@ def _in_order(rows: list[dict]) -> list[tuple]:
 def assert_same_rows(actual: list[dict], expected: list[dict]) -> None:
     assert len(actual) == len(expected)
     for left, right in zip(_in_order(actual), _in_order(expected)):
-        assert _close(left, right), f"\n{left}\n{right}"
+        assert close(left, right), f"\n{left}\n{right}"
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     expected = run_sql(sql, data_dir)
     assert result.columns == expected.column_names
     assert_same_rows(records(result), expected.to_pylist())
+
+
+class Stop(Exception):
+    """Stands for a job that dies midway."""
+
+    @classmethod
+    def now(cls, *_):
+        raise cls("stopped on purpose")
+
+
+def stop_before_upsert(table_name: str):
+    """A context in which a job dies just before it would write to the named keyed table."""
+    upsert = KeyedTable.upsert
+
+    def upsert_or_stop(table: KeyedTable, *arguments):
+        return Stop.now() if table.path.endswith(table_name) else upsert(table, *arguments)
+
+    return patch.object(KeyedTable, "upsert", upsert_or_stop)
