@@ -29,6 +29,11 @@ def unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def text_or_null(field: Column) -> Column:
+    """The text that a raw field stands for, or null if that is empty."""
+    return F.when(~field.isin("", '""'), unquoted(field))
+
+
 def fields(line: Column) -> Column:
     """The line's fields as text, untrimmed, or null if a quote is unclosed or misplaced."""
     return F.transform(raw_fields(line), unquoted)

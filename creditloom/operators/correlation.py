@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from creditloom.operators.frequencies import stacked
 from creditloom.operators.rows import with_every
 
-SIDE_MOMENTS = ("mean", "squares", "min", "max")
-PAIR_MOMENTS = ("n", "products", *(f"{name}_{side}" for name in SIDE_MOMENTS for side in "ab"))
+PAIR_MOMENTS = ("n", "products", "mean_a", "mean_b", "squares_a", "squares_b")
 
 
 def correlations_with(table: DataFrame, features: Sequence[str], other: str) -> DataFrame:
@@ -38,16 +37,16 @@ def pairwise_correlations(table: DataFrame, features: Sequence[str]) -> DataFram
     schema = "feature_a string, feature_b string, " + ", ".join(f"{name} double" for name in PAIR_MOMENTS)
     pieces = padded.mapInArrow(_pair_moments(names), schema)
 
-    n, pair = F.col("n"), Window.partitionBy("feature_a", "feature_b")
-    gaps = {
-        f"gap_{side}": F.col(mean) - F.try_divide(F.sum(n * F.col(mean)).over(pair), F.sum(n).over(pair))
-        for side, mean in (("a", "mean_a"), ("b", "mean_b"))
-    }
+    n, pair, gaps, varies = F.col("n"), Window.partitionBy("feature_a", "feature_b"), {}, F.lit(True)
+    for side in "ab":
+        mean = F.when(n > 0, F.col(f"mean_{side}"))
+        gaps[f"gap_{side}"] = mean - F.try_divide(F.sum(n * mean).over(pair), F.sum(n).over(pair))
+        varies &= (F.max(f"squares_{side}") > 0) | (F.min(mean) < F.max(mean))
     pearson = _pearson(
         F.expr("sum(products + n * gap_a * gap_b)"),
         F.expr("sum(squares_a + n * gap_a * gap_a)"),
         F.expr("sum(squares_b + n * gap_b * gap_b)"),
-        F.expr("min(min_a) < max(max_a) AND min(min_b) < max(max_b)"),
+        varies,
     )
     pooled = pieces.withColumns(gaps).groupBy("feature_a", "feature_b")
     return pooled.agg(F.sum(n).cast("bigint").alias("n"), pearson.alias("correlation"))
@@ -66,12 +65,16 @@ def _pair_moments(names: list[str]):
         centre = np.array([[np.median(column[has]) if has.any() else 0.0] for column, has in zip(columns, present)])
         centred, marks = np.where(present, columns - centre, 0.0), present.T.astype(float)
         n, sums = marks.T @ marks, centred @ marks
-        shift = sums / np.maximum(n, 1)
-        shared = [columns if has.all() else np.compress(has, columns, axis=1) for has in present]
-        least = np.column_stack([np.fmin.reduce(rows, axis=1, initial=np.inf) for rows in shared])
-        greatest = np.column_stack([np.fmax.reduce(rows, axis=1, initial=-np.inf) for rows in shared])
-        products, squares = centred @ centred.T - shift * sums.T, centred**2 @ marks - shift * sums
-        return {"n": n, "mean": centre + shift, "products": products, "squares": squares, "min": least, "max": greatest}
+        shift, raw_squares = sums / np.maximum(n, 1), centred**2 @ marks
+        mean, squares = np.where(n > 0, centre + shift, 0.0), raw_squares - shift * sums
+        products = centred @ centred.T - shift * sums.T
+        # Where a pair's rows lie far from the column's centre, those differences cancel; take such pairs directly.
+        for a, b in np.argwhere(squares < 1e-4 * raw_squares):
+            pair = columns[[a, b]][:, present[a] & present[b]]
+            means = pair[:, :1] + (pair - pair[:, :1]).mean(axis=1, keepdims=True)
+            (squares[a, b], products[a, b]), (products[b, a], squares[b, a]) = (pair - means) @ (pair - means).T
+            mean[a, b], mean[b, a] = means.ravel()
+        return {"n": n, "mean": mean, "products": products, "squares": squares}
 
     def pooled(old, new):
         n, gap = old["n"] + new["n"], new["mean"] - old["mean"]
@@ -81,8 +84,6 @@ def _pair_moments(names: list[str]):
             "mean": old["mean"] + gap * share,
             "products": old["products"] + new["products"] + gap * gap.T * old["n"] * share,
             "squares": old["squares"] + new["squares"] + gap * gap * old["n"] * share,
-            "min": np.minimum(old["min"], new["min"]),
-            "max": np.maximum(old["max"], new["max"]),
         }
 
     def task(batches):
@@ -92,7 +93,7 @@ def _pair_moments(names: list[str]):
             total = pooled(total, moments) if total else moments
         if total:
             a, b = np.triu_indices(len(names), 1)
-            sides = [total[name][entry] for name in SIDE_MOMENTS for entry in ((a, b), (b, a))]
+            sides = [total[name][entry] for name in ("mean", "squares") for entry in ((a, b), (b, a))]
             labels = [pa.array(names, pa.string()).take(side) for side in (a, b)]
             columns = [*labels, total["n"][a, b], total["products"][a, b], *sides]
             yield pa.RecordBatch.from_arrays(columns, ["feature_a", "feature_b", *PAIR_MOMENTS])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.draws import random_bucket
+from creditloom.operators.sketches import commonest_values
 
 MAX_BROADCAST_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 64
@@ -31,9 +32,8 @@ def crowded_keys(table: DataFrame, key: str) -> dict:
     A frequent-items sketch finds them in one scan of the key column, without shuffling it. Any key that it leaves
     out holds at most about a thousandth of the rows.
     """
-    sketch = F.call_function("approx_top_k", F.col(key), F.lit(CROWDED_KEYS), F.lit(8 * CROWDED_KEYS))
-    commonest = table.dropna(subset=key).agg(sketch.alias("commonest")).select(F.inline("commonest"))
-    return dict(commonest.where(F.col("count") > ROWS_PER_SLICE).collect())
+    commonest = commonest_values(table, key, CROWDED_KEYS, tracked=8 * CROWDED_KEYS)
+    return dict(commonest.where(F.col("n_estimate") > ROWS_PER_SLICE).select("value", "n_estimate").collect())
 
 
 def lookup(

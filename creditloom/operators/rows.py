@@ -11,13 +11,13 @@ from pyspark.sql.types import BooleanType, NumericType, TimestampType
 FIXED_WIDTH = (NumericType, BooleanType, TimestampType)
 
 
-def without_copies(table: DataFrame, *keys: str) -> DataFrame:
+def without_copies(table: DataFrame, *keys: str, for_join: bool = False) -> DataFrame:
     """One row per key, of a table in which rows with equal keys are exact copies.
 
-    Either form collapses copies before the shuffle. Grouping by the keys leaves the rows partitioned for a join on
-    them, but Spark has to sort for it unless all other columns are of fixed width; then whole rows are hashed.
+    Either form collapses copies before the shuffle. Grouping by the keys saves a later join on them its own shuffle,
+    but Spark has to sort for it unless all other columns are of fixed width; otherwise hashing whole rows is faster.
     """
-    if all(isinstance(field.dataType, FIXED_WIDTH) for field in table.schema if field.name not in keys):
+    if for_join or all(isinstance(field.dataType, FIXED_WIDTH) for field in table.schema if field.name not in keys):
         return table.dropDuplicates(list(keys))
     return table.distinct()
 
@@ -51,7 +51,7 @@ def with_every(table: DataFrame, column: str, names: Sequence[str], **defaults)
 
 def collect_at_most(table: DataFrame, bound: int, what: str) -> list[Row]:
     """All rows of a table that must be small. A larger one is an error, never a partial result."""
-    rows = table.coalesce(1).take(bound + 1)
+    rows = table.take(bound + 1)
     if len(rows) > bound:
         raise ValueError(f"More than {bound} {what}")
     return rows

@@ -25,15 +25,17 @@ def labelled(loans: DataFrame, rule: LabelRule = LabelRule.WIDE) -> DataFrame:
     return loans.withColumn("target", default_label(rule=rule)).where(F.col("target").isNotNull())
 
 
-def outcomes(loans: DataFrame, *columns: Column | str, rule: LabelRule = LabelRule.WIDE) -> DataFrame:
+def outcomes(
+    loans: DataFrame, *columns: Column | str, rule: LabelRule = LabelRule.WIDE, for_join: bool = False
+) -> DataFrame:
     """One row per loan whose outcome is known: ``loan_id``, ``target`` and the given columns."""
-    return without_copies(labelled(loans, rule).select("loan_id", "target", *columns), "loan_id")
+    return without_copies(labelled(loans, rule).select("loan_id", "target", *columns), "loan_id", for_join=for_join)
 
 
 def priced_outcomes(loans: DataFrame, columns: Sequence[Column | str] = ()) -> DataFrame:
     """The outcomes with a readable ``loan_amnt`` and ``int_rate``, and the money ``gain`` of approving them."""
     require(loans, ["loan_amnt", "int_rate"], "value loans")
-    priced = outcomes(loans, *loan_numbers(loans, ["loan_amnt", "int_rate"]), *columns)
+    priced = outcomes(loans, *loan_numbers(loans, ["loan_amnt", "int_rate"]), *columns, for_join=True)
     gain = money_gain(F.col("target"), F.col("loan_amnt"), F.col("int_rate"))
     return priced.dropna(subset=["loan_amnt", "int_rate"]).withColumn("gain", gain)
 
@@ -50,7 +52,8 @@ def scored_outcomes(
     spark: SparkSession, data_dir: str, *columns: Column | str, holdouts: Sequence[str] = ()
 ) -> DataFrame:
     """Model scores beside their loans' outcomes. A loan has one score per model, so no key of the join is crowded."""
-    return model_scores(spark, data_dir, holdouts).join(outcomes(read_loans(spark, data_dir), *columns), "loan_id")
+    known = outcomes(read_loans(spark, data_dir), *columns, for_join=True)
+    return model_scores(spark, data_dir, holdouts).join(known, "loan_id")
 
 
 def policy_actions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from creditloom.functions.actions import approval_propensity, chance_of, drawn_a
 from creditloom.functions.draws import SEED
 from creditloom.functions.loan_fields import category
 from creditloom.models.linear import fit_logistic
+from creditloom.operators.rows import without_copies
 from creditloom.operators.splits import TRAIN_TEST, stratified_split
 from creditloom.plans.book import decisions, decisions_on, has_propensity, model_scores
 from creditloom.plans.features.cleaning import MODEL_FEATURES, fit_encoder, parsed_columns
@@ -35,7 +36,8 @@ def clone_logged_behaviour(spark: SparkSession, data_dir: str, seed: int = SEED)
     Loans count whatever their status, since no outcome is needed. The job fails if only one action occurs.
     """
     loans = read_loans(spark, data_dir)
-    applications = loans.select("loan_id", *parsed_columns(loans, MODEL_FEATURES)).distinct()
+    applications = loans.select("loan_id", *parsed_columns(loans, MODEL_FEATURES))
+    applications = without_copies(applications, "loan_id", for_join=True)
     decided = stage(decisions_on(read_table(spark, data_dir, "decision_log"), applications))
     examples, encoder = concurrently(
         spark,

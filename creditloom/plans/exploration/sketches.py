@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from creditloom.functions.loan_fields import category, loan_numbers, measure_columns, text_columns
 from creditloom.operators.frequencies import stacked
 from creditloom.operators.rows import with_every
+from creditloom.operators.sketches import commonest_values, for_sketching
 from creditloom.sources.tables import read_loans
 
 
@@ -25,7 +26,7 @@ def approx_numeric_quantiles(
     features = measure_columns(loans)
     sketch = F.percentile_approx("value", [percent / 100 for percent in percents], math.ceil(2 / rank_error))
     sketched = (
-        stacked(loans.select(*loan_numbers(loans, features)), features)
+        stacked(for_sketching(loans).select(*loan_numbers(loans, features)), features)
         .dropna(subset="value")
         .groupBy("feature")
         .agg(F.count("*").alias("n"), sketch.alias("estimates"))
@@ -41,7 +42,8 @@ def approx_category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame
     """Estimate, to about 1%, how many categories each text column has, to judge an encoding's width beforehand."""
     loans = read_loans(spark, data_dir)
     columns = text_columns(loans)
-    sketched = stacked(loans, columns, kind="string").groupBy(F.col("feature").alias("column_name")).agg(
+    values = stacked(for_sketching(loans), columns, kind="string")
+    sketched = values.groupBy(F.col("feature").alias("column_name")).agg(
         F.count_if(F.col("value").isNull()).alias("n_null"),
         F.approx_count_distinct(category("value"), rsd=0.01).alias("n_categories"),
     )
@@ -54,12 +56,7 @@ def approx_frequent_titles(spark: SparkSession, data_dir: str, support: float =
     Every title with at least the share ``support`` of the titled rows is reported, and none with under half of that.
     The sketch is sized so that counts are off by at most an eighth of ``support``; the cut lies midway.
     """
-    tracked = math.ceil(32 / support)
-    sketch = F.call_function("approx_top_k", F.col("emp_title"), F.lit(math.ceil(2 / support)), F.lit(tracked))
-    return (
-        read_loans(spark, data_dir)
-        .where(F.col("emp_title").isNotNull())
-        .agg(sketch.alias("commonest"), F.count("*").alias("n_total"))
-        .select(F.inline("commonest").alias("emp_title", "n_estimate"), "n_total")
-        .where(F.col("n_estimate") >= 0.75 * support * F.col("n_total"))
-    )
+    loans = read_loans(spark, data_dir)
+    commonest = commonest_values(loans, "emp_title", math.ceil(2 / support), tracked=math.ceil(32 / support))
+    frequent = commonest.where(F.col("n_estimate") >= 0.75 * support * F.col("n_total"))
+    return frequent.withColumnRenamed("value", "emp_title")

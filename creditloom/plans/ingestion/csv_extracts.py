@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
-from creditloom.functions.csv_fields import fields, raw_fields, unquoted
+from creditloom.functions.csv_fields import fields, raw_fields, text_or_null
 from creditloom.functions.numbers import decimal_number, identifier, sum_where, whole_text
 from creditloom.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup
 from creditloom.operators.rows import latest
@@ -87,7 +87,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
     wanted = F.lit(["id", *(field.name for field in declared)])
     headers, header_bytes = _headers(lines)
     places = F.transform(wanted, lambda name: (F.array_position("names", name) - 1).cast("int"))
-    texts = F.transform("places", lambda place: F.nullif(unquoted(F.get("raw", place)), F.lit("")))
+    # One loop over the fields: an expression for each would generate a method too long for the JVM to compile.
+    texts = F.transform("places", lambda place: text_or_null(F.get("raw", place)))
     split = (
         _record_lines(lines, headers.select("file_id", "width", places.alias("places")), header_bytes)
         .withColumn("raw", raw_fields(F.col("line")))

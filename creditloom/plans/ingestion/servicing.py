@@ -11,6 +11,7 @@ from creditloom.functions.labels import default_label
 from creditloom.functions.loan_fields import available
 from creditloom.functions.numbers import finite
 from creditloom.operators.joins import lookup
+from creditloom.operators.rows import without_copies
 from creditloom.plans.features.cleaning import MODEL_COLUMNS
 from creditloom.sources import files
 from creditloom.sources.tables import local_table, read_loans, read_table, table_path
@@ -49,7 +50,7 @@ def merge_updates(loans: DataFrame, updates: DataFrame, path: str) -> DataFrame:
 
 
 def _opening_book(loans: DataFrame) -> DataFrame:
-    return loans.distinct().withColumns(
+    return without_copies(loans, "loan_id", for_join=True).withColumns(
         {
             "total_pymnt": finite("total_pymnt"),
             "n_updates": F.lit(0).cast("bigint"),

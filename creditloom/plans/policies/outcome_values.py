@@ -11,6 +11,7 @@ from creditloom.functions.actions import APPROVAL_THRESHOLD, profit_action, thre
 from creditloom.functions.loan_fields import category
 from creditloom.functions.rewards import earned, rate_gain
 from creditloom.operators.bootstrap import mean_intervals
+from creditloom.operators.rows import without_copies
 from creditloom.operators.thresholds import totals_at_thresholds
 from creditloom.plans.book import model_scores, policy_actions, priced_outcomes
 from creditloom.sources.tables import read_loans
@@ -97,14 +98,16 @@ def expected_profit_policy(spark: SparkSession, data_dir: str, threshold: float
 def policy_disagreement(spark: SparkSession, data_dir: str, threshold: float = APPROVAL_THRESHOLD) -> DataFrame:
     """List the applicants on whom a classifier's threshold rule and a learned policy decide differently.
 
-    Scores are joined on opposite actions, so pairs that agree are never formed. ``advantage`` is how much more the
-    policy expects from approving than from denying.
+    Every model is set against every policy; both sets are small and fixed, so a loan gives a bounded number of rows.
+    ``advantage`` is how much more the policy expects from approving than from denying.
     """
     models = model_scores(spark, data_dir).withColumn("model_action", threshold_action(F.col("p_default"), threshold))
-    opposed = policy_actions(spark, data_dir).withColumns(
-        {"model_action": 1 - F.col("policy_action"), "advantage": F.col("q_approve") - F.col("q_deny")}
+    policies = policy_actions(spark, data_dir).withColumn("advantage", F.col("q_approve") - F.col("q_deny"))
+    details = read_loans(spark, data_dir).select("loan_id", "grade", "loan_status")
+    disputed = (
+        models.join(policies, "loan_id")
+        .where(F.col("model_action") != F.col("policy_action"))
+        .join(without_copies(details, "loan_id", for_join=True), "loan_id", "left")
     )
-    details = read_loans(spark, data_dir).select("loan_id", "grade", "loan_status").distinct()
-    disputed = models.join(opposed, ["loan_id", "model_action"]).join(details, "loan_id", "left")
     verdicts = ["model_action", "policy_action", "p_default", "advantage"]
     return disputed.select("model_id", "policy_id", "loan_id", *verdicts, "grade", "loan_status")

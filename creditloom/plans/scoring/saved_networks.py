@@ -60,7 +60,7 @@ def evaluate_classifiers(
 ) -> list[dict]:
     """Measure classifiers on the labelled loans, or those of them in ``only``, and write each one's final metrics."""
     spark = loans.sparkSession
-    labelled_loans = outcomes(loans, *input_columns(loans, classifiers))
+    labelled_loans = outcomes(loans, *input_columns(loans, classifiers), for_join=only is not None)
     if only is not None:
         labelled_loans = labelled_loans.join(only, "loan_id", "left_semi")
     scored, size = stage_measured(classify(labelled_loans, classifiers, "target"), rows=F.count("*"))

@@ -69,7 +69,7 @@ def train_early_stopped_network(
     """
     output_dir = output_dir or fresh_folder(spark, "classifier")
     table = saved_or_fresh_features(spark, data_dir, features_dir)
-    validation = Holdout.of(in_splits(table.rows, "val"))
+    validation = Holdout.of(in_splits(table.rows, "val"), reused=True)
     if not validation.has_both_targets:
         raise ValueError("Cannot stop early: the validation split needs both repaid and defaulted loans")
 

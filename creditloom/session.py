@@ -6,6 +6,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+PARTITIONS_PER_CORE = 4
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -22,5 +26,9 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
     """Join the cluster that ``spark-submit`` names or, given ``local_cores``, run on this machine."""
     builder = SparkSession.builder.appName("creditloom").config(map=SETTINGS)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+        builder = builder.master(f"local[{local_cores}]").config(SHUFFLE_PARTITIONS, local_cores)
+    session = builder.config(map=dict(settings or {})).getOrCreate()
+    if all(session.conf.get(name, None) is None for name in (SHUFFLE_PARTITIONS, INITIAL_PARTITIONS)):
+        # Start shuffles wide, for the largest tables; adaptive execution merges partitions that turn out small.
+        session.conf.set(INITIAL_PARTITIONS, max(200, PARTITIONS_PER_CORE * session.sparkContext.defaultParallelism))
+    return session

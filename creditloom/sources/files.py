@@ -35,6 +35,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a scratch folder that this application has just made removed when the application ends."""
+    system, location = _locate(spark, path)
+    system.deleteOnExit(location)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file. An existing file is never overwritten."""
     system, location = _locate(spark, path)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from creditloom.operators.joins import ROW_OVERHEAD_BYTES, lookup
 from creditloom.operators.rows import latest
 from creditloom.sources.tables import local_table
 from creditloom.sources.versions import publish, published_versions
@@ -44,9 +45,20 @@ class KeyedTable:
             self._merge([*folded, changes.select(*self.schema.names)]).write.parquet(folder)
         self._parts.append(folder)
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``matching`` holds the wanted values of columns that never change for a key."""
-        return self._merge(self._live_parts() or [local_table(self.spark, [], self.schema)], matching)
+    def read(self) -> DataFrame:
+        return self._merge(self._live_parts())
+
+    def read_matching(self, wanted: DataFrame, wanted_rows: int) -> DataFrame:
+        """The current rows that match a table of one column, whose value must never change for a key.
+
+        Up to the broadcast limit, the stored rows are filtered as they are scanned and only matches are shuffled.
+        """
+
+        def matching(rows: DataFrame) -> DataFrame:
+            size = wanted_rows * ROW_OVERHEAD_BYTES
+            return lookup(rows, wanted, wanted.columns[0], identity=self.keys[0], how="left_semi", table_bytes=size)
+
+        return self._merge(self._live_parts(), matching)
 
     def _live_parts(self, after: int = 0) -> list[DataFrame]:
         parts, number = [], self.upserts
@@ -55,10 +67,12 @@ class KeyedTable:
             number -= _span(number)
         return parts[::-1]
 
-    def _merge(self, parts: list[DataFrame], matching: DataFrame | None = None) -> DataFrame:
+    def _merge(self, parts: list[DataFrame], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        if not parts:
+            return local_table(self.spark, [], self.schema)
         rows = reduce(DataFrame.unionByName, (part.withColumn("_part", F.lit(at)) for at, part in enumerate(parts)))
-        if matching is not None:
-            rows = rows.join(matching, matching.columns, "left_semi")
+        if narrow:
+            rows = narrow(rows)
         if len(parts) > 1:
             rows = latest(rows, self.keys, [*self.order, "_part"])
         return rows.select(*self.schema.names)

@@ -5,13 +5,16 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from creditloom.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -48,11 +51,21 @@ def store_measured(table: DataFrame, path: str, **measures: Column) -> tuple[Dat
 
 def stage(table: DataFrame) -> DataFrame:
     """Compute a table once and cut its lineage. Later passes read only the columns that they need."""
-    return store(table, fresh_folder(table.sparkSession, "staged"))
+    with _scratch_folder(table.sparkSession) as path:
+        return store(table, path)
 
 
 def stage_measured(table: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
-    return store_measured(table, fresh_folder(table.sparkSession, "staged"), **measures)
+    with _scratch_folder(table.sparkSession) as path:
+        return store_measured(table, path, **measures)
+
+
+@contextmanager
+def _scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new, uniquely named folder that lasts as long as the application."""
+    path = fresh_folder(spark, "staged")
+    yield path
+    files.remove_at_exit(spark, path)
 
 
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -36,13 +36,14 @@ class RewardLedger:
         """Store a batch of decisions and updates. Repeating it after a stop at any point gives the same tables."""
         decided = events.dropna(subset="decision_id").select(*self.decisions.schema.names)
         updated = events.dropna(subset="update_id").select(*self.outcomes.schema.names)
-        affected = decided.unionByName(self.decisions.read(matching=updated.select("loan_id").distinct()))
+        batch_rows = events.count()
+        affected = decided.unionByName(self.decisions.read_matching(updated.select("loan_id").distinct(), batch_rows))
         concurrently(
             events.sparkSession,
             lambda: self.decisions.upsert(decided.distinct(), batch_id),
             lambda: self.outcomes.upsert(latest(updated, ["loan_id"], RECENCY), batch_id),
         )
-        outcomes = self.outcomes.read(matching=events.select("loan_id").distinct())
+        outcomes = self.outcomes.read_matching(events.select("loan_id").distinct(), batch_rows)
         rewarded = lookup(affected.distinct(), outcomes, "loan_id", identity="decision_id", key_source=affected)
         self.rewards.upsert(rewarded.withColumn("reward", F.col("action") * unit_gain(F.col("target"))), batch_id)
 
