@@ -14,8 +14,7 @@ from creditloom.functions.numbers import sigmoid
 from creditloom.models.minibatch import NORM_EPSILON
 from creditloom.operators.encoding import Encoder
 from creditloom.operators.rows import collect_at_most
-from creditloom.sources.schemas import SCHEMAS
-from creditloom.sources.tables import local_table, table_path
+from creditloom.sources.tables import write_local_table
 
 MAX_NETWORKS = 256
 ROWS_PER_PRODUCT = 512
@@ -67,7 +66,7 @@ class Network:
             for layer in self.layers
         ]
         row = {"network_id": self.network_id, "kind": self.kind, "inputs": self.encoder.to_records(), "layers": layers}
-        local_table(spark, [row], SCHEMAS["saved_models"]).write.parquet(table_path(folder, "saved_models"))
+        write_local_table(spark, [row], folder, "saved_models")
 
 
 def load_networks(saved_models: DataFrame, kind: str) -> list[Network]:

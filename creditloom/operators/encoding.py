@@ -129,9 +129,8 @@ def scaling_statistics(loans: DataFrame, numbers: Sequence[str]) -> list[dict]:
 def _indicator_inputs(loans: DataFrame, columns: Sequence[str]) -> list[Input]:
     counts = category_counts(loans, columns)
     found = collect_at_most(counts, MAX_DENSE_CATEGORIES, "categories; encode so many sparsely, with a Vocabulary")
-    return [
-        Input(name, value) for name in columns for value in sorted(row.value for row in found if row.feature == name)[1:]
-    ]
+    categories = {name: sorted(row.value for row in found if row.feature == name) for name in columns}
+    return [Input(name, value) for name in columns for value in categories[name][1:]]
 
 
 def category_counts(loans: DataFrame, columns: Sequence[str]) -> DataFrame:

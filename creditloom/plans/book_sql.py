@@ -60,5 +60,7 @@ BOOK = f"""
         SELECT DISTINCT *, (q_approve > q_deny)::INT AS policy_action
         FROM policy_scores WHERE isfinite(q_deny) AND isfinite(q_approve)
     ),
-    decisions AS (SELECT DISTINCT * REPLACE ({finite("p_approve")} AS p_approve) FROM decision_log WHERE action IN (0, 1))
+    decisions AS (
+        SELECT DISTINCT * REPLACE ({finite("p_approve")} AS p_approve) FROM decision_log WHERE action IN (0, 1)
+    )
 """

@@ -1 +1,4 @@
-"""Lending as a one-step decision: a loan is seen, approved or denied, and earns a reward. A repeated row counts once."""
+"""Lending as a one-step decision: a loan is seen, approved or denied, and earns a reward.
+
+A repeated row counts once.
+"""

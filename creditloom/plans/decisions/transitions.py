@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.actions import approval_propensity, drawn_action
 from creditloom.functions.draws import SEED
+from creditloom.functions.loan_fields import require
 from creditloom.functions.rewards import earned, money_gain, rate_gain, unit_gain
 from creditloom.models.linear import SingleClassError, fit_logistic
 from creditloom.operators.encoding import Encoder
@@ -25,13 +26,14 @@ from creditloom.plans.features.cleaning import (
 from creditloom.plans.features.splits import in_splits, train_and_val
 from creditloom.plans.features.vectors import FeatureTable
 from creditloom.sources import files
-from creditloom.sources.tables import read_loans, read_table
+from creditloom.sources.tables import read_loans
 from creditloom.sources.versions import current_version, publish
 from creditloom.sources.workspace import store
 
 log = logging.getLogger(__name__)
 
 PRICE_FEATURES = ("loan_amnt", "int_rate")
+REWARD_SCALINGS = ("standardised", "money", "per_unit")
 
 
 @dataclass(frozen=True)
@@ -42,12 +44,13 @@ class Transitions:
 
     rows: DataFrame
     encoder: Encoder
+    scaling: str = "standardised"
 
     @classmethod
     def rewarded(cls, decided: DataFrame, encoder: Encoder) -> Transitions:
         """Add to each decision its reward in standardised units. No decision has a successor."""
         rows = decided.select("decision_id", "loan_id", "target", "observation", "p_approve", "action")
-        reward = earned(F.col("action"), cls(rows, encoder).standardised_gain())
+        reward = earned(F.col("action"), cls(rows, encoder).gain())
         return cls(rows.withColumns({"reward": reward, "terminal": F.lit(True)}), encoder)
 
     @classmethod
@@ -59,20 +62,42 @@ class Transitions:
         spark = self.rows.sparkSession
         self.encoder.save(spark, folder)
         files.write_json(spark, f"{folder}/feature_names.json", self.encoder.names)
-        return Transitions(store(self.rows, f"{folder}/transitions"), self.encoder)
+        return replace(self, rows=store(self.rows, f"{folder}/transitions"))
 
     @property
     def has_outcomes(self) -> bool:
         return "target" in self.rows.columns
 
-    def standardised_gain(self) -> Column:
-        """What approving earns: the observation's rate if the loan was repaid, else minus its amount. Not money."""
-        return rate_gain(F.col("target"), *(F.col("observation")[at] for at in price_positions(self.encoder)))
-
-    def amount_and_rate(self) -> list[Column]:
-        """The loan's amount in money and rate in percent, recovered from the observation."""
-        inputs, observation = self.encoder.inputs, F.col("observation")
-        return [observation[at] * inputs[at].scale + inputs[at].mean for at in price_positions(self.encoder)]
+    def gain(self, scaling: str | None = None) -> Column:
+        """What approving earns, by default in the scaling of ``reward``.
+
+        'standardised' is the observation's rate for a repaid loan and else minus its amount, which is not money.
+        'money' is the money gain counted in mean loan amounts, and 'per_unit' the money gain per unit lent.
+        """
+        scaling, target = scaling or self.scaling, F.col("target")
+        amount_at, rate_at = price_positions(self.encoder)
+        if scaling == "standardised":
+            return rate_gain(target, F.col("observation")[amount_at], F.col("observation")[rate_at])
+        if scaling == "money":
+            return self.money_gain() / (self.encoder.inputs[amount_at].mean or 1.0)
+        if scaling == "per_unit":
+            return money_gain(target, F.lit(1.0), self._unscaled(rate_at))
+        raise ValueError(f"Unknown reward scaling {scaling!r}; choose from {', '.join(REWARD_SCALINGS)}")
+
+    def money_gain(self) -> Column:
+        return money_gain(F.col("target"), *map(self._unscaled, price_positions(self.encoder)))
+
+    def rescaled(self, scaling: str) -> Transitions:
+        """The same decisions with their rewards in another scaling."""
+        if scaling == self.scaling:
+            return self
+        require(self.rows, ["target"], "rescale rewards")
+        reward = earned(F.col("action"), self.gain(scaling))
+        return Transitions(self.rows.withColumn("reward", reward), self.encoder, scaling)
+
+    def _unscaled(self, position: int) -> Column:
+        entry = self.encoder.inputs[position]
+        return F.col("observation")[position] * entry.scale + entry.mean
 
 
 def price_positions(encoder: Encoder) -> list[int]:

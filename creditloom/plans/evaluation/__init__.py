@@ -1 +1,4 @@
-"""Judging default probabilities against outcomes. A score counts once, if it lies in [0, 1] and its loan is labelled."""
+"""Measuring default probabilities against outcomes.
+
+A score counts once, and only if it lies in [0, 1] and its loan is labelled.
+"""

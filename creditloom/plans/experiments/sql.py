@@ -108,7 +108,8 @@ BUILD_FINAL_REPORT = f"""
 
 EXPERIMENT_SCORECARD = f"""
     WITH {DOCUMENTS}
-    SELECT experiment_id, {number("fixed", "test_auc")} AS fixed_test_auc, {number("fixed", "test_f1")} AS fixed_test_f1,
+    SELECT experiment_id,
+           {number("fixed", "test_auc")} AS fixed_test_auc, {number("fixed", "test_f1")} AS fixed_test_f1,
            {number("best", "test_auc")} AS grid_test_auc, {number("best", "test_f1")} AS grid_test_f1,
            {number("tuned", "test_f1")} AS tuned_test_f1, {number("tuned", "best_threshold")} AS best_threshold,
            {number("learned", "expected_reward_test")} AS policy_value,
@@ -123,7 +124,7 @@ READ_TRAINING_LOGS = f"""
         FROM (
             SELECT *, split(line, ',') AS fields, TRY_CAST(fields[1] AS INT) AS epoch,
                    TRY_CAST(fields[2] AS BIGINT) AS step,
-                   CASE WHEN suffix(file_name, '_grad.csv') THEN ['min', 'max', 'mean', 'std'] ELSE ['value'] END AS stats
+                   if(suffix(file_name, '_grad.csv'), ['min', 'max', 'mean', 'std'], ['value']) AS stats
             FROM training_log_lines
             WHERE suffix(file_name, '.csv') AND len(fields) = 2 + len(stats)
               AND regexp_full_match(line, '[0-9]{{1,9}},[0-9]{{1,9}}(,({DECIMAL}|nan|inf|-inf))+')
@@ -133,7 +134,8 @@ READ_TRAINING_LOGS = f"""
 """
 
 LOSS_IDENTITY_AUDIT = f"""
-    SELECT run_id, epoch, max(value) FILTER (metric = 'loss') AS loss, max(value) FILTER (metric = 'td_loss') AS td_loss,
+    SELECT run_id, epoch, max(value) FILTER (metric = 'loss') AS loss,
+           max(value) FILTER (metric = 'td_loss') AS td_loss,
            max(value) FILTER (metric = 'conservative_loss') AS conservative_loss,
            CASE WHEN count(*) < 3 THEN 'incomplete' WHEN count(value) < 3 THEN 'diverged'
                 WHEN abs(loss - (td_loss + conservative_loss)) <= 1e-6 THEN 'ok' ELSE 'mismatch' END AS status
@@ -143,7 +145,8 @@ LOSS_IDENTITY_AUDIT = f"""
 GRADIENT_LOG_SUMMARY = f"""
     SELECT run_id, metric[:-6] AS tensor, count(DISTINCT epoch) AS n_epochs,
            min(value) FILTER (stat = 'min') AS grad_min, max(value) FILTER (stat = 'max') AS grad_max,
-           avg(value) FILTER (stat = 'mean') AS grad_mean, first(value ORDER BY epoch) FILTER (stat = 'std') AS first_std,
+           avg(value) FILTER (stat = 'mean') AS grad_mean,
+           first(value ORDER BY epoch) FILTER (stat = 'std') AS first_std,
            last(value ORDER BY epoch) FILTER (stat = 'std') AS last_std
     FROM ({READ_TRAINING_LOGS}) WHERE suffix(metric, '_grad') GROUP BY ALL
 """

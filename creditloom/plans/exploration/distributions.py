@@ -134,4 +134,5 @@ def state_risk_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("addr_state")
         .agg(*(F.max(F.when(F.col("feature") == of, F.col(level))).alias(name) for name, (level, of) in wanted.items()))
     )
-    return totals.join(quantiles, "addr_state", "left").select("addr_state", "n", "default_rate", *wanted, "top_purpose")
+    profile = totals.join(quantiles, "addr_state", "left")
+    return profile.select("addr_state", "n", "default_rate", *wanted, "top_purpose")

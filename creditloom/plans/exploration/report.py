@@ -43,6 +43,11 @@ def exploration_tables(loans: DataFrame) -> dict[str, DataFrame]:
     }
 
 
+def _write(table: DataFrame, path: str) -> int:
+    _, size = store_measured(table, path, rows=F.count("*"))
+    return size["rows"]
+
+
 def explore_loans(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Explore a loan book in one job and store the numbers behind every summary table and chart.
 
@@ -53,8 +58,7 @@ def explore_loans(spark: SparkSession, data_dir: str, output_dir: str | None = N
     tables = exploration_tables(loans)
     with publish(spark, output_dir) as folder:
         targets = dict(store(count_targets(loans), f"{folder}/target_counts").collect())
-        writes = (partial(store_measured, table, f"{folder}/{name}", rows=F.count("*")) for name, table in tables.items())
-        sizes = [size["rows"] for _, size in concurrently(spark, *writes)]
+        sizes = concurrently(spark, *(partial(_write, table, f"{folder}/{name}") for name, table in tables.items()))
     shape = {
         "loaded_rows": sum(targets.values()),
         "loaded_columns": len(loans.columns),

@@ -39,7 +39,7 @@ def approx_numeric_quantiles(
 
 
 def approx_category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate, to about 1%, how many categories each text column has, to judge an encoding's width beforehand."""
+    """Estimate, to about 1%, how many categories each text column has, to know an encoding's width beforehand."""
     loans = read_loans(spark, data_dir)
     columns = text_columns(loans)
     values = stacked(for_sketching(loans), columns, kind="string")

@@ -90,7 +90,8 @@ NUMERIC_PROFILE = f"""
 
 TOP_CATEGORIES = f"""
     WITH {BOOK}
-    SELECT feature AS column_name, (row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, value))::INT AS rank,
+    SELECT feature AS column_name,
+           (row_number() OVER (PARTITION BY feature ORDER BY count(*) DESC, value))::INT AS rank,
            value AS category, count(*) AS n
     FROM ({_texts("labelled_rows", "purpose home_ownership term grade sub_grade", "target")})
     WHERE value IS NOT NULL GROUP BY feature, value QUALIFY rank <= 15
@@ -195,7 +196,9 @@ DENSITY_BY_TARGET = f"""
                max(value) + 2 * h AS high
         FROM chosen GROUP BY feature, target HAVING min(value) < max(value)
     ),
-    points AS (SELECT *, low + point * (high - low) / 99 AS x FROM (SELECT *, unnest(range(100))::INT AS point FROM axes))
+    points AS (
+        SELECT *, low + point * (high - low) / 99 AS x FROM (SELECT *, unnest(range(100))::INT AS point FROM axes)
+    )
     SELECT feature, target, point, x, CASE WHEN height < 1e-100 THEN 0 ELSE height END AS density
     FROM (
         SELECT feature, target, point, x, avg(exp(-pow((x - value) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS height

@@ -5,7 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditloom.functions.labels import LabelRule
 from creditloom.functions.loan_fields import LOG_INCOME, TEXT_NUMBERS, available, category, loan_number, text_columns
@@ -49,7 +48,9 @@ def parsed_columns(loans: DataFrame, wanted: Sequence[str]) -> list[Column]:
     ]
 
 
-def model_table(loans: DataFrame, wanted: Sequence[str] = MODEL_FEATURES, rule: LabelRule = LabelRule.WIDE) -> DataFrame:
+def model_table(
+    loans: DataFrame, wanted: Sequence[str] = MODEL_FEATURES, rule: LabelRule = LabelRule.WIDE
+) -> DataFrame:
     """One parsed row per labelled loan, stored, so that the raw book is read, parsed and shuffled only once."""
     return stage(outcomes(loans, *parsed_columns(loans, wanted), rule=rule))
 

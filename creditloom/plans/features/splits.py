@@ -21,7 +21,8 @@ def write_splits(rows: DataFrame, folder: str) -> DataFrame:
     """Store rows with one folder per ``split``, so that each split can be read alone, and return the stored copy."""
     spark, path = rows.sparkSession, f"{folder}/splits"
     stored = store(rows, path, "split")
-    files.write_json(spark, f"{path}.json", {"parts": files.child_names(spark, path), "schema": rows.schema.jsonValue()})
+    parts = [name for name in files.child_names(spark, path) if name.startswith("split=")]
+    files.write_json(spark, f"{path}.json", {"parts": parts, "schema": rows.schema.jsonValue()})
     return stored
 
 

@@ -14,7 +14,8 @@ def _vocabulary(table: str, columns: str) -> str:
             FROM categories GROUP BY feature, listed_at, value
         ),
         vocabulary AS (
-            SELECT *, CASE WHEN kept THEN row_number() OVER (PARTITION BY kept ORDER BY listed_at, value) - 1 END AS place
+            SELECT *,
+                   CASE WHEN kept THEN row_number() OVER (PARTITION BY kept ORDER BY listed_at, value) - 1 END AS place
             FROM counted
         )
     """

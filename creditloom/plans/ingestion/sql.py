@@ -51,7 +51,9 @@ CSV_REJECTION_SUMMARY = f"""
 
 INFER_CSV_COLUMN_TYPES = f"""
     WITH {_LINES},
-    named AS (SELECT file_id, generate_subscripts(names, 1)::INT AS position, unnest(names) AS column_name FROM headers),
+    named AS (
+        SELECT file_id, generate_subscripts(names, 1)::INT AS position, unnest(names) AS column_name FROM headers
+    ),
     cells AS (
         SELECT file_id, generate_subscripts(fields, 1)::INT AS position, unnest(fields) AS value
         FROM later WHERE line <> header AND len(fields) = len(names)

@@ -17,7 +17,7 @@ from creditloom.functions.rewards import earned
 from creditloom.models.minibatch import Recipe
 from creditloom.models.network import Layer, Network, forward
 from creditloom.models.objectives import ConservativeQ, ImplicitQ
-from creditloom.models.settings import policy_recipe
+from creditloom.models.settings import POLICY_RATE, policy_recipe
 from creditloom.models.trainer import Epoch, Fit, sharded, train
 from creditloom.operators.splits import TRAIN_TEST, stratified_split
 from creditloom.plans.decisions.transitions import Transitions, decision_dataset, logged_transitions
@@ -87,7 +87,7 @@ def learn_policy(transitions: Transitions, recipe: Recipe, steps: int, folder: s
     save_policy(spark, transitions, history, folder)
 
     if transitions.has_outcomes:
-        reward = earned(F.col("policy_action"), transitions.standardised_gain())
+        reward = earned(F.col("policy_action"), transitions.gain())
         metric, measured = "expected_reward_test", "policy_reward"
     else:
         reward = F.lit(None).cast("double")
@@ -104,8 +104,10 @@ def learn_policy(transitions: Transitions, recipe: Recipe, steps: int, folder: s
     return decided
 
 
-def learn_conservative_policy(transitions: Transitions, steps: int, folder: str) -> DataFrame:
-    decided = learn_policy(transitions, policy_recipe(ConservativeQ()), steps, folder)
+def learn_conservative_policy(
+    transitions: Transitions, steps: int, folder: str, alpha: float = 1.0, lr: float = POLICY_RATE
+) -> DataFrame:
+    decided = learn_policy(transitions, policy_recipe(ConservativeQ(alpha), lr), steps, folder)
     values = F.col("outputs")[0].alias("q_deny"), F.col("outputs")[1].alias("q_approve")
     return decided.select(*LOGGED_COLUMNS, *values, "policy_action", "policy_reward")
 
@@ -116,15 +118,19 @@ def train_conservative_policy(
     output_dir: str | None = None,
     transitions_dir: str | None = None,
     steps: int = STEPS,
+    alpha: float = 1.0,
+    lr: float = POLICY_RATE,
+    reward_scaling: str = "standardised",
 ) -> DataFrame:
     """Learn an approval policy from logged decisions by conservative Q-learning, save it and value it on a holdout.
 
     The loss is the Huber error of the logged action's value plus a penalty on the other action's value, which keeps
-    the policy close to what the log has evidence for. Rewards are in standardised units, not in money.
+    the policy close to what the log has evidence for; ``alpha`` weighs it. By default rewards are in standardised
+    units, which are not money; ``tune_conservative_policy`` finds settings that earn more.
     """
-    transitions = stored_or_logged_transitions(spark, data_dir, transitions_dir)
+    transitions = stored_or_logged_transitions(spark, data_dir, transitions_dir).rescaled(reward_scaling)
     with publish(spark, output_dir) as folder:
-        return learn_conservative_policy(transitions, steps, folder)
+        return learn_conservative_policy(transitions, steps, folder, alpha, lr)
 
 
 def train_policy_on_simulated_decisions(

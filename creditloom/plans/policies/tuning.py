@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.actions import greedy_action
-from creditloom.functions.rewards import earned, money_gain
+from creditloom.functions.loan_fields import require
+from creditloom.functions.rewards import earned
 from creditloom.models.network import Layer, forward
 from creditloom.models.objectives import ConservativeQ
 from creditloom.models.settings import POLICY_RATE, policy_recipe
 from creditloom.operators.off_policy import decision_terms, importance_sampling
 from creditloom.operators.splits import stratified_split
 from creditloom.plans.book import has_propensity
-from creditloom.plans.decisions.transitions import Transitions, price_positions
+from creditloom.plans.decisions.transitions import REWARD_SCALINGS
 from creditloom.plans.features.splits import in_splits
 from creditloom.plans.policies.learning import save_policy, stored_or_logged_transitions, train_policies
 from creditloom.sources import files
@@ -24,28 +25,12 @@ from creditloom.sources.tables import local_table
 from creditloom.sources.versions import publish
 
 SHARES = {"test": 0.2, "val": 0.25}
-SCALINGS = ("standardised", "money", "per_unit")
 RESULTS = """
     run_index int, alpha double, lr double, reward_scaling string, train_loss double, val_value double,
     val_effective_n double, test_value double, is_best boolean
 """
 
 
-def _with_scaled_rewards(transitions: Transitions) -> DataFrame:
-    """Add the money ``gain`` and one reward column per scaling. 'money' is counted in mean loan amounts."""
-    target, action, (amount, rate) = F.col("target"), F.col("action"), transitions.amount_and_rate()
-    mean_amount = transitions.encoder.inputs[price_positions(transitions.encoder)[0]].mean
-    gain = money_gain(target, amount, rate)
-    return transitions.rows.withColumns(
-        {
-            "gain": gain,
-            "standardised": F.col("reward"),
-            "money": earned(action, gain / (mean_amount or 1.0)),
-            "per_unit": earned(action, money_gain(target, F.lit(1.0), rate)),
-        }
-    )
-
-
 def _off_policy_values(held_out: DataFrame, policies: Sequence[Sequence[Layer]]) -> dict[tuple[int, str], dict]:
     """Importance-sampling estimates by the policy's position and the split, for all policies in one pass."""
     outputs = F.col("outputs")
@@ -70,17 +55,21 @@ def tune_conservative_policy(
 ) -> DataFrame:
     """Search the conservative policy's penalty weight, learning rate and reward scaling, and save the best policy.
 
-    All settings learn side by side from 60% of the logged decisions. Whatever reward one learns from, it is judged by
+    All settings learn side by side from 60% of the logged decisions. Whatever reward one learns from, it is rated by
     its self-normalised importance-sampling value in money per decision on another 20%. The last 20% give a
     ``test_value`` that plays no part in the choice. Ties go to the lowest ``run_index``.
     """
     transitions = stored_or_logged_transitions(spark, data_dir, transitions_dir)
-    if not transitions.has_outcomes:
-        raise ValueError("Cannot compare policies in money: the transitions lack target")
-    rows = stratified_split(_with_scaled_rewards(transitions), "decision_id", "action", SHARES, purpose="policy")
-    settings = list(product(alphas, rates, SCALINGS))
-    recipes = [policy_recipe(ConservativeQ(alpha, 1 + SCALINGS.index(scaling)), lr) for alpha, lr, scaling in settings]
-    histories = train_policies(rows, transitions.encoder.width, recipes, steps, SCALINGS)
+    require(transitions.rows, ["target"], "compare policies in money")
+    rewards = {scaling: earned(F.col("action"), transitions.gain(scaling)) for scaling in REWARD_SCALINGS}
+    rows = transitions.rows.withColumns(rewards | {"gain": transitions.money_gain()})
+    rows = stratified_split(rows, "decision_id", "action", SHARES, purpose="policy")
+    settings = list(product(alphas, rates, REWARD_SCALINGS))
+    recipes = [
+        policy_recipe(ConservativeQ(alpha, reward_label=1 + REWARD_SCALINGS.index(scaling)), lr)
+        for alpha, lr, scaling in settings
+    ]
+    histories = train_policies(rows, transitions.encoder.width, recipes, steps, REWARD_SCALINGS)
     values = _off_policy_values(in_splits(rows, "val", "test"), [history[-1].layers() for history in histories])
 
     results = [

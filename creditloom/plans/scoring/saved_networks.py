@@ -25,7 +25,9 @@ from creditloom.sources.tables import local_table, read_loans, read_table
 from creditloom.sources.versions import current_version, publish
 from creditloom.sources.workspace import concurrently, stage_measured, store
 
-EVALUATION = "network_id bigint, hidden_dims array<int>, n bigint, test_auc double, test_f1 double, best_threshold double"
+EVALUATION = """
+    network_id bigint, hidden_dims array<int>, n bigint, test_auc double, test_f1 double, best_threshold double
+"""
 
 
 def read_saved_models(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
@@ -145,10 +147,10 @@ def compare_saved_networks(
     known = outcomes(loans, *dict.fromkeys(["loan_amnt", "int_rate", *input_columns(loans, [classifier, policy])]))
     gain = money_gain(F.col("target"), loan_number(known, "loan_amnt"), loan_number(known, "int_rate"))
     priced = known.where(loan_number(known, "loan_amnt").isNotNull() & loan_number(known, "int_rate").isNotNull())
-    judged = priced.withColumns(
+    scored = priced.withColumns(
         {"p_default": classifier.default_probability(priced), "values": policy.outputs(priced), "gain": gain}
     )
-    return judged.groupBy(
+    return scored.groupBy(
         threshold_action(F.col("p_default"), threshold).alias("model_action"),
         greedy_action(F.col("values")[0], F.col("values")[1]).alias("policy_action"),
     ).agg(

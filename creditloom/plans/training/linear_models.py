@@ -46,7 +46,7 @@ def logistic_default_coefficients(spark: SparkSession, data_dir: str, output_dir
 
 
 def cross_fitted_reward_model(spark: SparkSession, data_dir: str, folds: int = 5, penalty: float = 30.0) -> DataFrame:
-    """Predict the money gain of approving each loan with a model that has not seen it, and approve where it is positive.
+    """Predict the money gain of approving each loan with a model that has not seen it, and approve where it pays.
 
     Doubly robust evaluation needs such out-of-fold predictions. Gain is proportional to the amount, so a ridge
     regression learns the return per unit lent, and the prediction scales it back.

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+import io
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -13,7 +15,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from creditloom.functions.loan_fields import loan_number, require
 from creditloom.functions.numbers import identifier
-from creditloom.sources.files import first_existing
+from creditloom.sources.files import first_existing, write_bytes
 from creditloom.sources.schemas import SCHEMAS
 from creditloom.sources.text_files import read_csv_extracts, read_log_folders, read_metric_folders
 
@@ -45,8 +47,10 @@ def read_loans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_loan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV export with one header layout, typed from all of its rows. Lines without an id, such as totals, are not
-    loans. Extracts whose layouts differ, or that need a record of rejected lines, go through ``ingest_loan_csv``.
+    """A CSV export with one header layout and one record per line, typed from all of its rows.
+
+    Lines without an id, such as totals, are not loans. Extracts whose layouts differ, or that need a record of
+    rejected lines, go through ``ingest_loan_csv``.
     """
     export = spark.read.csv(path, header=True, inferSchema=True, escape='"').withColumnRenamed("id", "loan_id")
     require(export, ["loan_id"], "read loans")
@@ -60,3 +64,11 @@ def local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema:
     """A few rows from Python as a table whose size Spark knows and whose scan needs no Python worker."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
+
+
+def write_local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], data_dir: str, name: str) -> None:
+    """Store a few rows from Python as one of a data folder's tables, without the delay of a Spark job."""
+    content = io.BytesIO()
+    table = pa.Table.from_pylist(list(rows), to_arrow_schema(StructType.fromDDL(SCHEMAS[name])))
+    pq.write_table(table, content, use_dictionary=False)
+    write_bytes(spark, f"{table_path(data_dir, name)}/part-0.parquet", content.getvalue())

@@ -63,7 +63,8 @@ def stream_delayed_rewards(
     update corrects the row, or removes it if the loan opens again.
     """
     output_dir = output_dir or fresh_folder(spark, "rewards")
-    decided = read_stream(spark, data_dir, "decision_log").where(is_decided()).select("decision_id", "loan_id", "action")
+    logged = read_stream(spark, data_dir, "decision_log")
+    decided = logged.where(is_decided()).select("decision_id", "loan_id", "action")
     updated = (
         read_stream(spark, data_dir, "loan_updates")
         .dropna(subset=["changed_at", "loan_status"])

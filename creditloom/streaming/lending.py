@@ -64,7 +64,10 @@ def stream_loan_outcomes(
 def stream_daily_approvals(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, every: str | None = None
 ) -> DataFrame:
-    """Track each desk's decisions, approval rate and mean logged propensity per UTC day. Late ones correct their day."""
+    """Track each desk's decisions, approval rate and mean logged propensity per UTC day.
+
+    A decision that arrives late corrects the stored row of the day on which it was taken.
+    """
     logged = read_stream(spark, data_dir, "decision_log").where(is_decided() & F.col("decided_at").isNotNull())
     utc_day = F.date_from_unix_date(F.floor(F.unix_seconds("decided_at") / SECONDS_PER_DAY).cast("int"))
     dated = logged.select(

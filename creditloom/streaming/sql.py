@@ -12,8 +12,9 @@ STREAM_LOAN_OUTCOMES = f"""
 
 STREAM_DAILY_APPROVALS = f"""
     WITH {BOOK}
-    SELECT make_timestamp(epoch_us(decided_at))::DATE AS decision_date, coalesce(desk, 'missing') AS desk, count(*) AS n,
-           avg(action) AS approval_rate, avg(p_approve) FILTER (p_approve BETWEEN 0 AND 1) AS mean_propensity
+    SELECT make_timestamp(epoch_us(decided_at))::DATE AS decision_date, coalesce(desk, 'missing') AS desk,
+           count(*) AS n, avg(action) AS approval_rate,
+           avg(p_approve) FILTER (p_approve BETWEEN 0 AND 1) AS mean_propensity
     FROM decisions WHERE decided_at IS NOT NULL GROUP BY ALL
 """
 

@@ -69,8 +69,8 @@ def test_sampled_actions_are_fair_independent_and_repeatable(spark, data):
 
 def test_cloned_behaviour_beats_the_commoner_action(spark, sample_dir):
     data_dir = sample_dir("sf0.01")
-    rows, loans = by_key(jobs.clone_logged_behaviour(spark, data_dir), "decision_id"), brute_force.distinct_loans(data_dir)
-    logged = brute_force.table(data_dir, "decision_log")
+    rows = by_key(jobs.clone_logged_behaviour(spark, data_dir), "decision_id")
+    logged, loans = brute_force.table(data_dir, "decision_log"), brute_force.distinct_loans(data_dir)
     assert rows.keys() == {row["decision_id"] for row in logged if row["action"] in (0, 1) and row["loan_id"] in loans}
     brute_force.assert_stratified(list(rows.values()), "action", test=5)
     assert all(row["cloned_action"] == (row["p_clone"] > 0.5) for row in rows.values())

@@ -46,6 +46,13 @@ def test_absent_columns_are_left_out_and_empty_ones_stay_null(spark, data):
     assert {tuple(row["features"][2:]) for row in rows.values()} == {(None, 0.0)}
 
 
+def test_categories_alone_fitted_on_the_training_split(spark, odd_dir):
+    rows = by_key(jobs.prepare_features(spark, odd_dir, columns=["emp_title"], fit_on_train=True), "loan_id")
+    loans = brute_force.labelled_loans(odd_dir)
+    training = [loans[key] for key, row in rows.items() if row["split"] == "train"]
+    assert_encoded(rows, loans, brute_force.fit_inputs(training, [], ["emp_title"]))
+
+
 def test_basic_features_use_the_narrow_rule(spark, odd_dir, output):
     rows = by_key(jobs.encode_and_split(spark, odd_dir, output, test_share=0.25, seed=1), "loan_id")
     loans = brute_force.labelled_loans(odd_dir, "Charged Off")

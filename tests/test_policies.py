@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from random import Random
 
 import numpy as np
@@ -60,7 +61,14 @@ def test_conservative_policy(spark, sample_dir, output):
     assert len(gradients) == 6 and all(row.grad_min < row.grad_mean < row.grad_max for row in gradients)
 
 
-@pytest.mark.parametrize("job", [jobs.train_implicit_q_policy, jobs.train_policy_on_simulated_decisions])
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.train_implicit_q_policy,
+        jobs.train_policy_on_simulated_decisions,
+        partial(jobs.train_conservative_policy, alpha=0.05, lr=3e-4, reward_scaling="per_unit"),
+    ],
+)
 def test_policy_earns_more_than_the_log_on_held_out_decisions(spark, coin_flip_dir, output, job):
     test = job(spark, coin_flip_dir, output, steps=1000).where("split = 'test'").toPandas()
     assert test.policy_reward.mean() > test.logged_reward.mean()

@@ -104,8 +104,9 @@ def test_a_stream_keeps_running_until_it_is_stopped(spark, data, output):
             time.sleep(0.2)
 
     first, second, _ = portions("training_steps")
+    data.add("training_steps", first)
     with ThreadPoolExecutor() as thread:
-        running = thread.submit(jobs.stream_training_progress, spark, data.add("training_steps", first), output, "1 second")
+        running = thread.submit(jobs.stream_training_progress, spark, data.path, output, "1 second")
         try:
             await_batches(1)
             data.add("training_steps", second)

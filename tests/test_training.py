@@ -39,7 +39,8 @@ def assert_good_and_saved(spark, rows: list[dict], book_dir: str, folder: str) -
     assert brute_force.auc(scores, targets) > brute_force.auc(rates, targets)
     assert np.log(np.abs(1 - targets - scores)).mean() > np.log(np.abs(1 - targets - base_rate)).mean()
 
-    assert scores[:20] == pytest.approx([brute_force.default_probability(loans[x["loan_id"]], network) for x in test[:20]])
+    from_saved = [brute_force.default_probability(loans[row["loan_id"]], network) for row in test[:20]]
+    assert scores[:20] == pytest.approx(from_saved)
     metrics = {"test_auc": brute_force.auc(scores, targets), "test_f1": brute_force.f1(scores, targets)}
     assert read_json(spark, f"{folder}/metrics.json") == pytest.approx(metrics)
 
