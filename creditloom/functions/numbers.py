@@ -17,28 +17,31 @@ def whole_text(pattern: str) -> str:
 
 
 def finite(number: Column | str) -> Column:
-    """The number as a double, or null for NaN and the infinities.
-
-    The remainder by infinity keeps finite numbers and turns the others into NaN. Unlike a conditional it names its
-    argument once, so a costly argument is evaluated once.
-    """
-    number = F.col(number) if isinstance(number, str) else number
+    """The number as a double, or null for NaN and the infinities."""
+    if isinstance(number, str):
+        return F.when(F.abs(number) < math.inf, F.col(number)).cast("double")
+    # A conditional would evaluate a costly expression twice. The remainder by infinity names it once: it keeps
+    # finite numbers as they are and turns the others into NaN.
     return F.nanvl(number % math.inf, F.lit(None))
 
 
 def decimal_number(text: Column | str) -> Column:
     """The text as a double if all of it is one finite decimal number."""
-    return finite(F.regexp_substr(text, F.lit(whole_text(DECIMAL))).cast("double"))
+    return _matched_number(text, whole_text(DECIMAL))
 
 
 def percent_number(text: Column | str) -> Column:
     """A percentage such as ``' 13.5%'`` as 13.5."""
-    return decimal_number(F.rtrim(F.trim(text), F.lit("%")))
+    return _matched_number(F.trim(text), rf"\A{DECIMAL}(?=%*+\z)")
 
 
 def first_digits(text: Column | str) -> Column:
     """The first run of ASCII digits as a double: ``'< 1 year'`` is 1 and ``'10+ years'`` is 10."""
-    return finite(F.regexp_substr(text, F.lit("[0-9]+")).cast("double"))
+    return _matched_number(text, "[0-9]+")
+
+
+def _matched_number(text: Column | str, pattern: str) -> Column:
+    return finite(F.regexp_substr(text, F.lit(pattern)).cast("double"))
 
 
 def identifier(text: Column | str) -> Column:

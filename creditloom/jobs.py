@@ -89,11 +89,11 @@ SECTIONS = {
         first_rows_extract,
     ],
     "Exploration": [
-        top_categories,
-        default_rate_by_purpose,
-        target_correlation,
-        strongest_risk_features,
-        correlation_matrix,
+        explore_loans,
+        target_counts,
+        label_rule_counts,
+        column_completeness,
+        preview_transposed,
         numeric_profile,
         feature_histograms,
         box_stats_by_target,
@@ -101,33 +101,33 @@ SECTIONS = {
         density_by_target,
         winsorize_income,
         state_risk_profile,
-        target_counts,
-        label_rule_counts,
-        column_completeness,
-        preview_transposed,
-        explore_loans,
+        top_categories,
+        default_rate_by_purpose,
+        target_correlation,
+        strongest_risk_features,
+        correlation_matrix,
         approx_numeric_quantiles,
         approx_category_cardinality,
         approx_frequent_titles,
     ],
     "Features": [
-        category_vocabulary,
-        encode_wide_categories,
         select_and_clean,
         parse_loan_fields,
         fit_imputer_and_scaler,
-        load_or_make_splits,
-        approx_stable_split,
         prepare_features,
         encode_and_split,
         scale_on_training_split,
+        load_or_make_splits,
+        approx_stable_split,
+        category_vocabulary,
+        encode_wide_categories,
     ],
     "Training": [
+        train_small_network,
+        train_early_stopped_network,
         grid_search_networks,
         logistic_default_coefficients,
         cross_fitted_reward_model,
-        train_small_network,
-        train_early_stopped_network,
     ],
     "Scoring": [
         apply_saved_preprocessing,
@@ -146,28 +146,28 @@ SECTIONS = {
         threshold_from_validation,
     ],
     "Decisions": [
+        build_decision_dataset,
+        build_approve_all_transitions,
+        logged_decision_rewards,
+        discounted_cashflow_reward,
         sample_behaviour_actions,
         clone_logged_behaviour,
         propensity_check,
-        logged_decision_rewards,
-        discounted_cashflow_reward,
-        build_decision_dataset,
-        build_approve_all_transitions,
     ],
     "Policies": [
         train_conservative_policy,
         train_policy_on_simulated_decisions,
         train_implicit_q_policy,
-        matched_action_value,
-        importance_sampling_value,
-        doubly_robust_value,
+        tune_conservative_policy,
         greedy_policy_value,
         policy_value_by_segment,
         policy_value_intervals,
         threshold_policy_curve,
         expected_profit_policy,
         policy_disagreement,
-        tune_conservative_policy,
+        matched_action_value,
+        importance_sampling_value,
+        doubly_robust_value,
     ],
     "Experiments": [
         read_grid_results,
@@ -188,12 +188,12 @@ SECTIONS = {
         run_whole_study,
     ],
     "Streams": [
-        stream_delayed_rewards,
-        stream_grid_leaderboard,
-        stream_training_progress,
         stream_score_loans,
         stream_loan_outcomes,
         stream_daily_approvals,
+        stream_delayed_rewards,
+        stream_grid_leaderboard,
+        stream_training_progress,
     ],
 }
 JOBS = {job.__name__: job for section in SECTIONS.values() for job in section}

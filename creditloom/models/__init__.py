@@ -2,8 +2,9 @@
 
 from pyspark import cloudpickle
 
-from creditloom.models import minibatch, objectives
+from creditloom.models import matrices, minibatch, objectives
 
-# These two modules run inside tasks. Sent by value, they need not be installed on the executors.
+# These modules run inside tasks. Sent by value, they need not be installed on the executors.
+cloudpickle.register_pickle_by_value(matrices)
 cloudpickle.register_pickle_by_value(minibatch)
 cloudpickle.register_pickle_by_value(objectives)

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import sigmoid
+from creditloom.models.matrices import matrices
 from creditloom.models.network import Layer, forward
-from creditloom.models.partials import aggregate_vectors
+from creditloom.models.partials import tree_aggregate
 
 TOLERANCE = 1e-10
 
@@ -44,13 +45,13 @@ def fit_logistic(examples: DataFrame, label: str, width: int, max_iterations: in
     rows, positives = examples.agg(F.count("*"), F.sum(label)).first()
     if not 0 < (positives or 0) < rows:
         raise SingleClassError(f"Cannot fit a logistic model: {label} must take both the values 0 and 1")
-    vectors = _with_intercept(examples, label)
+    design = _design(examples, label)
     penalty = np.append(np.ones(width), 0)
     weights = np.append(np.zeros(width), np.log(positives / (rows - positives)))
     objective, step = np.inf, np.zeros(width + 1)
     for iteration in range(1, max_iterations + 1):
         trial = weights - step
-        loss, gradient, curvature = _summed(vectors, _log_loss_terms(trial))
+        loss, gradient, curvature = _summed(design, width, _log_loss_terms(trial))
         loss, gradient = loss + penalty @ trial**2 / 2, gradient + penalty * trial
         if loss > objective:
             step /= 2
@@ -74,7 +75,7 @@ def out_of_fold_regression(
         own_rows = (rows[rows[:, -1] == own, :-1] for own in range(folds))
         return (np.stack([own.T @ own for own in own_rows]),)
 
-    (sums,) = _summed(_with_intercept(examples, label, fold), products) or products(np.zeros((0, width + 3)))
+    (sums,) = _summed(_design(examples, label, fold), width, products) or products(np.zeros((0, width + 3)))
     others = sums.sum(axis=0) - sums
     # The intercept's penalty only keeps the system solvable when the other folds are empty.
     ridge = np.diag(np.append(np.full(width, penalty), 1e-9))
@@ -82,8 +83,8 @@ def out_of_fold_regression(
     return F.get(forward("features", [Layer(weights[:, :-1], weights[:, -1])]), F.col(fold))
 
 
-def _with_intercept(examples: DataFrame, *extras: str) -> DataFrame:
-    return examples.select(F.concat("features", F.array(F.lit(1.0), *(F.col(name).cast("double") for name in extras))))
+def _design(examples: DataFrame, *extras: str) -> DataFrame:
+    return examples.select("features", F.lit(1).alias("intercept"), *extras)
 
 
 def _log_loss_terms(weights: np.ndarray):
@@ -98,7 +99,7 @@ def _log_loss_terms(weights: np.ndarray):
     return terms
 
 
-def _summed(vectors: DataFrame, terms) -> tuple | None:
+def _summed(design: DataFrame, width: int, terms) -> tuple | None:
     """The sum over all rows of the tuple of arrays that ``terms`` gives for a matrix of rows; None without rows."""
 
     def add(tuples):
@@ -107,4 +108,7 @@ def _summed(vectors: DataFrame, terms) -> tuple | None:
             total = addend if total is None else tuple(map(np.add, total, addend))
         return total
 
-    return aggregate_vectors(vectors, [lambda _, matrices: [(0, add(map(terms, matrices)))]], 1, add).get(0)
+    def task(_, batches):
+        yield 0, add(terms(rows) for batch in batches for rows in matrices(batch.columns, width))
+
+    return tree_aggregate(design, [task], 1, add).get(0)

@@ -11,13 +11,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import sigmoid
+from creditloom.models.matrices import matrices
 from creditloom.models.minibatch import NORM_EPSILON
 from creditloom.operators.encoding import Encoder
 from creditloom.operators.rows import collect_at_most
 from creditloom.sources.tables import write_local_table
 
 MAX_NETWORKS = 256
-ROWS_PER_PRODUCT = 512
 
 
 @dataclass(frozen=True, eq=False)
@@ -54,7 +54,7 @@ class Network:
 
     def outputs(self, loans: DataFrame) -> Column:
         """The last layer's values for each loan of a raw or parsed table."""
-        return forward(self.encoder.vector(loans), self.layers)
+        return forward(self.encoder.sparse_vector(loans), self.layers)
 
     def default_probability(self, loans: DataFrame) -> Column:
         return sigmoid(self.outputs(loans)[0])
@@ -91,11 +91,12 @@ def newest_network(saved_models: DataFrame, kind: str) -> Network:
 
 
 def forward(features: Column | str, *stacks: Sequence[Layer]) -> Column:
-    """The outputs of one or more networks on a feature vector, side by side, in double precision.
+    """The outputs of one or more networks on a dense or sparse vector, side by side, in double precision.
 
     Every layer but the last is rectified, so a stack of one layer is a linear model. Null features count as 0.
     """
     networks = [[layer.affine() for layer in layers] for layers in stacks]
+    width = stacks[0][0].weight.shape[1]
 
     def through(layers: list, signal: np.ndarray) -> np.ndarray:
         for depth, (matrix, offset) in enumerate(layers):
@@ -105,10 +106,8 @@ def forward(features: Column | str, *stacks: Sequence[Layer]) -> Column:
 
     @F.arrow_udf("array<double>")
     def network_outputs(vectors: pa.Array) -> pa.Array:
-        rows = vectors.flatten().fill_null(0).to_numpy().reshape(len(vectors), len(networks[0][0][0]))
-        # Short runs of rows keep the hidden layers' values in the processor's cache.
-        runs = np.array_split(rows, len(rows) // ROWS_PER_PRODUCT + 1)
-        outputs = np.block([[through(layers, run) for layers in networks] for run in runs])
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1, dtype=np.int32) * outputs.shape[1], outputs.ravel())
+        outputs = np.block([[through(layers, rows) for layers in networks] for rows in matrices([vectors], width)])
+        offsets = np.arange(len(outputs) + 1, dtype=np.int32) * outputs.shape[1]
+        return pa.ListArray.from_arrays(offsets, outputs.ravel())
 
     return network_outputs(features)

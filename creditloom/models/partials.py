@@ -9,7 +9,6 @@ from functools import reduce
 from itertools import chain
 from typing import Any
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,26 +16,25 @@ from pyspark.sql import functions as F
 FAN_IN = 32
 PARTIALS = "key int, part int, payload binary"
 
-# Takes a partition's number and its rows as matrices, one per Arrow batch; gives a result for each of its keys.
-Task = Callable[[int, Iterator[np.ndarray]], Iterable[tuple[int, Any]]]
+# Takes a partition's number and its rows, and gives a result for each of its keys.
+Task = Callable[[int, Iterator[pa.RecordBatch]], Iterable[tuple[int, Any]]]
 
 
-def aggregate_vectors(vectors: DataFrame, tasks: Sequence[Task], keys: int, merge: Callable[[list], Any]) -> dict:
-    """Run every task on every non-empty partition of a table of one array column, and merge the results per key.
+def tree_aggregate(table: DataFrame, tasks: Sequence[Task], keys: int, merge: Callable[[list], Any]) -> dict[int, Any]:
+    """Run every task on every non-empty partition of a stored or cached table, and merge the results per key.
 
-    Null entries reach the tasks as 0. Results are merged in the order of their partitions, so that the outcome does
-    not depend on which task ends first. ``keys`` is the number of different keys that the tasks give.
+    Results are merged in the order of their partitions, so that the outcome does not depend on which task ends first.
+    ``keys`` is the number of different keys that the tasks give.
     """
 
     def merge_group(group: pa.Table) -> pa.Table:
         group = group.sort_by("part")
         merged = merge([pickle.loads(payload) for payload in group["payload"].to_pylist()])
-        row = {"key": group["key"][:1], "part": group["group"][:1], "payload": [pickle.dumps(merged)]}
-        return pa.table(row)
+        return pa.table({"key": group["key"][:1], "part": group["group"][:1], "payload": [pickle.dumps(merged)]})
 
-    parts = vectors.rdd.getNumPartitions()
-    numbered = vectors.toDF("vector").withColumn("part", F.spark_partition_id())
-    partials = reduce(DataFrame.union, (numbered.mapInArrow(_as_rows(task), PARTIALS) for task in tasks))
+    parts = table.rdd.getNumPartitions()
+    numbered = table.withColumn("part", F.spark_partition_id())
+    partials = reduce(DataFrame.union, (numbered.mapInArrow(_with_results_as_rows(task), PARTIALS) for task in tasks))
     while parts > 1 and parts * keys > FAN_IN:
         grouped = partials.withColumn("group", (F.col("part") / FAN_IN).cast("int")).groupBy("key", "group")
         partials, parts = grouped.applyInArrow(merge_group, PARTIALS), math.ceil(parts / FAN_IN)
@@ -47,17 +45,13 @@ def aggregate_vectors(vectors: DataFrame, tasks: Sequence[Task], keys: int, merg
     return {key: merge(pieces) for key, pieces in results.items()}
 
 
-def _as_rows(task: Task):
-    def as_matrix(batch: pa.RecordBatch) -> np.ndarray:
-        entries = batch.column(0).flatten().fill_null(0).to_numpy()
-        return entries.reshape(batch.num_rows, len(entries) // batch.num_rows)
-
+def _with_results_as_rows(task: Task):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = next(batches, None)
         if first is None:
             return
         part = first.column("part")[:1]
-        for key, result in task(part[0].as_py(), map(as_matrix, chain([first], batches))):
+        for key, result in task(part[0].as_py(), (batch.drop_columns("part") for batch in chain([first], batches))):
             yield pa.record_batch({"key": pa.array([key], pa.int32()), "part": part, "payload": [pickle.dumps(result)]})
 
     return run

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,13 +95,41 @@ class Encoder:
     def vector(self, loans: DataFrame) -> Column:
         """The ``array<double>`` of all inputs. A category that was not seen in fitting sets no indicator."""
         pieces = [F.array().cast("array<double>")]
-        for source, run in groupby(self.inputs, lambda entry: None if entry.category is None else entry.source):
-            if source is None:
+        for run in self._runs():
+            if run[0].category is None:
                 pieces.append(F.array(*(entry.value(loans) for entry in run)))
             else:
-                pieces.append(_indicators(category(source), [entry.category for entry in run]))
+                # A slice of a constant array with a single 1 is one small expression for any vocabulary.
+                zeros = F.array_repeat(F.lit(0.0), len(run))
+                pieces.append(F.slice(F.concat(zeros, F.lit([1.0]), zeros), len(run) + 2 - _place_in(run), len(run)))
         return F.concat(*pieces)
 
+    def sparse_vector(self, loans: DataFrame) -> Column:
+        """The same vector as a struct of ``positions`` and ``values``, with one entry for each column of the loans."""
+        positions, values, start = [], [], 0
+        for run in self._runs():
+            if run[0].category is None:
+                positions += map(F.lit, range(start, start + len(run)))
+                values += (entry.value(loans) for entry in run)
+            else:
+                place = _place_in(run)
+                positions.append(F.greatest(place + (start - 1), F.lit(start)))
+                values.append(F.signum(place))
+            start += len(run)
+        return F.struct(F.array(*positions).alias("positions"), F.array(*values).alias("values"))
+
+    def _runs(self) -> list[list[Input]]:
+        """The inputs in unbroken runs: of numbers, or of different categories of one column."""
+        runs, column, seen = [], "", set()
+        for entry in self.inputs:
+            own_column = None if entry.category is None else entry.source
+            if own_column != column or entry in seen:
+                runs.append([])
+                column, seen = own_column, set()
+            runs[-1].append(entry)
+            seen.add(entry)
+        return runs
+
     def filled_count(self, loans: DataFrame) -> Column:
         """How many inputs take their fill value."""
         gaps = (loan_number(loans, entry.source).isNull() for entry in self.inputs if entry.category is None)
@@ -176,11 +203,7 @@ class Vocabulary:
         return encoded.withColumn("positions", F.array_compact(F.array(*self.column_bytes))).drop(*self.column_bytes)
 
 
-def _indicators(value: Column, categories: list[str]) -> Column:
-    """0/1 indicators as a slice of a constant array with a single 1: one small expression for any vocabulary."""
-    count = len(categories)
-    if len(set(categories)) < count:
-        return F.array(*((value == name).cast("double") for name in categories))
-    place = F.array_position(constant(categories, "array<string>"), value).cast("int")
-    zeros = F.array_repeat(F.lit(0.0), count)
-    return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), count + 2 - place, count)
+def _place_in(run: Sequence[Input]) -> Column:
+    """The place, from 1, of a loan's category in a run of indicators; 0 if it is not among them."""
+    categories = constant([entry.category for entry in run], "array<string>")
+    return F.array_position(categories, category(run[0].source)).cast("int")

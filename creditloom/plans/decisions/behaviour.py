@@ -44,7 +44,7 @@ def clone_logged_behaviour(spark: SparkSession, data_dir: str, seed: int = SEED)
         lambda: stratified_split(decided, "decision_id", "action", TRAIN_TEST, seed),
         lambda: fit_encoder(decided.select(*applications.columns).distinct()),
     )
-    examples = examples.withColumn("features", encoder.vector(examples))
+    examples = examples.withColumn("features", encoder.sparse_vector(examples))
     model = fit_logistic(in_splits(examples, "train"), "action", encoder.width)
 
     cloned = examples.select("decision_id", "loan_id", "action", "split", model.probability().alias("p_clone"))

@@ -115,8 +115,8 @@ def logged_transitions(decision_log: DataFrame, loans: DataFrame) -> Transitions
     return Transitions.rewarded(decided.withColumn("observation", encoder.vector(decided)), encoder)
 
 
-def simulated_transitions(examples: DataFrame, encoder: Encoder, seed: int = SEED) -> Transitions:
-    """One decision per loan with ``features``, by a lender who approves about as often as such loans are repaid."""
+def _simulate(examples: DataFrame, encoder: Encoder, seed: int) -> Transitions:
+    """One decision per loan, by a lender who approves about as often as loans with such ``features`` are repaid."""
     price_positions(encoder)
     fitting = in_splits(stratified_split(examples, "loan_id", "target", TRAIN_TEST, seed, "behaviour"), "train")
     try:
@@ -125,20 +125,26 @@ def simulated_transitions(examples: DataFrame, encoder: Encoder, seed: int = SEE
         log.warning("%s; using the mean target instead", error)
         p_default = F.lit(examples.agg(F.avg("target")).first()[0]).cast("double")
     decided = (
-        examples.withColumns({"decision_id": F.col("loan_id"), "p_approve": approval_propensity(p_default)})
+        examples.withColumn("decision_id", F.col("loan_id"))
+        .withColumn("p_approve", approval_propensity(p_default))
         .withColumn("action", drawn_action(F.col("p_approve"), "loan_id", seed=seed))
-        .withColumnRenamed("features", "observation")
     )
     return Transitions.rewarded(decided, encoder)
 
 
+def simulated_transitions(table: FeatureTable, seed: int = SEED) -> Transitions:
+    """Simulated decisions on the train and val loans of a stored table, which keeps its test loans unseen."""
+    return _simulate(train_and_val(table.rows).withColumn("observation", F.col("features")), table.encoder, seed)
+
+
 def decision_dataset(spark: SparkSession, data_dir: str, features_dir: str | None, seed: int = SEED) -> Transitions:
-    """Simulated decisions on the saved train and val loans, which keeps the test loans unseen, or else on all."""
+    """Simulated decisions on the saved train and val loans or, without saved splits, on all labelled loans."""
     if saved := FeatureTable.load(spark, current_version(spark, features_dir)):
-        return simulated_transitions(train_and_val(saved.rows), saved.encoder, seed)
+        return simulated_transitions(saved, seed)
     parsed = model_table(read_loans(spark, data_dir))
     encoder = fit_encoder(parsed)
-    return simulated_transitions(parsed.withColumn("features", encoder.vector(parsed)), encoder, seed)
+    vectors = {"features": encoder.sparse_vector(parsed), "observation": encoder.vector(parsed)}
+    return _simulate(parsed.withColumns(vectors), encoder, seed)
 
 
 def build_decision_dataset(

@@ -14,7 +14,7 @@ from creditloom.models.network import load_networks
 from creditloom.models.settings import GRID, Setting
 from creditloom.plans.decisions.transitions import Transitions, simulated_transitions
 from creditloom.plans.experiments.reports import write_reports
-from creditloom.plans.features.splits import in_splits, train_and_val
+from creditloom.plans.features.splits import in_splits
 from creditloom.plans.features.vectors import FeatureTable, split_and_fit
 from creditloom.plans.ingestion.csv_extracts import LoanStore
 from creditloom.plans.policies.learning import STEPS, learn_conservative_policy
@@ -85,8 +85,7 @@ class Study:
         return {name: result[name] for name in ("test_auc", "test_f1", "best_threshold")}
 
     def decision_dataset(self, folder: str) -> dict:
-        table = self._feature_table()
-        rows = simulated_transitions(train_and_val(table.rows), table.encoder).save(folder).rows
+        rows = simulated_transitions(self._feature_table()).save(folder).rows
         return rows.agg(F.count("*").alias("decisions"), F.avg("action").alias("approval_rate")).first().asDict()
 
     def policy(self, folder: str) -> dict:

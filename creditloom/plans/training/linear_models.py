@@ -30,7 +30,7 @@ def logistic_default_coefficients(spark: SparkSession, data_dir: str, output_dir
     parsed = model_table(read_loans(spark, data_dir))
     encoder = fit_encoder(parsed)
     try:
-        model = fit_logistic(parsed.withColumn("features", encoder.vector(parsed)), "target", encoder.width)
+        model = fit_logistic(parsed.withColumn("features", encoder.sparse_vector(parsed)), "target", encoder.width)
     except SingleClassError as error:
         log.warning("%s", error)
         return local_table(spark, [], COEFFICIENTS)
@@ -58,7 +58,7 @@ def cross_fitted_reward_model(spark: SparkSession, data_dir: str, folds: int = 5
     target, amount, rate = F.col("target"), F.col("loan_amnt"), F.col("int_rate")
     priced = parsed.dropna(subset=["loan_amnt", "int_rate"]).withColumns(
         {
-            "features": encoder.vector(parsed),
+            "features": encoder.sparse_vector(parsed),
             "gain": money_gain(target, amount, rate),
             "unit_return": money_gain(target, F.lit(1.0), rate),
             "fold": random_bucket(folds, "fold", "loan_id"),

@@ -43,7 +43,7 @@ def train_small_network(
     limits a trial run to the loans with the lowest ids.
     """
     loans = read_loans(spark, data_dir)
-    table = basic_features(loans if row_cap is None else first_rows(loans, "loan_id", row_cap))
+    table = basic_features(loans if row_cap is None else first_rows(loans, "loan_id", row_cap), sparse=True)
     history = []
     with sharded(in_splits(table.rows, "train"), "loan_id", ["target"], table.encoder.width) as shards:
         for (fit,) in train(shards, [SMALL_CLASSIFIER], epochs):

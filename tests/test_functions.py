@@ -25,9 +25,10 @@ def check(spark, expression, cases: dict, kind: str = "string") -> None:
     assert [row[0] for row in table.select(expression).collect()] == list(cases.values())
 
 
-def test_finite_keeps_every_finite_number_exactly(spark):
+@pytest.mark.parametrize("given", [str, F.col])
+def test_finite_keeps_every_finite_number_exactly(spark, given):
     kept = {value: value for value in (0.0, -1.5, 5e-324, 1.7976931348623157e308)}
-    check(spark, finite("x"), kept | dict.fromkeys([NAN, INF, -INF, None]), "double")
+    check(spark, finite(given("x")), kept | dict.fromkeys([NAN, INF, -INF, None]), "double")
 
 
 def test_percentages(spark):

@@ -12,9 +12,11 @@ from pyspark.ml.functions import array_to_vector
 from creditloom.models import partials, trainer
 from creditloom.models.classifiers import Quality, Run
 from creditloom.models.linear import SingleClassError, fit_logistic, out_of_fold_regression
+from creditloom.models.matrices import matrices
 from creditloom.models.minibatch import Learner, Recipe, shuffled_batches
 from creditloom.models.objectives import ConservativeQ, ImplicitQ, cross_entropy
 from creditloom.models.trainer import Epoch, Fit, shard_count, sharded, train
+from creditloom.operators.encoding import Encoder, Input
 from creditloom.sources.tables import local_table
 
 ROWS, WIDTH = 600, 4
@@ -116,6 +118,24 @@ def test_training_is_the_same_for_any_layout(examples, monkeypatch):
         assert through_a_tree.gradient_statistics()[tensor] == pytest.approx(statistics, abs=1e-5)
 
 
+def test_training_survives_the_loss_of_cached_shards(examples):
+    with sharded(examples, "id", ["target"], WIDTH, min_epoch_rows=10_000) as shards:
+        *_, (undisturbed,) = train(shards, [RECIPE], 2)
+        for (disturbed,) in train(shards, [RECIPE], 2):
+            shards.examples.unpersist(blocking=True)
+    assert np.array_equal(undisturbed.state, disturbed.state)
+
+
+def test_sparse_and_dense_vectors_give_the_same_matrix(spark):
+    inputs = [Input("kind", "0"), Input("x", None, 1.0, 2.0, 4.0), Input("gap"), *(Input("kind", k) for k in "2131")]
+    loans = spark.range(0, 2500, 1, 1).selectExpr("string(id % 5) AS kind", "nullif(id, 7) AS x", "double(NULL) AS gap")
+    encoder = Encoder(tuple(inputs))
+    both = loans.select(encoder.vector(loans).alias("dense"), encoder.sparse_vector(loans).alias("sparse")).toArrow()
+    dense, sparse = (np.concatenate(list(matrices([column.combine_chunks()], 7))) for column in both.columns)
+    assert np.array_equal(dense, sparse)
+    assert dense[6:8].tolist() == [[0, 1, 0, 0, 1, 0, 1], [0, -0.25, 0, 1, 0, 0, 0]]
+
+
 def test_a_run_keeps_its_first_best_epoch():
     run = Run()
     for epoch, auc in enumerate([None, 0.6, 0.7, 0.7, None, 0.65], 1):
