@@ -1,18 +1,26 @@
-"""Linear models of ``features``, fitted from sums of squares and products that Spark adds up over all rows."""
+"""Linear models of ``features``, fitted from sums of squares and products that Spark adds up over all rows.
+
+Those sums grow with the square of the width, so very wide vectors are left to the gradient methods of MLlib.
+"""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import sigmoid
-from creditloom.models.matrices import matrices
+from creditloom.models.matrices import as_vectors, matrices
 from creditloom.models.network import Layer, forward
 from creditloom.models.partials import tree_aggregate
 
+MAX_SUMMED_WIDTH = 512
 TOLERANCE = 1e-10
 
 
@@ -45,6 +53,12 @@ def fit_logistic(examples: DataFrame, label: str, width: int, max_iterations: in
     rows, positives = examples.agg(F.count("*"), F.sum(label)).first()
     if not 0 < (positives or 0) < rows:
         raise SingleClassError(f"Cannot fit a logistic model: {label} must take both the values 0 and 1")
+    if width > MAX_SUMMED_WIDTH:
+        settings = {"regParam": 1 / rows, "standardization": False, "maxIter": max_iterations, "tol": TOLERANCE}
+        fitted = LogisticRegression(labelCol=label, **settings).fit(_for_mllib(examples, label, width))
+        history = fitted.summary.objectiveHistory
+        return LogisticModel(fitted.coefficients.toArray(), fitted.intercept, len(history) - 1, rows * history[-1])
+
     design = _design(examples, label)
     penalty = np.append(np.ones(width), 0)
     weights = np.append(np.zeros(width), np.log(positives / (rows - positives)))
@@ -66,10 +80,14 @@ def fit_logistic(examples: DataFrame, label: str, width: int, max_iterations: in
 def out_of_fold_regression(
     examples: DataFrame, label: str, fold: str, folds: int, width: int, penalty: float
 ) -> Column:
-    """Each row's prediction by a ridge regression fitted on the rows of all other folds.
+    """Each row's prediction by a ridge regression fitted on the rows of all other folds."""
+    fit = _ridge_from_sums if width <= MAX_SUMMED_WIDTH else _ridge_from_mllib
+    weights = fit(examples, label, fold, folds, width, penalty)
+    return F.get(forward("features", [Layer(weights[:, :-1], weights[:, -1])]), F.col(fold))
 
-    One pass sums the products of each fold; leaving a fold out is then a subtraction.
-    """
+
+def _ridge_from_sums(examples: DataFrame, label: str, fold: str, folds: int, width: int, penalty: float) -> np.ndarray:
+    """One pass sums the products of each fold; leaving a fold out is then a subtraction."""
 
     def products(rows: np.ndarray) -> tuple[np.ndarray]:
         own_rows = (rows[rows[:, -1] == own, :-1] for own in range(folds))
@@ -79,8 +97,27 @@ def out_of_fold_regression(
     others = sums.sum(axis=0) - sums
     # The intercept's penalty only keeps the system solvable when the other folds are empty.
     ridge = np.diag(np.append(np.full(width, penalty), 1e-9))
-    weights = np.linalg.solve(others[:, :-1, :-1] + ridge, others[:, :-1, -1:])[:, :, 0]
-    return F.get(forward("features", [Layer(weights[:, :-1], weights[:, -1])]), F.col(fold))
+    return np.linalg.solve(others[:, :-1, :-1] + ridge, others[:, :-1, -1:])[:, :, 0]
+
+
+def _ridge_from_mllib(examples: DataFrame, label: str, fold: str, folds: int, width: int, penalty: float) -> np.ndarray:
+    weights = []
+    for own in range(folds):
+        others = examples.where(F.col(fold) != own)
+        # MLlib takes the mean loss, and divides its penalty by the label's deviation.
+        scale = others.agg(F.stddev(label) / F.count("*")).first()[0]
+        settings = {"regParam": penalty * scale, "standardization": False, "solver": "l-bfgs", "tol": TOLERANCE}
+        fitted = LinearRegression(labelCol=label, **settings).fit(_for_mllib(others, label, width))
+        weights.append([*fitted.coefficients.toArray(), fitted.intercept])
+    return np.array(weights)
+
+
+def _for_mllib(examples: DataFrame, label: str, width: int) -> DataFrame:
+    @F.arrow_udf("array<double>")
+    def dense(vectors: pa.Array) -> pa.Array:
+        return as_vectors(np.concatenate(list(matrices([vectors], width))))
+
+    return examples.select(array_to_vector(dense("features")).alias("features"), label)
 
 
 def _design(examples: DataFrame, *extras: str) -> DataFrame:

@@ -31,3 +31,8 @@ def matrices(columns: Sequence[pa.Array], width: int, dtype=np.float64) -> Itera
         for place, scalar in enumerate(scalars, width):
             matrix[:, place] = scalar.fill_null(0)
         yield matrix
+
+
+def as_vectors(matrix: np.ndarray) -> pa.Array:
+    """One dense vector per row of a matrix."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import sigmoid
-from creditloom.models.matrices import matrices
+from creditloom.models.matrices import as_vectors, matrices
 from creditloom.models.minibatch import NORM_EPSILON
 from creditloom.operators.encoding import Encoder
 from creditloom.operators.rows import collect_at_most
@@ -107,7 +107,6 @@ def forward(features: Column | str, *stacks: Sequence[Layer]) -> Column:
     @F.arrow_udf("array<double>")
     def network_outputs(vectors: pa.Array) -> pa.Array:
         outputs = np.block([[through(layers, rows) for layers in networks] for rows in matrices([vectors], width)])
-        offsets = np.arange(len(outputs) + 1, dtype=np.int32) * outputs.shape[1]
-        return pa.ListArray.from_arrays(offsets, outputs.ravel())
+        return as_vectors(outputs)
 
     return network_outputs(features)

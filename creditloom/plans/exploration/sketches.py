@@ -14,6 +14,9 @@ from creditloom.operators.rows import with_every
 from creditloom.operators.sketches import commonest_values, for_sketching
 from creditloom.sources.tables import read_loans
 
+# A sketch keeps the 2^14 lowest hashes: exact below that many values, and unaffected by order and repeats.
+SKETCH_BITS = 14
+
 
 def approx_numeric_quantiles(
     spark: SparkSession, data_dir: str, percents: Sequence[int] = (1, 25, 50, 75, 99), rank_error: float = 0.001
@@ -45,7 +48,7 @@ def approx_category_cardinality(spark: SparkSession, data_dir: str) -> DataFrame
     values = stacked(for_sketching(loans), columns, kind="string")
     sketched = values.groupBy(F.col("feature").alias("column_name")).agg(
         F.count_if(F.col("value").isNull()).alias("n_null"),
-        F.approx_count_distinct(category("value"), rsd=0.01).alias("n_categories"),
+        F.theta_sketch_estimate(F.theta_sketch_agg(F.xxhash64(category("value")), SKETCH_BITS)).alias("n_categories"),
     )
     return with_every(sketched, "column_name", columns, n_null=0, n_categories=0)
 

@@ -14,8 +14,8 @@ from creditloom.operators.joins import lookup
 from creditloom.operators.rows import without_copies
 from creditloom.plans.features.cleaning import MODEL_COLUMNS
 from creditloom.sources import files
-from creditloom.sources.tables import local_table, read_loans, read_table, table_path
-from creditloom.sources.versions import publish, published_versions
+from creditloom.sources.tables import read_loans, read_table, table_path
+from creditloom.sources.versions import current_version, publish
 from creditloom.sources.workspace import fresh_folder, store
 
 UPDATED_COLUMNS = ("loan_status", "total_pymnt")
@@ -26,27 +26,24 @@ def merge_updates(loans: DataFrame, updates: DataFrame, path: str) -> DataFrame:
     """Publish the next version of the book under ``path`` and return it; its folder is a data folder for other jobs.
 
     Every updated value carries the stamp of the update that set it, so a late, older update never replaces it. Each
-    version records the updates that it applied, so none counts twice. Updates without a change time or a known loan
-    wait in ``updates/verdict=quarantined`` and are tried again at the next merge.
+    version holds the ids of all updates applied so far, so none counts twice. Updates without a change time or a known
+    loan wait in ``updates/verdict=quarantined`` and are tried again at the next merge.
     """
     spark = loans.sparkSession
-    book = _opening_book(loans)
-    pending = updates.select("update_id", "loan_id", "changed_at", *UPDATED_COLUMNS)
-    known, key_source = loans.select("loan_id"), pending
-    if versions := published_versions(spark, path):
-        stored = spark.read.schema(book.schema).parquet(table_path(versions[-1], "loans"))
-        book = stored.unionByName(book.join(stored, "loan_id", "left_anti"))
-        known = known.union(stored.select("loan_id"))
-        pending = pending.unionByName(_recorded(pending, versions[-1:], "quarantined")).distinct()
-        pending = pending.join(_recorded(pending, versions, "applied"), "update_id", "left_anti")
-
-    known = known.distinct().withColumn("known", F.lit(True))
-    checked = lookup(pending.distinct(), known, "loan_id", identity="update_id", how="left", key_source=key_source)
-    verdict = F.when(F.col("known") & F.col("changed_at").isNotNull(), "applied").otherwise("quarantined")
+    book, known = _opening_book(loans), loans.select("loan_id")
+    pending = updates = updates.select("update_id", "loan_id", "changed_at", *UPDATED_COLUMNS)
+    earlier = current_version(spark, path)
     with publish(spark, path) as folder:
+        if earlier:
+            stored = spark.read.schema(book.schema).parquet(table_path(earlier, "loans"))
+            book = stored.unionByName(book.join(stored, "loan_id", "left_anti"))
+            known = known.union(stored.select("loan_id"))
+            pending = _not_yet_applied(updates, earlier, folder)
+        known = known.distinct().withColumn("known", F.lit(True))
+        checked = lookup(pending.distinct(), known, "loan_id", identity="update_id", how="left", key_source=updates)
+        verdict = F.when(F.col("known") & F.col("changed_at").isNotNull(), "applied").otherwise("quarantined")
         recorded = store(checked.withColumn("verdict", verdict).drop("known"), f"{folder}/updates", "verdict")
-        merged = _apply(book, recorded.where(F.col("verdict") == "applied"))
-        return store(merged, table_path(folder, "loans"))
+        return store(_apply(book, recorded.where(F.col("verdict") == "applied")), table_path(folder, "loans"))
 
 
 def _opening_book(loans: DataFrame) -> DataFrame:
@@ -61,12 +58,17 @@ def _opening_book(loans: DataFrame) -> DataFrame:
     )
 
 
-def _recorded(like: DataFrame, versions: Sequence[str], verdict: str) -> DataFrame:
-    """The updates that earlier versions stored under a verdict."""
-    spark = like.sparkSession
-    paths = [f"{version}/updates/verdict={verdict}" for version in versions]
-    paths = [path for path in paths if files.exists(spark, path)]
-    return spark.read.schema(like.schema).parquet(*paths) if paths else local_table(spark, [], like.schema)
+def _not_yet_applied(updates: DataFrame, earlier: str, folder: str) -> DataFrame:
+    """The given and the quarantined updates, less those applied before, whose ids are carried into the new folder."""
+    spark = updates.sparkSession
+    schema = updates.withColumn("verdict", F.lit("")).schema
+    recorded = spark.read.schema(schema).parquet(f"{earlier}/updates")
+    applied = recorded.where(F.col("verdict") == "applied").select("update_id")
+    if files.exists(spark, f"{earlier}/earlier_update_ids"):
+        applied = applied.union(spark.read.parquet(f"{earlier}/earlier_update_ids"))
+    applied = store(applied, f"{folder}/earlier_update_ids")
+    waiting = recorded.where(F.col("verdict") == "quarantined").drop("verdict")
+    return updates.unionByName(waiting).distinct().join(applied, "update_id", "left_anti")
 
 
 def _apply(book: DataFrame, updates: DataFrame) -> DataFrame:

@@ -33,17 +33,29 @@ class KeyedTable:
 
     @property
     def upserts(self) -> int:
-        return len(self._parts)
+        return max(self._parts, default=0)
+
+    def holds_batch(self, batch_id: int) -> bool:
+        """Whether a stream's batch is stored already. Batches count from 0, and each is one upsert."""
+        return batch_id < self.upserts
+
+    def live_folders(self, after: int = 0) -> list[str]:
+        """The parts that make up the table, oldest first. All others are folded into these and may be pruned."""
+        folders, number = [], self.upserts
+        while number > after:
+            folders.append(self._parts[number])
+            number -= _span(number)
+        return folders[::-1]
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Store changes that hold each key once. A stream's batch that is already stored is passed over."""
-        if batch_id is not None and batch_id < self.upserts:
+        if batch_id is not None and self.holds_batch(batch_id):
             return
         number = self.upserts + 1
         folded = self._live_parts(after=number - _span(number))
         with publish(self.spark, self.path, number) as folder:
             self._merge([*folded, changes.select(*self.schema.names)]).write.parquet(folder)
-        self._parts.append(folder)
+        self._parts[number] = folder
 
     def read(self) -> DataFrame:
         return self._merge(self._live_parts())
@@ -61,11 +73,7 @@ class KeyedTable:
         return self._merge(self._live_parts(), matching)
 
     def _live_parts(self, after: int = 0) -> list[DataFrame]:
-        parts, number = [], self.upserts
-        while number > after:
-            parts.append(self.spark.read.schema(self.schema).parquet(self._parts[number - 1]))
-            number -= _span(number)
-        return parts[::-1]
+        return [self.spark.read.schema(self.schema).parquet(folder) for folder in self.live_folders(after)]
 
     def _merge(self, parts: list[DataFrame], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         if not parts:

@@ -18,19 +18,19 @@ from creditloom.sources import files
 from creditloom.sources.workspace import fresh_folder
 
 MARKER = "_PUBLISHED"
-VERSION_NAME = re.compile(r"v[0-9]{8}-[0-9a-f]{8}")
+VERSION_NAME = re.compile(r"v([0-9]{8})-[0-9a-f]{8}")
 
 
-def published_versions(spark: SparkSession, path: str) -> list[str]:
-    """The folders of all complete versions, oldest first."""
-    folders = [f"{path}/{name}" for name in files.child_names(spark, path) if VERSION_NAME.fullmatch(name)]
-    return [folder for folder in folders if files.exists(spark, f"{folder}/{MARKER}")]
+def published_versions(spark: SparkSession, path: str) -> dict[int, str]:
+    """The folders of all complete versions by their numbers, oldest first."""
+    named = filter(None, map(VERSION_NAME.fullmatch, files.child_names(spark, path)))
+    return {int(name[1]): f"{path}/{name[0]}" for name in named if files.exists(spark, f"{path}/{name[0]}/{MARKER}")}
 
 
 def current_version(spark: SparkSession, path: str | None) -> str | None:
     """The folder of the newest complete version, if there is one."""
-    versions = published_versions(spark, path) if path else []
-    return versions[-1] if versions else None
+    versions = published_versions(spark, path) if path else {}
+    return versions[max(versions)] if versions else None
 
 
 @contextmanager
@@ -41,7 +41,7 @@ def publish(spark: SparkSession, path: str | None, number: int | None = None) ->
     ``number`` saves a listing.
     """
     path = path or fresh_folder(spark, "output")
-    number = number or len(published_versions(spark, path)) + 1
+    number = number or max(published_versions(spark, path), default=0) + 1
     folder = f"{path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
     yield folder
     files.write_text(spark, f"{folder}/{MARKER}", "")

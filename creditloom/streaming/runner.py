@@ -16,6 +16,7 @@ from creditloom.sources.tables import table_path
 from creditloom.sources.workspace import fresh_folder
 
 BATCH_BYTES_PER_CORE = 512 * 2**20
+ANY_FILE_AGE = "36500d"  # By default Spark passes over files that are a week older than the newest one.
 
 # Nothing expires from the state, so it is kept on disk and only its changes are checkpointed.
 STATE_SETTINGS = {
@@ -32,7 +33,8 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     # A stream refuses the plain path of a single file, but takes a pattern that matches either a file or a folder.
     pattern = table_path(data_dir, f"{{{name}}}")
-    return spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    reader = spark.readStream.schema(SCHEMAS[name]).options(maxBytesPerTrigger=batch_bytes, maxFileAge=ANY_FILE_AGE)
+    return reader.parquet(pattern)
 
 
 def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
@@ -84,7 +86,15 @@ def keep_current(
     spark = aggregation.sparkSession
     output_dir = output_dir or fresh_folder(spark, name)
     table = KeyedTable(spark, f"{output_dir}/{name}", aggregation.schema, keys)
-    sinks = {name: aggregation.writeStream.outputMode("update").foreachBatch(table.upsert)}
+
+    def upsert(changes: DataFrame, batch_id: int) -> None:
+        if table.holds_batch(batch_id):
+            # The rows were stored before a stop, but Spark commits the batch's state only if it is computed again.
+            changes.write.format("noop").mode("append").save()
+        else:
+            table.upsert(changes, batch_id)
+
+    sinks = {name: aggregation.writeStream.outputMode("update").foreachBatch(upsert)}
     if quarantine is not None:
         sinks["quarantine"] = appending(quarantine, f"{output_dir}/quarantine")
     run(spark, output_dir, every, **sinks)

@@ -99,11 +99,15 @@ class Stop(Exception):
         raise cls("stopped on purpose")
 
 
-def stop_before_upsert(table_name: str):
-    """A context in which a job dies just before it would write to the named keyed table."""
+def stop_at_upsert(table_name: str, after: bool = False):
+    """A context in which a job dies just before, or just after, it writes to the named keyed table."""
     upsert = KeyedTable.upsert
 
-    def upsert_or_stop(table: KeyedTable, *arguments):
-        return Stop.now() if table.path.endswith(table_name) else upsert(table, *arguments)
+    def upsert_and_stop(table: KeyedTable, *arguments) -> None:
+        stops_here = table.path.endswith(table_name)
+        if after or not stops_here:
+            upsert(table, *arguments)
+        if stops_here:
+            Stop.now()
 
-    return patch.object(KeyedTable, "upsert", upsert_or_stop)
+    return patch.object(KeyedTable, "upsert", upsert_and_stop)

@@ -69,6 +69,14 @@ def test_estimated_cardinalities_are_close(spark, book_dir):
         assert 1 <= row["n_categories"] == pytest.approx(distinct, rel=0.05, abs=2)
 
 
+def test_a_large_cardinality_estimate_ignores_repeats_and_order(spark, tmp_path):
+    titles, estimates = spark.range(0, 100_000, 1, 1).selectExpr("string(id) AS emp_title"), set()
+    for rows in (titles, titles.repartition(3)):
+        rows.write.mode("append").parquet(f"{tmp_path}/loans.parquet")
+        estimates.add(jobs.approx_category_cardinality(spark, str(tmp_path)).first().n_categories)
+    assert list(estimates) == [pytest.approx(100_000, rel=0.05)]
+
+
 def test_frequent_titles_are_all_found_and_rare_ones_are_not(spark, book_dir):
     counts = Counter(loan["emp_title"] for loan in brute_force.table(book_dir, "loans"))
     del counts[None]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import shutil
 from collections import Counter
 from pathlib import Path
 from random import Random
@@ -92,9 +93,10 @@ def test_stored_splits_are_served_only_while_complete(spark, odd_dir, data, outp
     assert by_key(served, "loan_id") == made
     assert train_and_val(served).count() == sum(row["split"] != "test" for row in made.values())
 
-    Path(first, "splits", "split=val").rename(Path(first, "mislaid"))
-    assert by_key(jobs.load_or_make_splits(spark, odd_dir, output), "loan_id") == made
-    assert current_version(spark, output) != first
+    damaged = f"{output}-damaged"
+    shutil.copytree(output, damaged, ignore=shutil.ignore_patterns("split=val"))
+    assert by_key(jobs.load_or_make_splits(spark, odd_dir, damaged), "loan_id") == made
+    assert Path(current_version(spark, damaged)).name != Path(first).name
 
 
 def test_stable_split_holds_its_shares_and_never_moves_a_loan(spark, data):

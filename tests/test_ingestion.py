@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import shutil
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -12,7 +14,7 @@ from creditloom.plans.ingestion import servicing, sql
 from creditloom.plans.ingestion.csv_extracts import LoanStore
 from creditloom.sources.versions import current_version
 from tests import odd_book
-from tests.tables import Stop, assert_matches_sql, by_key, records, stop_before_upsert
+from tests.tables import Stop, assert_matches_sql, by_key, records, stop_at_upsert
 
 
 def test_records_are_typed_and_bad_lines_quarantined(spark, odd_dir, output):
@@ -40,7 +42,7 @@ def test_files_load_in_any_order_twice_and_after_a_stop(spark, data, output):
     data.add("loan_csv_lines", [line for line in lines if line[0] in (3, 4)])
     jobs.ingest_loan_csv(spark, data.path, output)
     data.add("loan_csv_lines", lines)
-    with stop_before_upsert("file_counts"), pytest.raises(Stop):
+    with stop_at_upsert("file_counts"), pytest.raises(Stop):
         jobs.ingest_loan_csv(spark, data.path, output)
     for _ in range(2):
         assert_matches_sql(jobs.ingest_loan_csv(spark, data.path, output), sql.INGEST_LOAN_CSV, data.path)
@@ -60,6 +62,11 @@ def test_updates_merge_in_batches_twice_and_before_their_loan(spark, data, outpu
     assert set(quarantined) == {row[0] for row in updates if None in row[1:3] or row[1] > len(loans)}
     assert jobs.select_and_clean(spark, folder).count() > 0
 
+    pruned = f"{output}-pruned"
+    shutil.copytree(folder, Path(pruned, Path(folder).name))
+    assert_matches_sql(jobs.merge_status_updates(spark, data.path, pruned), sql.MERGE_STATUS_UPDATES, data.path)
+    assert Path(current_version(spark, pruned)).name.startswith("v00000004")
+
 
 def test_a_stopped_merge_leaves_the_earlier_book(spark, odd_dir, output, monkeypatch):
     jobs.merge_status_updates(spark, odd_dir, output)

@@ -6,10 +6,8 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 
-from creditloom.models import partials, trainer
+from creditloom.models import linear, partials, trainer
 from creditloom.models.classifiers import Quality, Run
 from creditloom.models.linear import SingleClassError, fit_logistic, out_of_fold_regression
 from creditloom.models.matrices import matrices
@@ -143,11 +141,12 @@ def test_a_run_keeps_its_first_best_epoch():
     assert (run.best.epoch, run.quality, run.stale_epochs) == (3, (0.7, 0.3), 3)
 
 
-def test_logistic_fit_agrees_with_mllib(examples):
+def test_logistic_fit_agrees_with_mllib(examples, monkeypatch):
     model = fit_logistic(examples, "target", WIDTH)
-    other = LogisticRegression(labelCol="target", regParam=1 / ROWS, standardization=False, tol=1e-12)
-    other = other.fit(examples.withColumn("features", array_to_vector("features")))
+    monkeypatch.setattr(linear, "MAX_SUMMED_WIDTH", 0)
+    other = fit_logistic(examples, "target", WIDTH)
     assert [*model.coefficients, model.intercept] == pytest.approx([*other.coefficients, other.intercept], abs=1e-4)
+    assert model.objective == pytest.approx(other.objective)
     assert model.iterations <= 10
     with pytest.raises(SingleClassError):
         fit_logistic(examples.where("target = 1"), "target", WIDTH)
@@ -160,3 +159,10 @@ def test_out_of_fold_predictions_come_from_the_other_folds(examples):
     for fold in range(3):
         weights, *_ = np.linalg.lstsq(design[folds != fold], LABELS[folds != fold, 1])
         assert found[folds == fold] == pytest.approx(design[folds == fold] @ weights, abs=1e-9)
+
+
+def test_ridge_fit_agrees_with_mllib(examples, monkeypatch):
+    from_sums = out_of_fold_regression(examples, "reward", "fold", 3, WIDTH, penalty=200.0)
+    monkeypatch.setattr(linear, "MAX_SUMMED_WIDTH", 0)
+    from_mllib = out_of_fold_regression(examples, "reward", "fold", 3, WIDTH, penalty=200.0)
+    assert np.abs(examples.select(from_sums - from_mllib).collect()).max() < 1e-5

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import shutil
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -44,7 +44,14 @@ def test_keyed_table_follows_a_dict_through_folds(spark, output, monkeypatch, or
             if not order or row["stamp"] >= expected.get(row["key"], row)["stamp"]:
                 expected[row["key"]] = row
     assert by_key(table.read(), "key") == expected
-    assert len({os.path.dirname(path) for path in table.read().inputFiles()}) == 3
+
+    pruned = f"{output}-pruned"
+    for folder in table.live_folders():
+        shutil.copytree(folder, Path(pruned, Path(folder).name))
+    table = KeyedTable(spark, pruned, schema, ["key"], order)
+    assert len(table.live_folders()) == 3
+    table.upsert(local_table(spark, [], schema), 7)
+    assert by_key(table.read(), "key") == expected and len(table.live_folders()) == 1
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -14,7 +16,7 @@ from creditloom.sources.versions import published_versions
 from creditloom.streaming import runner, sql
 from creditloom.streaming.delayed_rewards import RewardLedger
 from tests import brute_force, odd_book
-from tests.tables import assert_matches_sql, by_key, day, stop_before_upsert
+from tests.tables import assert_matches_sql, by_key, day, stop_at_upsert
 
 ROWS = {
     "loans": odd_book.loans,
@@ -45,11 +47,18 @@ def test_result_ignores_order_batches_and_stops(spark, data, output, job, tables
     for arrival in range(3):
         for table in tables:
             data.add(table, portions(table)[arrival])
-        if arrival == 1:
-            with stop_before_upsert(stored), pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        if arrival:
+            with stop_at_upsert(stored, after=arrival == 1), pytest.raises(StreamingQueryException, match="on purpose"):
                 job(spark, data.path, output)
-        else:
-            assert_matches_sql(job(spark, data.path, output), getattr(sql, job.__name__.upper()), data.path)
+        assert_matches_sql(job(spark, data.path, output), getattr(sql, job.__name__.upper()), data.path)
+
+
+def test_a_file_counts_however_old_it_is_when_it_arrives(spark, data, output):
+    first, second, _ = portions("training_steps")
+    jobs.stream_training_progress(spark, data.add("training_steps", first), output)
+    for path in Path(data.add("training_steps", second)).glob("*/*.parquet"):
+        os.utime(path, (day(0).timestamp(),) * 2)
+    assert_matches_sql(jobs.stream_training_progress(spark, data.path, output), sql.STREAM_TRAINING_PROGRESS, data.path)
 
 
 def test_each_loan_is_decided_once_over_many_batches(spark, data, output, monkeypatch):
