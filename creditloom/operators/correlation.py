@@ -16,8 +16,13 @@ PAIR_MOMENTS = ("n", "products", "mean_a", "mean_b", "squares_a", "squares_b")
 
 
 def correlations_with(table: DataFrame, features: Sequence[str], other: str) -> DataFrame:
-    """``feature``, ``n`` and its ``correlation`` with a column that has no gaps; null where a side is constant."""
-    pairs = stacked(table.withColumn("_other", F.col(other)), features, ["_other"]).dropna(subset="value")
+    """``feature``, ``n`` and its ``correlation`` with a column that has no gaps; null where a side is constant.
+
+    Each feature is measured from its value in the first row, so that a large common offset costs no digits.
+    """
+    first = table.select(*features).first() or ()
+    shifted = {name: F.col(name) - origin for name, origin in zip(features, first) if origin}
+    pairs = stacked(table.withColumns({"_other": F.col(other), **shifted}), features, ["_other"]).dropna(subset="value")
     varies = (F.min("value") < F.max("value")) & (F.min("_other") < F.max("_other"))
     pearson = _pearson(F.covar_pop("value", "_other"), F.var_pop("value"), F.var_pop("_other"), varies)
     found = pairs.groupBy("feature").agg(F.count("*").alias("n"), pearson.alias("correlation"))

@@ -38,15 +38,15 @@ def box_statistics(frequencies: Frequencies) -> DataFrame:
 def histograms(frequencies: Frequencies, ranges: DataFrame, bins: int) -> DataFrame:
     """Counts in equal bins from each group's ``low`` to its ``high``, empty bins included.
 
-    The last bin also takes all values from ``high`` upwards. A range of no length is widened by 0.5 each way.
+    Values above ``high`` count as ``high``. A range of no length is widened by 0.5 each way.
     """
     keys = frequencies.keys
     margin = F.when(F.col("low") == F.col("high"), 0.5).otherwise(0.0)
     low, high = F.col("low") - margin, F.col("high") + margin
-    axes = ranges.select(*keys, low.alias("start"), ((high - low) / bins).alias("width"))
+    axes = ranges.select(*keys, "high", low.alias("start"), ((high - low) / bins).alias("width"))
 
     start, width, number = F.col("start"), F.col("width"), F.col("bin")
-    own_bin = F.floor(F.least(F.try_divide(F.col("value") - start, width), F.lit(bins - 1))).cast("int")
+    own_bin = F.floor(F.least(F.try_divide(F.least("value", "high") - start, width), F.lit(bins - 1))).cast("int")
     return (
         frequencies.present()
         .beside(axes)

@@ -22,6 +22,11 @@ def _texts(table: str, names: str, keep: str) -> str:
     return stacked(table, {name: name for name in names.split()}, keep)
 
 
+def _centred(values: str) -> str:
+    """The values less their feature's median, which leaves correlations as they are but computes them more exactly."""
+    return f"(SELECT * REPLACE (value - median(value) OVER (PARTITION BY feature) AS value) FROM {values})"
+
+
 def _pearson(a: str, b: str) -> str:
     both = f"FILTER ({a} + {b} IS NOT NULL)"
     return f"CASE WHEN count(DISTINCT {a}) {both} > 1 AND count(DISTINCT {b}) {both} > 1 THEN corr({a}, {b}) END"
@@ -111,7 +116,8 @@ TARGET_CORRELATION = f"""
     WITH {BOOK}, {_values(f"{DOUBLES} int_rate target")}
     SELECT feature, (row_number() OVER (ORDER BY correlation DESC NULLS LAST, feature))::INT AS rank, n, correlation
     FROM (
-        SELECT feature, count(value) AS n, {_pearson("value", "target")} AS correlation FROM feature_values GROUP BY ALL
+        SELECT feature, count(value) AS n, {_pearson("value", "target")} AS correlation
+        FROM {_centred("feature_values")} GROUP BY ALL
     ) QUALIFY rank <= 20
 """
 
@@ -120,10 +126,8 @@ STRONGEST_RISK_FEATURES = f"WITH {BOOK}, {_values(CREDIT)} {_STRONGEST}"
 CORRELATION_MATRIX = f"""
     WITH {BOOK},
     numbered AS MATERIALIZED (SELECT *, row_number() OVER () AS row_no FROM labelled_rows),
-    cells AS (
-        SELECT row_no, feature, value - median(value) OVER (PARTITION BY feature) AS value
-        FROM ({stacked("numbered", numbers(f"{DOUBLES} int_rate target"), "row_no")})
-    )
+    feature_values AS ({stacked("numbered", numbers(f"{DOUBLES} int_rate target"), "row_no")}),
+    cells AS {_centred("feature_values")}
     SELECT a.feature AS feature_a, b.feature AS feature_b, count(a.value + b.value) AS n,
            {_pearson("a.value", "b.value")} AS correlation
     FROM cells a JOIN cells b ON a.row_no = b.row_no AND a.feature < b.feature GROUP BY ALL

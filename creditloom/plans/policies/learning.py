@@ -6,6 +6,7 @@ import logging
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import asdict
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,9 +60,11 @@ def train_policies(
 
 
 def save_policy(spark: SparkSession, transitions: Transitions, history: Sequence[Fit], folder: str) -> None:
-    """Save the last epoch's network, cut to the two outputs that decide, and the CSV logs of all epochs."""
+    """Save the last epoch's network, cut to the two outputs that decide, with its settings and all epochs' logs."""
     *hidden, head = history[-1].layers()
     Network(1, "policy", transitions.encoder, [*hidden, Layer(head.weight[:2], head.bias[:2])]).save(spark, folder)
+    recipe = history[-1].recipe
+    files.write_json(spark, f"{folder}/params.json", {"method": type(recipe.objective).__name__, **asdict(recipe)})
 
     logs = defaultdict(list)
     for fit, steps_so_far in zip(history, accumulate(fit.totals["steps"] for fit in history)):

@@ -30,8 +30,12 @@ EVALUATION = """
 """
 
 
+def _models_folder(spark: SparkSession, data_dir: str, models_dir: str | None) -> str:
+    return current_version(spark, models_dir) or models_dir or data_dir
+
+
 def read_saved_models(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
-    return read_table(spark, current_version(spark, models_dir) or models_dir or data_dir, "saved_models")
+    return read_table(spark, _models_folder(spark, data_dir, models_dir), "saved_models")
 
 
 def input_columns(loans: DataFrame, networks: Sequence[Network]) -> list[str]:
@@ -57,11 +61,18 @@ def classify(loans: DataFrame, classifiers: Sequence[Network], *kept: str) -> Da
     return scored.select("network_id", *kept, sigmoid(F.col("outputs")[0]).alias("p_default"))
 
 
+def _recorded_setting(spark: SparkSession, models_folder: str) -> dict:
+    """The training setting that a grid search left beside its network; a saved network only shows its layers."""
+    path = f"{models_folder}/grid_best_metrics.json"
+    return files.read_json(spark, path)["best_config"] if files.exists(spark, path) else {}
+
+
 def evaluate_classifiers(
-    loans: DataFrame, classifiers: Sequence[Network], folder: str, only: DataFrame | None = None
+    loans: DataFrame, models_folder: str, folder: str, only: DataFrame | None = None
 ) -> list[dict]:
-    """Measure classifiers on the labelled loans, or those of them in ``only``, and write each one's final metrics."""
+    """Measure saved classifiers on the labelled loans, or those of them in ``only``, and write their final metrics."""
     spark = loans.sparkSession
+    classifiers = load_networks(read_table(spark, models_folder, "saved_models"), "classifier")
     labelled_loans = outcomes(loans, *input_columns(loans, classifiers), for_join=only is not None)
     if only is not None:
         labelled_loans = labelled_loans.join(only, "loan_id", "left_semi")
@@ -71,14 +82,14 @@ def evaluate_classifiers(
     sweeps = f1_sweep(scored, ["network_id"]).groupBy("network_id").agg(at_best(F.struct("f1", "percent")))
     areas, sweeps = map(dict, concurrently(spark, areas.collect, sweeps.collect))
 
-    results = []
+    results, setting = [], _recorded_setting(spark, models_folder)
     for network in classifiers:
         f1, percent = sweeps.get(network.network_id, (0.0, 1))
         metrics = {"test_auc": areas.get(network.network_id), "test_f1": f1, "best_threshold": percent / STEPS}
-        config = {"hidden_dims": network.hidden_dims}
+        layers = {"hidden_dims": network.hidden_dims}
         path = f"{folder}/experiments/{network.network_id}/final_best_metrics.json"
-        files.write_json(spark, path, metrics | {"config": config})
-        results.append({"network_id": network.network_id, "n": n, **config, **metrics})
+        files.write_json(spark, path, metrics | {"config": setting | layers})
+        results.append({"network_id": network.network_id, "n": n, **layers, **metrics})
     return results
 
 
@@ -126,11 +137,11 @@ def evaluate_saved_classifiers(
 
     The test split saved under ``features_dir`` is used if there is one, else all labelled loans.
     """
-    classifiers = load_networks(read_saved_models(spark, data_dir, models_dir), "classifier")
+    models_folder = _models_folder(spark, data_dir, models_dir)
     splits = read_splits(spark, current_version(spark, features_dir))
     test_loans = None if splits is None else in_splits(splits, "test").select("loan_id")
     with publish(spark, output_dir) as folder:
-        results = evaluate_classifiers(read_loans(spark, data_dir), classifiers, folder, test_loans)
+        results = evaluate_classifiers(read_loans(spark, data_dir), models_folder, folder, test_loans)
     return local_table(spark, results, EVALUATION)
 
 

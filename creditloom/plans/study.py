@@ -10,7 +10,6 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.models.network import load_networks
 from creditloom.models.settings import GRID, Setting
 from creditloom.plans.decisions.transitions import Transitions, simulated_transitions
 from creditloom.plans.experiments.reports import write_reports
@@ -79,9 +78,8 @@ class Study:
         return {"runs": len(results), "best_run_index": best["run_index"], "val_auc": best["val_auc"]}
 
     def evaluation(self, folder: str) -> dict:
-        classifiers = load_networks(read_table(self.spark, self.folders["grid_search"], "saved_models"), "classifier")
         test_loans = in_splits(self._feature_table().rows, "test").select("loan_id")
-        (result,) = evaluate_classifiers(self.store.loans.read(), classifiers, folder, test_loans)
+        (result,) = evaluate_classifiers(self.store.loans.read(), self.folders["grid_search"], folder, test_loans)
         return {name: result[name] for name in ("test_auc", "test_f1", "best_threshold")}
 
     def decision_dataset(self, folder: str) -> dict:

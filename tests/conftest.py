@@ -11,10 +11,14 @@ from creditloom.sources.schemas import SCHEMAS
 from tests.odd_book import saved_models, write_odd_book
 from tests.tables import DataFolder
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session(local_cores=4, settings={"spark.driver.memory": "4g"})
+    # Tests run thousands of short plans, for which the JVM's optimising compiler costs more time than it saves.
+    settings = {"spark.driver.memory": "4g", "spark.driver.extraJavaOptions": JVM_OPTIONS}
+    session = build_session(local_cores=4, settings=settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

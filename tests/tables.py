@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import uuid
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from unittest.mock import patch
@@ -41,7 +40,7 @@ class DataFolder:
         content = pa.Table.from_pylist(rows, schema).drop_columns(list(without))
         # A running stream must not see a half-written file.
         pq.write_table(content, folder / "_incoming")
-        (folder / "_incoming").rename(folder / f"{uuid.uuid4()}.parquet")
+        (folder / "_incoming").rename(folder / f"part-{len(list(folder.iterdir()))}.parquet")
         return self.path
 
 

@@ -47,6 +47,13 @@ def test_exploration_needs_a_book_with_statuses(spark, data):
         jobs.explore_loans(spark, data.add("loans", [{"loan_id": 1}], without=["loan_status"]))
 
 
+def test_an_outlier_above_equal_incomes_joins_their_bin(spark, data):
+    incomes = [50.0] * 200 + [9e9]
+    data.add("loans", [{"loan_id": at, "loan_status": "Default", "annual_inc": x} for at, x in enumerate(incomes)])
+    (filled,) = jobs.feature_histograms(spark, data.path).where("n > 0").collect()
+    assert (filled.bin, filled.bin_low, filled.n) == (40, 50.0, 201)
+
+
 def test_estimated_quantiles_keep_their_rank_error(spark, book_dir):
     loans = brute_force.table(book_dir, "loans")
     for row in records(jobs.approx_numeric_quantiles(spark, book_dir)):

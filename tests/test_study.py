@@ -28,6 +28,7 @@ def test_study_resumes_where_it_stopped_and_starts_anew_for_new_extracts(spark,
     assert figures["best_run_index"] == 2 and figures["test_auc"] > 0.6
     assert figures["decisions"] == figures["train_loans"] + figures["val_loans"]
     (report,) = Path(output).glob("study-*/report/*/reports/*/part-*")
+    assert '- Chosen setting: {"hidden_dims":[16],"dropout":0.1,"lr":0.01,"batch_size":32,' in report.read_text()
     assert f"- Test AUC: {figures['test_auc']:.4f}\n" in report.read_text()
     assert f"on test): {figures['expected_reward_test']:.4f}\n" in report.read_text()
 
