@@ -6,8 +6,8 @@ from pyspark.sql import Column
 
 from creditloom.functions.draws import SEED, uniform
 
-APPROVAL_THRESHOLD = 0.26
-SMOOTHING = 0.02
+APPROVAL_THRESHOLD = 0.26  # The default probability from which a loan is denied, unless a job is given another.
+SMOOTHING = 0.02  # The share of simulated decisions that are a coin toss.
 
 
 def threshold_action(p_default: Column, threshold: float = APPROVAL_THRESHOLD) -> Column:

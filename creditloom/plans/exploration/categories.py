@@ -13,6 +13,7 @@ from creditloom.operators.rows import top_per_group
 from creditloom.plans.book import labelled
 from creditloom.sources.tables import read_loans
 
+# The main text columns of a loan, counted as raw text.
 CATEGORY_COLUMNS = ("purpose", "home_ownership", "term", "grade", "sub_grade")
 
 

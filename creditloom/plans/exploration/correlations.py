@@ -13,6 +13,7 @@ from creditloom.operators.rows import top
 from creditloom.plans.book import labelled
 from creditloom.sources.tables import read_loans
 
+# The numeric columns that matter most for credit risk. Their order breaks ties.
 CREDIT_FEATURES = ("loan_amnt", "int_rate", "dti", "installment", "annual_inc", "delinq_2yrs", "inq_last_6mths")
 
 

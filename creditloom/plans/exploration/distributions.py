@@ -18,9 +18,11 @@ from creditloom.plans.exploration.correlations import CREDIT_FEATURES, correlate
 from creditloom.sources.tables import read_loans
 from creditloom.sources.workspace import stage
 
+# The columns that the profile describes and those that get a histogram.
 PROFILE_FEATURES = ("loan_amnt", "int_rate", "annual_inc", "dti", "installment")
 HISTOGRAM_FEATURES = ("annual_inc", "int_rate", "loan_amnt")
-INCOME_CAP = 0.99
+
+INCOME_CAP = 0.99  # The quantile at which incomes are capped.
 BINS = 80
 BOXED_PURPOSES = 8
 DENSITY_POINTS = 100

@@ -96,7 +96,7 @@ def test_sketched_auc_keeps_its_bound(spark, samples):
     scored = samples.drop("value").union(many)
     sketched = by_key(sketched_roc_auc(scored, ["sample"]), "sample")
     for name, exact in by_key(roc_auc(scored, ["sample"]), "sample").items():
-        assert sketched[name] == pytest.approx(exact, abs=0.0015)
+        assert sketched[name] == pytest.approx(exact, abs=0.001)
 
 
 def test_scores_on_and_beside_every_threshold(spark):

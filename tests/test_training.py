@@ -8,7 +8,10 @@ import numpy as np
 import pytest
 
 from creditloom import jobs
+from creditloom.models import classifiers, progress
 from creditloom.models.settings import GRID, Setting
+from creditloom.models.trainer import train_epoch
+from creditloom.plans.features.vectors import saved_or_fresh_features
 from creditloom.plans.training import grid_search
 from creditloom.sources.files import read_json
 from creditloom.sources.versions import current_version, published_versions
@@ -116,6 +119,22 @@ def test_grid_search_resumes_with_the_missing_runs(spark, book_dir, features_dir
     assert evaluated.test_auc == pytest.approx(best["test_auc"]) == runs[2]["refit_test_auc"]
 
 
+def test_unfinished_runs_continue_from_their_snapshot(spark, book_dir, features_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(progress, "SECONDS_BETWEEN_SNAPSHOTS", 0)
+    table, started_from = saved_or_fresh_features(spark, book_dir, features_dir), []
+    unbroken = grid_search.train_missing_runs(table, SMALL_GRID, f"{tmp_path}/unbroken", epochs=3)
+
+    def stop_once_in_the_third_epoch(shards, fits):
+        started_from.append(fits[2].epoch)
+        return Stop.now() if len(started_from) == 3 else train_epoch(shards, fits)
+
+    monkeypatch.setattr(classifiers, "train_epoch", stop_once_in_the_third_epoch)
+    with pytest.raises(Stop):
+        grid_search.train_missing_runs(table, SMALL_GRID, f"{tmp_path}/broken", epochs=3)
+    assert grid_search.train_missing_runs(table, SMALL_GRID, f"{tmp_path}/broken", epochs=3) == unbroken
+    assert started_from == [0, 1, 2, 2]
+
+
 def test_logistic_coefficients_minimise_the_objective(spark, odd_dir, output):
     found = dict(jobs.logistic_default_coefficients(spark, odd_dir, output).collect())
     loans = brute_force.labelled_loans(odd_dir).values()
