@@ -13,7 +13,7 @@ from pyspark.sql.types import DoubleType, StructType
 
 from creditloom.functions.csv_fields import fields, raw_fields, text_or_null
 from creditloom.functions.numbers import decimal_number, identifier, sum_where, whole_text
-from creditloom.operators.joins import ROW_OVERHEAD_BYTES, broadcast_if_small, lookup
+from creditloom.operators.joins import ROW_OVERHEAD_BYTES, lookup
 from creditloom.operators.rows import latest
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.tables import read_table
@@ -49,7 +49,8 @@ class LoanStore:
         """
         if self.file_counts.upserts:
             loaded = self.file_counts.read().select("file_id")
-            lines = lines.join(broadcast_if_small(loaded, loaded.count() * ROW_OVERHEAD_BYTES), "file_id", "left_anti")
+            loaded_bytes = loaded.count() * ROW_OVERHEAD_BYTES
+            lines = lookup(lines, loaded, "file_id", identity="line_no", how="left_anti", table_bytes=loaded_bytes)
         checked, size = stage_measured(check_lines(lines), rows=F.count("*"))
         if not size["rows"]:
             return

@@ -145,7 +145,7 @@ def test_splits_are_unrelated_to_key_order_and_to_each_other(spark):
     assert [len(first & other) for other in others] == pytest.approx([400, 400], abs=80)
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_lookup_equals_a_plain_join_and_spreads_a_crowded_key(spark, as_if_large, how):
     key = F.when(F.col("id") % 3 == 0, 7).when(F.col("id") % 3 == 1, F.col("id"))
     facts, table = spark.range(3000).withColumn("key", key), spark.range(500).selectExpr("id AS key", "-id AS detail")
@@ -155,6 +155,12 @@ def test_lookup_equals_a_plain_join_and_spreads_a_crowded_key(spark, as_if_large
     assert max(tasks.values()) < 500
 
 
+def test_lookup_can_exclude_a_crowded_key(spark, as_if_large):
+    facts = spark.range(300).withColumn("key", F.nullif(F.col("id") % 3, F.lit(2)))
+    kept = joins.lookup(facts, spark.range(1).toDF("key"), "key", identity="id", how="left_anti")
+    assert Counter(row.key for row in kept.collect()) == {1: 100, None: 100}
+
+
 def test_a_table_that_must_be_small_is_never_cut(spark):
     assert len(collect_at_most(spark.range(5), 5, "rows")) == 5
     with pytest.raises(ValueError, match="More than 4 rows"):
