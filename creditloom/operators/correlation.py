@@ -42,7 +42,9 @@ def pairwise_correlations(table: DataFrame, features: Sequence[str]) -> DataFram
     schema = "feature_a string, feature_b string, " + ", ".join(f"{name} double" for name in PAIR_MOMENTS)
     pieces = padded.mapInArrow(_pair_moments(names), schema)
 
-    n, pair, gaps, varies = F.col("n"), Window.partitionBy("feature_a", "feature_b"), {}, F.lit(True)
+    # Pooled moments are those inside the pieces plus those of the gaps between the pieces' means and the overall mean.
+    n, pair = F.col("n"), Window.partitionBy("feature_a", "feature_b")
+    gaps, varies = {}, F.lit(True)
     for side in "ab":
         mean = F.when(n > 0, F.col(f"mean_{side}"))
         gaps[f"gap_{side}"] = mean - F.try_divide(F.sum(n * mean).over(pair), F.sum(n).over(pair))

@@ -21,16 +21,20 @@ MARKER = "_PUBLISHED"
 VERSION_NAME = re.compile(r"v([0-9]{8})-[0-9a-f]{8}")
 
 
+def _newest_first(spark: SparkSession, path: str) -> Iterator[tuple[int, str]]:
+    for name in reversed(files.child_names(spark, path)):
+        if (version := VERSION_NAME.fullmatch(name)) and files.exists(spark, f"{path}/{name}/{MARKER}"):
+            yield int(version[1]), f"{path}/{name}"
+
+
 def published_versions(spark: SparkSession, path: str) -> dict[int, str]:
-    """The folders of all complete versions by their numbers, oldest first."""
-    named = filter(None, map(VERSION_NAME.fullmatch, files.child_names(spark, path)))
-    return {int(name[1]): f"{path}/{name[0]}" for name in named if files.exists(spark, f"{path}/{name[0]}/{MARKER}")}
+    """The folders of all complete versions by their numbers."""
+    return dict(_newest_first(spark, path))
 
 
 def current_version(spark: SparkSession, path: str | None) -> str | None:
     """The folder of the newest complete version, if there is one."""
-    versions = published_versions(spark, path) if path else {}
-    return versions[max(versions)] if versions else None
+    return next((folder for _, folder in _newest_first(spark, path)), None) if path else None
 
 
 @contextmanager
