@@ -1,20 +1,17 @@
-"""Many-to-one joins that keep a crowded key from landing in one task."""
+"""Joins that keep a crowded key from landing in one task."""
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.draws import random_bucket
-from creditloom.operators.sketches import commonest_values
-
 MAX_BROADCAST_BYTES = 32 * 2**20
 ROW_OVERHEAD_BYTES = 64
 ROWS_PER_SLICE = 100_000
-MAX_SLICES = 4096
-CROWDED_KEYS = 1000
+SAMPLED_PER_SLICE = 20
+NULL_KEY_SLICES = 4096
+# The slice counts of so many keys fit a broadcast. A key that is not among them holds under 1/250,000 of the rows.
+CROWDED_KEYS = 250_000
 
 
 def fits_broadcast(size_bytes: int | None) -> bool:
@@ -26,14 +23,19 @@ def broadcast_if_small(table: DataFrame, size_bytes: int) -> DataFrame:
     return F.broadcast(table) if fits_broadcast(size_bytes) else table
 
 
-def crowded_keys(table: DataFrame, key: str) -> dict:
-    """The commonest keys that have more rows than one task should take, with their estimated row counts.
+def estimated_counts(table: DataFrame, key: str) -> DataFrame:
+    """Estimate the rows ``n`` of the common keys from a thin sample, so that almost nothing is shuffled."""
+    share = min(1.0, SAMPLED_PER_SLICE / ROWS_PER_SLICE)
+    return table.select(key).sample(share, seed=0).groupBy(key).agg((F.count("*") / share).alias("n"))
 
-    A frequent-items sketch finds them in one scan of the key column, without shuffling it. Any key that it leaves
-    out holds at most about a thousandth of the rows.
-    """
-    commonest = commonest_values(table, key, CROWDED_KEYS, tracked=8 * CROWDED_KEYS)
-    return dict(commonest.where(F.col("n_estimate") > ROWS_PER_SLICE).select("value", "n_estimate").collect())
+
+def slices_per_key(counts: DataFrame, key: str) -> DataFrame | None:
+    """For each key whose ``n`` rows are too many for one task, its hash and its number of slices; None without any."""
+    slices = F.ceil(F.col("n") / ROWS_PER_SLICE).alias("_slices")
+    crowded = counts.where(F.col(key).isNotNull() & (F.col("n") > ROWS_PER_SLICE))
+    largest = crowded.groupBy(F.xxhash64(key).alias("_hash")).agg(F.sum("n").alias("n")).select("_hash", slices)
+    largest = largest.orderBy(F.desc("_slices")).limit(CROWDED_KEYS).toArrow()
+    return counts.sparkSession.createDataFrame(largest) if largest.num_rows else None
 
 
 def lookup(
@@ -41,26 +43,36 @@ def lookup(
     table: DataFrame,
     key: str,
     *,
-    identity: str,
+    identity: str | None = None,
     how: str = "inner",
     table_bytes: int | None = None,
     key_source: DataFrame | None = None,
+    key_counts: DataFrame | None = None,
 ) -> DataFrame:
-    """Join facts to a table that has one row per key. The result is that of a plain join.
+    """Join facts to a table that has one row, or a few, per key. The result is that of a plain join.
 
-    A table whose measured size is small is broadcast. Otherwise the facts of each crowded key are dealt over many
-    slices by their ``identity`` column, and the key's one row is repeated in each slice. Null keys match nothing and
-    are always dealt out. ``key_source`` is a cheaper table with the same keys as the facts, in which to count them.
+    A table whose measured size is small is broadcast. Otherwise the facts of each crowded key are dealt over as many
+    slices as that key needs, by their ``identity`` column or else by their partition, and the key's rows of the table
+    are repeated in each slice. Null keys match nothing and are always dealt out. ``key_counts`` gives the facts ``n``
+    of each key where they are known. Else they are estimated, from ``key_source`` if a cheaper table has the same keys.
     """
     if fits_broadcast(table_bytes):
         return facts.join(F.broadcast(table), key, how)
-    crowded = crowded_keys(facts if key_source is None else key_source, key)
-    if not crowded and how in ("inner", "left_semi"):
+    if key_counts is None:
+        key_counts = estimated_counts(facts if key_source is None else key_source, key)
+    crowded = slices_per_key(key_counts, key)
+    if crowded is None and how in ("inner", "left_semi"):
         return facts.join(table, key, how)
-    slices = min(math.ceil(max(crowded.values(), default=1) / ROWS_PER_SLICE), MAX_SLICES)
-    is_crowded = F.col(key).isin(list(crowded))
-    dealt = random_bucket(MAX_SLICES, "slice", identity)
-    own_slice = F.when(F.col(key).isNull(), dealt).when(is_crowded, dealt % slices).otherwise(0)
-    every_slice = F.explode(F.sequence(F.lit(0), F.when(is_crowded, slices - 1).otherwise(0)))
-    sliced = facts.withColumn("_slice", own_slice)
-    return sliced.join(table.withColumn("_slice", every_slice), [key, "_slice"], how).drop("_slice")
+
+    def with_slices(side: DataFrame) -> DataFrame:
+        if crowded is None:
+            return side.withColumn("_slices", F.lit(1))
+        marked = side.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(crowded), "_hash", "left")
+        return marked.withColumn("_slices", F.coalesce("_slices", F.lit(1))).drop("_hash")
+
+    dealt = F.xxhash64(F.lit("slice"), identity or F.spark_partition_id())
+    own_slice = F.pmod(dealt, F.when(F.col(key).isNull(), NULL_KEY_SLICES).otherwise(F.col("_slices")))
+    every_slice = F.explode(F.sequence(F.lit(0).cast("long"), F.col("_slices") - 1))
+    sliced = with_slices(facts).withColumn("_slice", own_slice).drop("_slices")
+    repeated = with_slices(table).withColumn("_slice", every_slice).drop("_slices")
+    return sliced.join(repeated, [key, "_slice"], how).drop("_slice")
