@@ -12,12 +12,25 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.llm import bpe, sharding, simhash, token_counts
+from creditloom.llm import (
+    bpe,
+    decontamination,
+    language,
+    pii,
+    quality,
+    repeats,
+    sharding,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from creditloom.llm.words import offsets_of
 from creditloom.sources.tables import table_path
 
 BPE_RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 PIECES_FILE = "piece_bpe_32k.model"
+# Spark hides the values of settings whose names contain "secret" from its logs.
+SURROGATE_SECRET_SETTING = "spark.creditloom.surrogates.secret"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
@@ -34,6 +47,15 @@ def fold(folds: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
 
 
+def toxicity_training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of three quarters of the documents; the others are held out to measure the model."""
+    return read_corpus_table(spark, data_dir, "labels").where(fold(4) != 2)
+
+
+def surrogate_secret(spark: SparkSession) -> str | None:
+    return spark.conf.get(SURROGATE_SECRET_SETTING, None)
+
+
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode documents: their token count, the digests of ids and decoded bytes, and the ids."""
 
@@ -82,3 +104,66 @@ def shard_documents(spark: SparkSession, data_dir: str, *, shards: int = 8) -> D
     grown = [*tree, sharding.Shard(tree[-1].region + 1, tree[-1].rack + 1, shards)]
     placed = sharding.number_slots(sharding.assign_shards(manifest, tree), ["size", "text_crc32"])
     return sharding.assign_shards(placed, grown, "grown_shard")
+
+
+def find_benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each document's words that lie in ten-word windows of benchmark items, and the items that leaked."""
+    overlap = decontamination.benchmark_overlap(
+        read_corpus_table(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark")
+    )
+    return overlap.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def identify_document_languages(
+    spark: SparkSession, data_dir: str, *, sample_bytes: int = language.SAMPLE_BYTES
+) -> DataFrame:
+    """Learn the languages from four fifths of the documents, and predict the language of all."""
+    docs = read_corpus_table(spark, data_dir)
+    predicted = language.identify_languages(docs, language.fit_languages(docs.where(fold(5) != 0), sample_bytes))
+    return predicted.select("doc_id", fold(5).eqNullSafe(0).alias("held_out"), "lang_pred", "score")
+
+
+def rate_document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure each text, and decide from the weighted votes of the quality rules whether to keep it."""
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    rated = quality.rate_quality(read_corpus_table(spark, data_dir))
+    return rated.select("doc_id", *counts, "base_failed", "kept", "p_good")
+
+
+def score_document_toxicity(
+    spark: SparkSession, data_dir: str, *, sample_bytes: int = toxicity.SAMPLE_BYTES
+) -> DataFrame:
+    """Learn toxicity from three quarters of the labels, and score every document by its toxic passages."""
+    docs = read_corpus_table(spark, data_dir)
+    model = toxicity.fit_toxicity(docs, toxicity_training_labels(spark, data_dir), sample_bytes)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        fold(4).eqNullSafe(2).alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cut every 200-byte string that occurs twice in the corpus, and report what each document loses and keeps."""
+    return repeats.remove_repeats(read_corpus_table(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the personal data in every text by surrogates, and say how many mentions of which kinds there were."""
+    rewritten = pii.replace_personal_data(read_corpus_table(spark, data_dir), surrogate_secret(spark))
+    return rewritten.select("doc_id", "text", F.size("pii_kinds").cast("long").alias("n_replaced"), "pii_kinds")
