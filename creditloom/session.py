@@ -34,3 +34,8 @@ def build_session(local_cores: int | None = None, settings: Mapping[str, str] |
         # Start shuffles wide, for the largest tables; adaptive execution merges partitions that turn out small.
         session.conf.set(INITIAL_PARTITIONS, max(200, PARTITIONS_PER_CORE * session.sparkContext.defaultParallelism))
     return session
+
+
+def shuffle_width(spark: SparkSession) -> int:
+    """The number of partitions with which the session starts a shuffle."""
+    return int(spark.conf.get(INITIAL_PARTITIONS, None) or spark.conf.get(SHUFFLE_PARTITIONS))
