@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from creditloom.llm.words import blocks
 from creditloom.operators.joins import ROW_OVERHEAD_BYTES, lookup
-from creditloom.session import INITIAL_PARTITIONS, SHUFFLE_PARTITIONS
 from creditloom.sources.workspace import stage_measured
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -33,12 +32,6 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return in_small_batches(docs).select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
 
-def shuffle_width(table: DataFrame) -> int:
-    """The number of partitions with which the table's session starts a shuffle."""
-    settings = table.sparkSession.conf
-    return int(settings.get(INITIAL_PARTITIONS, None) or settings.get(SHUFFLE_PARTITIONS))
-
-
 def row_key() -> Column:
     """What tells documents apart where ids are null or repeat. Only rows of equal id and text share it."""
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")).alias("key")

@@ -14,7 +14,15 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.documents import block_function, ids_and_texts
 from creditloom.llm.samples import bounded_sample, text_sizes
-from creditloom.llm.words import expand_ranges, hash_runs, hash_strings, letter_words, offsets_of, run_starts, text_bytes
+from creditloom.llm.words import (
+    expand_ranges,
+    hash_runs,
+    hash_strings,
+    letter_words,
+    offsets_of,
+    run_starts,
+    text_bytes,
+)
 
 UNDETERMINED = "und"
 SAMPLE_BYTES = 16 * 2**20

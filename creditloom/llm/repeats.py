@@ -27,9 +27,10 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.documents import SideTable, arrow_schema, ids_and_texts, row_key, shuffle_width
+from creditloom.llm.documents import SideTable, arrow_schema, ids_and_texts, row_key
 from creditloom.llm.suffix_index import IndexFamily
 from creditloom.llm.words import ODD_MULTIPLIER, blocks, offsets_of, run_starts, text_bytes
+from creditloom.session import shuffle_width
 from creditloom.sources.workspace import stage_measured
 
 MIN_BYTES = 200
@@ -228,5 +229,5 @@ def _unique_windows(pieces: DataFrame, width: int) -> DataFrame:
         yield _with_owners(owners, rows, {"start": starts + shifts, "end": ends + shifts}, schema).filter(origins >= 0)
 
     pieces, size_bytes = _uncrowded(pieces, width)
-    tasks = max(shuffle_width(pieces), math.ceil(size_bytes / TASK_BYTES))
+    tasks = max(shuffle_width(pieces.sparkSession), math.ceil(size_bytes / TASK_BYTES))
     return pieces.repartition(tasks, "core").mapInArrow(search, RANGE_COLUMNS)

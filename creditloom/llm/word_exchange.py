@@ -21,8 +21,9 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from creditloom.llm.documents import ARROW_BATCH_BYTES, arrow_schema, ids_and_texts, shuffle_width
+from creditloom.llm.documents import ARROW_BATCH_BYTES, arrow_schema, ids_and_texts
 from creditloom.llm.words import Words, binary_array, blocks, hash_strings, list_array, offsets_of, run_sums, text_bytes
+from creditloom.session import shuffle_width
 
 PARCEL_COLUMNS = "block bigint, bucket int, lengths binary, content binary, positions binary"
 COMPRESSION_LEVEL = 3
@@ -42,7 +43,7 @@ def map_distinct_words(
     answers. ``finish`` gets one list per document, with the numbers of all its words in order. Words for which
     ``route`` gives the same hash meet in one bucket.
     """
-    buckets = shuffle_width(docs)
+    buckets = shuffle_width(docs.sparkSession)
     columns = f"doc_id bigint, {columns}"
     parcel_schema, result_schema = arrow_schema(PARCEL_COLUMNS), arrow_schema(columns)
 
