@@ -13,86 +13,76 @@ from creditloom.functions.numbers import finite
 from creditloom.operators.joins import lookup
 from creditloom.operators.rows import without_copies
 from creditloom.plans.features.cleaning import MODEL_COLUMNS
-from creditloom.sources import files
-from creditloom.sources.tables import read_loans, read_table, table_path
-from creditloom.sources.versions import current_version, publish
-from creditloom.sources.workspace import fresh_folder, store
+from creditloom.sources.keyed_table import KeyedTable
+from creditloom.sources.tables import read_loans, read_table
+from creditloom.sources.workspace import concurrently, fresh_folder, stage, stage_measured
 
 UPDATED_COLUMNS = ("loan_status", "total_pymnt")
-STAMP = "struct<changed_at: timestamp, update_id: bigint>"
+UPDATES = """
+    update_id bigint, loan_id bigint, changed_at timestamp, loan_status string, total_pymnt double, verdict string
+"""
 
 
 def merge_updates(loans: DataFrame, updates: DataFrame, path: str) -> DataFrame:
-    """Publish the next version of the book under ``path`` and return it; its folder is a data folder for other jobs.
+    """Bring the book under ``path`` up to date and return it; that path is then a data folder for other jobs.
 
-    Every updated value carries the stamp of the update that set it, so a late, older update never replaces it. Each
-    version holds the ids of all updates applied so far, so none counts twice. Updates without a change time or a known
-    loan wait in ``updates/verdict=quarantined`` and are tried again at the next merge.
+    The keyed table ``loans`` is the book, and ``updates`` has every update with its verdict. Only the stored ranges
+    of the given loan ids are read, and only new loans and those with new updates are written. Such a loan is worked
+    out from all of its updates, so that none counts twice and a late, older one replaces nothing. Updates without a
+    change time or a known loan are 'quarantined'; the latter apply once their loan arrives.
     """
-    spark = loans.sparkSession
-    book, known = _opening_book(loans), loans.select("loan_id")
-    pending = updates = updates.select("update_id", "loan_id", "changed_at", *UPDATED_COLUMNS)
-    earlier = current_version(spark, path)
-    with publish(spark, path) as folder:
-        if earlier:
-            stored = spark.read.schema(book.schema).parquet(table_path(earlier, "loans"))
-            book = stored.unionByName(book.join(stored, "loan_id", "left_anti"))
-            known = known.union(stored.select("loan_id"))
-            pending = _not_yet_applied(updates, earlier, folder)
-        known = known.distinct().withColumn("known", F.lit(True))
-        checked = lookup(pending.distinct(), known, "loan_id", identity="update_id", how="left", key_source=updates)
-        verdict = F.when(F.col("known") & F.col("changed_at").isNotNull(), "applied").otherwise("quarantined")
-        recorded = store(checked.withColumn("verdict", verdict).drop("known"), f"{folder}/updates", "verdict")
-        return store(_apply(book, recorded.where(F.col("verdict") == "applied")), table_path(folder, "loans"))
+    spark, opening = loans.sparkSession, _opening_book(loans)
+    book = KeyedTable(spark, f"{path}/loans", opening.schema, ["loan_id"], ranged_by="loan_id")
+    feed = KeyedTable(spark, f"{path}/updates", UPDATES, ["update_id"], ranged_by="loan_id")
+    updates = updates.withColumn("verdict", F.lit("new")).select(*feed.schema.names)
+
+    named, size = loans.select("loan_id").union(updates.select("loan_id")).distinct(), {"rows": 0}
+    if book.upserts or feed.upserts:
+        named, size = stage_measured(named, rows=F.count("*"))
+    old_loans, old_updates = (table.read_matching(named, size["rows"]) for table in (book, feed))
+    new_loans, new_updates = concurrently(
+        spark,
+        lambda: stage(opening.join(old_loans, "loan_id", "left_anti")),
+        lambda: stage(updates.distinct().join(old_updates, "update_id", "left_anti")),
+    )
+
+    history = new_updates.unionByName(old_updates)
+    dated = F.col("changed_at").isNotNull()
+    unsettled = history.where(dated & (F.col("verdict") != "applied")).select("loan_id").distinct()
+    touched = new_loans.unionByName(old_loans.join(unsettled, "loan_id", "left_semi"))
+    known = touched.select("loan_id", F.lit(True).alias("known"))
+    judged = lookup(history, known, "loan_id", identity="update_id", how="left").where("known or verdict = 'new'")
+    verdict = F.when(F.col("known") & dated, "applied").otherwise("quarantined")
+    judged = stage(judged.withColumns({"changed": F.col("verdict") != verdict, "verdict": verdict}))
+
+    # The book comes first: after a stop between the two, the updates are still new and are merged again.
+    book.upsert(_apply(touched, judged.where(F.col("verdict") == "applied")))
+    feed.upsert(judged.where("changed"))
+    return book.read()
 
 
 def _opening_book(loans: DataFrame) -> DataFrame:
-    return without_copies(loans, "loan_id", for_join=True).withColumns(
+    return without_copies(loans, "loan_id").withColumns(
         {
             "total_pymnt": finite("total_pymnt"),
             "n_updates": F.lit(0).cast("bigint"),
             "last_changed_at": F.lit(None).cast("timestamp"),
             "old_target": default_label(),
-            **{f"{name}_stamp": F.lit(None).cast(STAMP) for name in UPDATED_COLUMNS},
         }
     )
 
 
-def _not_yet_applied(updates: DataFrame, earlier: str, folder: str) -> DataFrame:
-    """The given and the quarantined updates, less those applied before, whose ids are carried into the new folder."""
-    spark = updates.sparkSession
-    schema = updates.withColumn("verdict", F.lit("")).schema
-    recorded = spark.read.schema(schema).parquet(f"{earlier}/updates")
-    applied = recorded.where(F.col("verdict") == "applied").select("update_id")
-    if files.exists(spark, f"{earlier}/earlier_update_ids"):
-        applied = applied.union(spark.read.parquet(f"{earlier}/earlier_update_ids"))
-    applied = store(applied, f"{folder}/earlier_update_ids")
-    waiting = recorded.where(F.col("verdict") == "quarantined").drop("verdict")
-    return updates.unionByName(waiting).distinct().join(applied, "update_id", "left_anti")
+def _apply(book: DataFrame, updates: DataFrame) -> DataFrame:
+    """The loans after all of their updates."""
 
+    def last_reported(name: str) -> Column:
+        return F.max(F.when(F.col(name).isNotNull(), F.struct("changed_at", "update_id", name)))[name]
 
-def _apply(book: DataFrame, updates: DataFrame) -> DataFrame:
-    def reported(name: str) -> Column:
-        stamp = F.struct("changed_at", "update_id").alias("stamp")
-        return F.max(F.when(F.col(name).isNotNull(), F.struct(stamp, F.col(name).alias("value"))))
-
-    changes = (
-        updates.withColumn("total_pymnt", finite("total_pymnt"))
-        .groupBy("loan_id")
-        .agg(
-            F.count("*").alias("new_updates"),
-            F.max("changed_at").alias("new_changed_at"),
-            *(reported(name).alias(f"new_{name}") for name in UPDATED_COLUMNS),
-        )
-    )
-    merged = {
-        "n_updates": F.col("n_updates") + F.coalesce("new_updates", F.lit(0)),
-        "last_changed_at": F.greatest("last_changed_at", "new_changed_at"),
-    }
-    for name in UPDATED_COLUMNS:
-        newest = F.greatest(f"{name}_stamp", f"new_{name}.stamp")
-        merged[name] = F.when(F.col(f"new_{name}.stamp") == newest, F.col(f"new_{name}.value")).otherwise(F.col(name))
-        merged[f"{name}_stamp"] = newest
+    summaries = {"n_updates": F.count("*"), "last_changed_at": F.max("changed_at")}
+    summaries |= {name: last_reported(name) for name in UPDATED_COLUMNS}
+    changes = updates.withColumn("total_pymnt", finite("total_pymnt")).groupBy("loan_id")
+    changes = changes.agg(*(summary.alias(f"new_{name}") for name, summary in summaries.items()))
+    merged = {name: F.coalesce(f"new_{name}", name) for name in summaries}
     return book.join(changes, "loan_id", "left").withColumns(merged).select(*book.columns)
 
 
@@ -102,7 +92,8 @@ def merge_status_updates(
     """Merge the servicing feed into the loan book and refresh each loan's default label for retraining.
 
     A loan takes the last status and the last finite payment total that were reported, by change time and then update
-    id. Merging in several batches, or twice, gives the same table. The stored copy keeps ``carried_columns`` too.
+    id. Merging in several batches, or twice, gives the same table, and a later data folder need hold only the new
+    loans and updates. The stored copy keeps ``carried_columns`` too.
     """
     loans = read_loans(spark, data_dir)
     merged = merge_updates(

@@ -11,10 +11,12 @@ from pyspark.sql.types import StructType
 
 from creditloom.operators.joins import ROW_OVERHEAD_BYTES, lookup
 from creditloom.operators.rows import latest
-from creditloom.sources.tables import local_table
-from creditloom.sources.versions import publish, published_versions
+from creditloom.sources import files
+from creditloom.sources.key_ranges import paths_holding, write_in_ranges
+from creditloom.sources.versions import first_published, publish, version_folders
 
 FOLD_EVERY = 8
+LAYOUT_FILE = "_layout.json"
 
 
 class KeyedTable:
@@ -22,62 +24,82 @@ class KeyedTable:
 
     Each upsert publishes its rows as a new part, and reading merges the parts. Every 8th part folds in the 7 before
     it, every 64th the 63 before it, and so on, so that the parts to merge grow only with the logarithm of the upserts.
+    Given a bigint column ``ranged_by``, each file holds a range of it, and looking up its values opens few files.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str | StructType, keys: Sequence[str], order: Sequence[str] = ()
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str | StructType,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        ranged_by: str | None = None,
     ):
-        self.spark, self.path, self.keys, self.order = spark, path, keys, order
+        self.spark, self.path, self.keys, self.order, self.ranged_by = spark, path, keys, order, ranged_by
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._parts = published_versions(spark, path)
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> KeyedTable:
+        """The table that some job has stored under a path."""
+        parts = _live_parts(spark, path)
+        if not parts:
+            raise FileNotFoundError(f"No table is stored in {path}")
+        layout = files.read_json(spark, f"{parts[max(parts)]}/{LAYOUT_FILE}")
+        return cls(spark, path, StructType.fromJson(layout.pop("schema")), **layout)
 
     @property
     def upserts(self) -> int:
-        return max(self._parts, default=0)
+        return max(_live_parts(self.spark, self.path), default=0)
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is stored already. Batches count from 0, and each is one upsert."""
         return batch_id < self.upserts
 
-    def live_folders(self, after: int = 0) -> list[str]:
+    def live_folders(self) -> list[str]:
         """The parts that make up the table, oldest first. All others are folded into these and may be pruned."""
-        folders, number = [], self.upserts
-        while number > after:
-            folders.append(self._parts[number])
-            number -= _span(number)
-        return folders[::-1]
+        return list(_live_parts(self.spark, self.path).values())
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Store changes that hold each key once. A stream's batch that is already stored is passed over."""
-        if batch_id is not None and self.holds_batch(batch_id):
+        parts = _live_parts(self.spark, self.path)
+        number = max(parts, default=0) + 1
+        if batch_id is not None and batch_id + 1 < number:
             return
-        number = self.upserts + 1
-        folded = self._live_parts(after=number - _span(number))
+        folded = [self._scan([folder]) for own, folder in parts.items() if own > number - _span(number)]
+        rows = self._merge([*folded, changes.select(*self.schema.names)])
+        layout = dict(schema=self.schema.jsonValue(), keys=self.keys, order=self.order, ranged_by=self.ranged_by)
         with publish(self.spark, self.path, number) as folder:
-            self._merge([*folded, changes.select(*self.schema.names)]).write.parquet(folder)
-        self._parts[number] = folder
+            if self.ranged_by:
+                write_in_ranges(rows, folder, self.ranged_by, self.keys)
+            else:
+                rows.write.parquet(folder)
+            files.write_json(self.spark, f"{folder}/{LAYOUT_FILE}", layout)
 
     def read(self) -> DataFrame:
-        return self._merge(self._live_parts())
+        return self._merge([self._scan([folder]) for folder in self.live_folders()])
 
     def read_matching(self, wanted: DataFrame, wanted_rows: int) -> DataFrame:
-        """The current rows that match a table of one column, whose value must never change for a key.
+        """The current rows whose ``ranged_by`` value, which must never change for a key, is in a one-column table.
 
-        Up to the broadcast limit, the stored rows are filtered as they are scanned and only matches are shuffled.
+        Only files whose range holds a wanted value are read. Up to the broadcast limit, their rows are filtered as
+        they are scanned and only matches are shuffled.
         """
 
         def matching(rows: DataFrame) -> DataFrame:
             size = wanted_rows * ROW_OVERHEAD_BYTES
-            return lookup(rows, wanted, wanted.columns[0], identity=self.keys[0], how="left_semi", table_bytes=size)
+            return lookup(rows, wanted, self.ranged_by, identity=self.keys[0], how="left_semi", table_bytes=size)
 
-        return self._merge(self._live_parts(), matching)
+        touched = paths_holding(wanted.select(self.ranged_by), self.live_folders())
+        return self._merge([self._scan(paths) for paths in touched if paths], matching)
 
-    def _live_parts(self, after: int = 0) -> list[DataFrame]:
-        return [self.spark.read.schema(self.schema).parquet(folder) for folder in self.live_folders(after)]
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _merge(self, parts: list[DataFrame], narrow: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
         if not parts:
-            return local_table(self.spark, [], self.schema)
+            nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema)
+            return self.spark.range(0).select(*nulls).limit(0)
         rows = reduce(DataFrame.unionByName, (part.withColumn("_part", F.lit(at)) for at, part in enumerate(parts)))
         if narrow:
             rows = narrow(rows)
@@ -86,6 +108,18 @@ class KeyedTable:
         return rows.select(*self.schema.names)
 
 
+def _live_parts(spark: SparkSession, path: str) -> dict[int, str]:
+    """The live folders by number, oldest first. They always come from storage, and no folded part is probed."""
+    folders, parts = version_folders(spark, path), {}
+    number = next((own for own in reversed(folders) if first_published(spark, folders[own])), 0)
+    while number:
+        parts[number] = first_published(spark, folders.get(number, []))
+        if not parts[number]:
+            raise FileNotFoundError(f"Part {number} of the table in {path} is gone")
+        number -= _span(number)
+    return dict(reversed(parts.items()))
+
+
 def _span(number: int) -> int:
     """How many upserts the part of this number holds."""
     return 1 if number % FOLD_EVERY else FOLD_EVERY * _span(number // FOLD_EVERY)

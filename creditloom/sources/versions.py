@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
@@ -21,10 +21,23 @@ MARKER = "_PUBLISHED"
 VERSION_NAME = re.compile(r"v([0-9]{8})-[0-9a-f]{8}")
 
 
+def version_folders(spark: SparkSession, path: str) -> dict[int, list[str]]:
+    """From one listing, the folders of each version number in ascending order, whether complete or not."""
+    folders = {}
+    for name in files.child_names(spark, path):
+        if version := VERSION_NAME.fullmatch(name):
+            folders.setdefault(int(version[1]), []).append(f"{path}/{name}")
+    return folders
+
+
+def first_published(spark: SparkSession, folders: Iterable[str]) -> str | None:
+    return next((folder for folder in folders if files.exists(spark, f"{folder}/{MARKER}")), None)
+
+
 def _newest_first(spark: SparkSession, path: str) -> Iterator[tuple[int, str]]:
-    for name in reversed(files.child_names(spark, path)):
-        if (version := VERSION_NAME.fullmatch(name)) and files.exists(spark, f"{path}/{name}/{MARKER}"):
-            yield int(version[1]), f"{path}/{name}"
+    for number, folders in reversed(version_folders(spark, path).items()):
+        if folder := first_published(spark, folders):
+            yield number, folder
 
 
 def published_versions(spark: SparkSession, path: str) -> dict[int, str]:
@@ -45,7 +58,7 @@ def publish(spark: SparkSession, path: str | None, number: int | None = None) ->
     ``number`` saves a listing.
     """
     path = path or fresh_folder(spark, "output")
-    number = number or max(published_versions(spark, path), default=0) + 1
+    number = number or next((newest for newest, _ in _newest_first(spark, path)), 0) + 1
     folder = f"{path}/v{number:08d}-{uuid.uuid4().hex[:8]}"
     yield folder
     files.write_text(spark, f"{folder}/{MARKER}", "")

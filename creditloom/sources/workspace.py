@@ -12,19 +12,25 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql.types import StructType
 
 from creditloom.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs in a single process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the session names. Only a single-machine session without one gets a temporary folder."""
     context = spark.sparkContext
     named = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if not re.fullmatch(r"local(\[.*\])?", context.master):
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="creditloom-"))
     return context.getCheckpointDir()
@@ -49,10 +55,11 @@ def store_measured(table: DataFrame, path: str, **measures: Column) -> tuple[Dat
     return stored, observation.get
 
 
-def stage(table: DataFrame) -> DataFrame:
+def stage(table: DataFrame, read_as: StructType | None = None) -> DataFrame:
     """Compute a table once and cut its lineage. Later passes read only the columns that they need."""
     with _scratch_folder(table.sparkSession) as path:
-        return store(table, path)
+        stored = store(table, path)
+        return table.sparkSession.read.schema(read_as).parquet(path) if read_as else stored
 
 
 def stage_measured(table: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:

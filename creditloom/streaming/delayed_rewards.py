@@ -1,7 +1,8 @@
 """Joining decisions with outcomes that may come years before or after them, and may be corrected.
 
 Spark's stream-to-stream join can only append, and a reward must be corrected or withdrawn when its loan changes. So
-both sides are kept as stored tables, and each batch works out the rewards that it touches.
+both sides are kept as stored tables, laid out by loan, and each batch reads only the ranges and works out only the
+rewards that it touches.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ class RewardLedger:
     """All decisions, each loan's current update, and the rewards. A reward without a target is a withdrawn one."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.decisions = KeyedTable(spark, f"{path}/decisions", DECISIONS, ["decision_id"])
-        self.outcomes = KeyedTable(spark, f"{path}/outcomes", OUTCOMES, ["loan_id"], order=RECENCY)
+        self.decisions = KeyedTable(spark, f"{path}/decisions", DECISIONS, ["decision_id"], ranged_by="loan_id")
+        self.outcomes = KeyedTable(spark, f"{path}/outcomes", OUTCOMES, ["loan_id"], RECENCY, ranged_by="loan_id")
         self.rewards = KeyedTable(spark, f"{path}/rewards", REWARDS, ["decision_id"])
 
     def absorb(self, events: DataFrame, batch_id: int) -> None:

@@ -9,13 +9,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from creditloom.session import PARTITIONS_PER_CORE, SHUFFLE_PARTITIONS
 from creditloom.sources.files import first_existing
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.schemas import SCHEMAS
 from creditloom.sources.tables import table_path
-from creditloom.sources.workspace import fresh_folder
+from creditloom.sources.workspace import fresh_folder, is_local
 
 BATCH_BYTES_PER_CORE = 512 * 2**20
+STATE_PARTITIONS_SETTING = "spark.creditloom.streaming.statePartitions"
+MIN_CLUSTER_STATE_PARTITIONS = 200
 ANY_FILE_AGE = "36500d"  # By default Spark passes over files that are a week older than the newest one.
 
 # Nothing expires from the state, so it is kept on disk and only its changes are checkpointed.
@@ -56,13 +59,28 @@ def appending(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").option("path", path)
 
 
+def state_partitions(spark: SparkSession) -> int:
+    """Over how many partitions a new stream spreads its state, which Spark fixes for the life of its checkpoint.
+
+    ``spark.creditloom.streaming.statePartitions`` decides. Without it a cluster gets at least 200, because it may
+    hold only a few executors at the moment when the stream first starts.
+    """
+    if chosen := spark.conf.get(STATE_PARTITIONS_SETTING, None):
+        return int(chosen)
+    cores = spark.sparkContext.defaultParallelism
+    session_wide = int(spark.conf.get(SHUFFLE_PARTITIONS, None) or cores)
+    if is_local(spark):
+        return session_wide
+    return max(session_wide, PARTITIONS_PER_CORE * cores, MIN_CLUSTER_STATE_PARTITIONS)
+
+
 def run(spark: SparkSession, output_dir: str, every: str | None, **sinks: DataStreamWriter) -> None:
     """Run the named sinks side by side: until the input is used up or, given an interval, until one is stopped."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    state_partitions = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    settings = {name: spark.conf.get(name, default) for name, default in STATE_SETTINGS.items()}
     queries = []
     try:
-        with _unless_set(spark, STATE_SETTINGS | state_partitions):
+        with _while_starting(spark, settings | {SHUFFLE_PARTITIONS: state_partitions(spark)}):
             for name, sink in sinks.items():
                 checkpoint = f"{output_dir}/checkpoints/{name}"
                 queries.append(sink.option("checkpointLocation", checkpoint).trigger(**trigger).start())
@@ -102,13 +120,16 @@ def keep_current(
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, settings: dict) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    open_settings = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in open_settings:
-        spark.conf.set(name, settings[name])
+def _while_starting(spark: SparkSession, settings: dict) -> Iterator[None]:
+    """Apply settings for the length of the block. A query copies them when it starts."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in open_settings:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -7,6 +7,7 @@ import pytest
 
 from creditloom.operators import cells, joins
 from creditloom.session import build_session
+from creditloom.sources import key_ranges, keyed_table
 from creditloom.sources.schemas import SCHEMAS
 from tests.odd_book import saved_models, write_odd_book
 from tests.tables import DataFolder
@@ -26,6 +27,8 @@ def spark():
 @pytest.fixture(scope="session")
 def sample_dir():
     """The path of a sample book by name, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the samples sf0.001, sf0.01 and sf0.1", pytrace=False)
     return lambda name: os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
@@ -65,3 +68,18 @@ def as_if_large(spark, monkeypatch):
     yield
     for name in settings:
         spark.conf.unset(name)
+
+
+@pytest.fixture
+def ranged_reads(monkeypatch) -> list[str]:
+    """Give keyed tables files of 100 rows, and list the paths that their lookups read."""
+    read = []
+
+    def recording(values, folders):
+        paths = key_ranges.paths_holding(values, folders)
+        read.extend(path for own in paths for path in own)
+        return paths
+
+    monkeypatch.setattr(key_ranges, "ROWS_PER_FILE", 100)
+    monkeypatch.setattr(keyed_table, "paths_holding", recording)
+    return read

@@ -6,14 +6,15 @@ import shutil
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
 from creditloom import jobs
-from creditloom.sources import keyed_table
+from creditloom.sources import files, keyed_table
 from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.tables import local_table, read_table
-from creditloom.sources.versions import current_version, publish
+from creditloom.sources.versions import MARKER, current_version, publish
 from creditloom.sources.workspace import shared_folder, stage
 from tests.tables import by_key, records
 
@@ -54,6 +55,39 @@ def test_keyed_table_follows_a_dict_through_folds(spark, output, monkeypatch, or
     assert by_key(table.read(), "key") == expected and len(table.live_folders()) == 1
 
 
+def test_a_stop_right_after_publishing_loses_no_rows(spark, output, monkeypatch):
+    def write_and_stop(session, path, text):
+        write_text(session, path, text)
+        if path.endswith(MARKER):
+            raise KeyboardInterrupt
+
+    table, write_text = KeyedTable(spark, output, "id bigint", ["id"]), files.write_text
+    table.upsert(spark.range(2))
+    monkeypatch.setattr(files, "write_text", write_and_stop)
+    with pytest.raises(KeyboardInterrupt):
+        table.upsert(spark.range(5))
+    assert (table.read().count(), table.upserts) == (5, 2)
+
+
+def test_only_live_parts_are_probed(spark, output, monkeypatch):
+    for number in range(1, 67):
+        Path(output, f"v{number:08d}-00000000").mkdir(parents=True)
+        Path(output, f"v{number:08d}-00000000", MARKER).touch()
+    monkeypatch.setattr(files, "exists", probe := Mock(wraps=files.exists))
+    live = KeyedTable(spark, output, "id bigint", ["id"]).live_folders()
+    assert [Path(folder).name[7:9] for folder in live] == ["64", "65", "66"]
+    assert {call.args[1] for call in probe.call_args_list} == {f"{folder}/{MARKER}" for folder in live}
+
+
+def test_lookups_find_values_at_the_ends_of_ranges_and_across_files(spark, output, ranged_reads):
+    rows = spark.range(1000).selectExpr("id", "nullif(if(id between 250 and 520, 2500, 10 * id), 0) AS value")
+    table = KeyedTable(spark, output, rows.schema, ["id"], ranged_by="value")
+    table.upsert(rows)
+    wanted = spark.createDataFrame([(value,) for value in (-5, 995, 2500, 8990, 9000, None)], "value bigint")
+    assert {row.id for row in table.read_matching(wanted, 6).collect()} == {*range(250, 521), 899, 900}
+    assert len(ranged_reads) == 6
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(shared_folder(spark).removeprefix("file:") in path for path in stage(spark.range(3)).inputFiles())
 

@@ -7,6 +7,7 @@ import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from random import Random
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -97,6 +98,31 @@ def test_a_reward_waits_is_corrected_and_is_withdrawn(spark, data, output):
     assert rewards_after(5, 40, "Current") == []
 
 
+def test_a_small_batch_of_rewards_reads_and_writes_only_what_it_touches(spark, data, output, ranged_reads):
+    data.add("decision_log", [(key, key, "core", day(0), day(0), 1, 0.5) for key in range(1000)])
+    data.add("loan_updates", [(key, key, day(1), day(1), "Fully Paid", None) for key in range(1000)])
+    jobs.stream_delayed_rewards(spark, data.path, output)
+    ranged_reads.clear()
+    data.add("loan_updates", [(1000, 555, day(2), day(2), "Default", None)])
+    rewarded = by_key(jobs.stream_delayed_rewards(spark, data.path, output), "decision_id")
+    assert [key for key in range(1000) if not rewarded[key]["reward"]] == [555]
+    assert len(ranged_reads) == 3 and all(spark.read.parquet(path).count() <= 100 for path in ranged_reads)
+    assert spark.read.parquet(RewardLedger(spark, output).rewards.live_folders()[-1]).count() == 1
+
+
+def test_state_partitions_are_a_setting_with_a_floor_on_clusters(spark, odd_dir, output):
+    starting_cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", defaultParallelism=2))
+    assert runner.state_partitions(starting_cluster) == 200
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(runner.STATE_PARTITIONS_SETTING, 3)
+    try:
+        jobs.stream_grid_leaderboard(spark, odd_dir, output)
+    finally:
+        spark.conf.unset(runner.STATE_PARTITIONS_SETTING)
+    assert len(list(Path(output).glob("checkpoints/leaderboard/state/0/[0-9]*"))) == 3
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
 def test_days_are_utc_in_any_session_time_zone(spark, odd_dir):
     spark.conf.set("spark.sql.session.timeZone", "Pacific/Auckland")
     try:
