@@ -26,7 +26,7 @@ LOANS = """
     inq_last_6mths double
 """
 REJECTED_LINES = "file_id bigint, line_no bigint, reason string, line string"
-FILE_COUNTS = "file_id bigint, n_accepted bigint, n_rejected bigint"
+FILE_COUNTS = "file_id bigint, n_accepted bigint, n_rejected bigint, n_lines bigint, extracted_at timestamp"
 ORIGIN = ("extracted_at", "file_id", "line_no")
 
 # Kinds of field values, from the narrowest to the widest. A gap widens whole numbers to doubles.
@@ -37,29 +37,46 @@ class LoanStore:
     """The loaded loans, the quarantine of rejected lines, and each loaded file's counts."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self.loans = KeyedTable(spark, f"{path}/loans", LOANS, ["loan_id"], order=ORIGIN)
         self.rejected = KeyedTable(spark, f"{path}/rejected_lines", REJECTED_LINES, ["file_id", "line_no"])
         self.file_counts = KeyedTable(spark, f"{path}/file_counts", FILE_COUNTS, ["file_id"])
 
+    def quarantine(self) -> DataFrame:
+        """The lines that are rejected now. A stored line without a reason was accepted when its file changed."""
+        return self.rejected.read().dropna(subset="reason")
+
     def load(self, lines: DataFrame) -> None:
-        """Load the files that are not loaded yet. Of the lines for one loan, that of the newest extract wins.
+        """Load the files that are new or have changed. Of the lines for one loan, that of the newest extract wins.
 
-        A file counts as loaded once its counts are stored, which happens last. After a stop it is loaded again, and
-        the upserts absorb whatever the first attempt had stored.
+        A file has changed if its number of lines or its extraction time has. It counts as loaded once these are
+        stored, which happens last. After a stop it is loaded again, and the upserts absorb what was stored before.
         """
+        states = _file_states(lines)
         if self.file_counts.upserts:
-            loaded = self.file_counts.read().select("file_id")
-            loaded_bytes = loaded.count() * ROW_OVERHEAD_BYTES
-            lines = lookup(lines, loaded, "file_id", identity="line_no", how="left_anti", table_bytes=loaded_bytes)
+            changed = states.join(self.file_counts.read(), states.columns, "left_anti")
+            states, size = stage_measured(changed, files=F.count("*"))
+            changed, size_bytes = states.select("file_id"), size["files"] * ROW_OVERHEAD_BYTES
+            lines = lookup(lines, changed, "file_id", identity="line_no", how="left_semi", table_bytes=size_bytes)
         checked, size = stage_measured(check_lines(lines), rows=F.count("*"))
         if not size["rows"]:
             return
         accepted = F.col("reason").isNull()
         self.loans.upsert(latest(checked.where(accepted).drop("reason", "line"), ["loan_id"], ORIGIN))
-        self.rejected.upsert(checked.where(~accepted).select(*self.rejected.schema.names).distinct())
+        judged = checked.select(*self.rejected.schema.names).distinct()
+        cleared = self.quarantine().select("file_id", "line_no").join(judged.where(accepted), ["file_id", "line_no"])
+        self.rejected.upsert(judged.where(~accepted).unionByName(cleared))
         verdicts = checked.select("file_id", "line_no", accepted.alias("accepted")).distinct()
         counts = F.count_if("accepted").alias("n_accepted"), F.count_if(~F.col("accepted")).alias("n_rejected")
-        self.file_counts.upsert(verdicts.groupBy("file_id").agg(*counts))
+        self.file_counts.upsert(verdicts.groupBy("file_id").agg(*counts).join(states, "file_id"))
+
+
+def _file_states(lines: DataFrame) -> DataFrame:
+    """Each file's ``extracted_at`` and its distinct lines ``n_lines``, counted in bitmaps rather than by a shuffle."""
+    in_bitmap = F.bitmap_count(F.bitmap_construct_agg(F.bitmap_bit_position("line_no")))
+    newest = F.max("extracted_at").alias("extracted_at")
+    bitmaps = lines.groupBy("file_id", F.bitmap_bucket_number("line_no")).agg(in_bitmap.alias("n_lines"), newest)
+    return bitmaps.groupBy("file_id").agg(F.sum("n_lines").alias("n_lines"), newest)
 
 
 def _headers(lines: DataFrame) -> tuple[DataFrame, int]:
@@ -119,7 +136,8 @@ def ingest_loan_csv(
 
     A line is rejected if its file has no header, its quoting or field count is wrong, its id is not 1 to 18 digits,
     or a number field holds anything but a finite decimal number. Loading files in any order, or twice, gives the same
-    table. The input is taken from the first of ``data_dir`` and ``fallback_dirs`` that has it.
+    table, also where they grow in between. The input is taken from the first of ``data_dir`` and ``fallback_dirs``
+    that has it.
     """
     store = LoanStore(spark, output_dir or fresh_folder(spark, "loans"))
     store.load(read_table(spark, [data_dir, *fallback_dirs], "loan_csv_lines"))

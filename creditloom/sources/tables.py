@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import logging
 from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
@@ -11,14 +12,16 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StructType
+from pyspark.sql.types import StructType
 
-from creditloom.functions.loan_fields import loan_number, require
-from creditloom.functions.numbers import identifier
+from creditloom.sources.csv_export import CsvExport
 from creditloom.sources.files import first_existing, write_bytes
+from creditloom.sources.keyed_table import KeyedTable
 from creditloom.sources.schemas import SCHEMAS
 from creditloom.sources.text_files import read_csv_extracts, read_log_folders, read_metric_folders
 
+log = logging.getLogger(__name__)
+
 # Tables that hold the content of files, with the folder in which the files themselves may lie instead.
 TEXT_FORMS = {
     "loan_csv_lines": ("loan_extracts", read_csv_extracts),
@@ -41,23 +44,19 @@ def read_table(spark: SparkSession, data_dirs: str | Sequence[str], name: str) -
 
 
 def read_loans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The loan book with whatever columns it has, from ``loans.parquet`` or else ``loans.csv``."""
-    path = first_existing(spark, [table_path(data_dir, "loans"), f"{data_dir}/loans.csv"])
-    return read_loan_csv(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
-
-
-def read_loan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A CSV export with one header layout and one record per line, typed from all of its rows.
-
-    Lines without an id, such as totals, are not loans. Extracts whose layouts differ, or that need a record of
-    rejected lines, go through ``ingest_loan_csv``.
-    """
-    export = spark.read.csv(path, header=True, inferSchema=True, escape='"').withColumnRenamed("id", "loan_id")
-    require(export, ["loan_id"], "read loans")
-    declared = [field.name for field in StructType.fromDDL(SCHEMAS["loans"]) if field.dataType == DoubleType()]
-    typed = {name: loan_number(export, name) for name in declared if name in export.columns}
-    typed["loan_id"] = identifier(F.col("loan_id").cast("string"))
-    return export.withColumns(typed).dropna(subset="loan_id")
+    """The loan book with whatever columns it has: ``loans.parquet``, ``loans.csv`` or the keyed table ``loans``."""
+    path = first_existing(spark, [table_path(data_dir, "loans"), f"{data_dir}/loans.csv", f"{data_dir}/loans"])
+    if path.endswith(".parquet"):
+        return spark.read.parquet(path)
+    return read_loan_csv(spark, path) if path.endswith(".csv") else KeyedTable.open(spark, path).read()
+
+
+def read_loan_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+    """The loans of a CSV export. Records that are no loans, such as totals, are counted in a warning."""
+    export = CsvExport.read(spark, path, multi_line)
+    if rejected := dict(export.rejected.groupBy("reason").count().collect()):
+        log.warning("Left out records of %s: %s; import_csv_export stores them", path, rejected)
+    return export.records.drop("row_id")
 
 
 def local_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], schema: str | StructType) -> DataFrame:

@@ -10,11 +10,12 @@ from random import Random
 import pytest
 
 from creditloom import jobs
-from creditloom.plans.ingestion import servicing, sql
+from creditloom.plans.ingestion import sql
 from creditloom.plans.ingestion.csv_extracts import LoanStore
-from creditloom.sources.versions import current_version
+from creditloom.sources.keyed_table import KeyedTable
+from creditloom.sources.tables import read_loans
 from tests import odd_book
-from tests.tables import Stop, assert_matches_sql, by_key, records, stop_at_upsert
+from tests.tables import DataFolder, Stop, assert_matches_sql, assert_same_rows, by_key, day, records, stop_at_upsert
 
 
 def test_records_are_typed_and_bad_lines_quarantined(spark, odd_dir, output):
@@ -26,7 +27,7 @@ def test_records_are_typed_and_bad_lines_quarantined(spark, odd_dir, output):
     assert (loans[20]["grade"], loans[21]["grade"], loans[21]["dti"]) == ('"', None, 9.0)
 
     store = LoanStore(spark, output)
-    assert Counter(row["reason"] for row in records(store.rejected.read())) == {
+    assert Counter(row["reason"] for row in records(store.quarantine())) == {
         "no header": 2,
         "unclosed or misplaced quote": 3,
         "wrong number of fields": 3,
@@ -34,7 +35,7 @@ def test_records_are_typed_and_bad_lines_quarantined(spark, odd_dir, output):
         "bad number in loan_amnt": 2,
         "bad number in dti": 1,
     }
-    assert by_key(store.file_counts.read(), "file_id")[1] == {"file_id": 1, "n_accepted": 4, "n_rejected": 12}
+    assert by_key(store.file_counts.read(), "file_id")[1].items() >= {"n_accepted": 4, "n_rejected": 12}.items()
 
 
 def test_files_load_in_any_order_twice_and_after_a_stop(spark, data, output):
@@ -47,7 +48,19 @@ def test_files_load_in_any_order_twice_and_after_a_stop(spark, data, output):
     for _ in range(2):
         assert_matches_sql(jobs.ingest_loan_csv(spark, data.path, output), sql.INGEST_LOAN_CSV, data.path)
     store = LoanStore(spark, output)
-    assert (store.rejected.read().count(), store.file_counts.upserts) == (15, 2)
+    assert (store.quarantine().count(), store.file_counts.upserts) == (15, 2)
+
+
+def test_files_that_grow_in_any_order_load_as_they_would_at_once(spark, data, odd_dir, tmp_path, output):
+    lines = odd_book.csv_lines()
+    early, late = ([line for line in lines if line[1] > 1 and line[1] % 2 == rest] for rest in (0, 1))
+    for portion in (early, [line for line in lines if line[1] == 1], late + early[:3]):
+        loaded = jobs.ingest_loan_csv(spark, data.add("loan_csv_lines", portion), output)
+        assert_matches_sql(loaded, sql.INGEST_LOAN_CSV, data.path)
+    jobs.ingest_loan_csv(spark, odd_dir, f"{tmp_path}/at_once")
+    grown, at_once = LoanStore(spark, output), LoanStore(spark, f"{tmp_path}/at_once")
+    assert_same_rows(records(grown.quarantine()), records(at_once.quarantine()))
+    assert_same_rows(records(grown.file_counts.read()), records(at_once.file_counts.read()))
 
 
 def test_updates_merge_in_batches_twice_and_before_their_loan(spark, data, output):
@@ -57,25 +70,44 @@ def test_updates_merge_in_batches_twice_and_before_their_loan(spark, data, outpu
         data.add("loan_updates", new_updates)
         assert_matches_sql(jobs.merge_status_updates(spark, data.path, output), sql.MERGE_STATUS_UPDATES, data.path)
 
-    folder = current_version(spark, output)
-    quarantined = by_key(spark.read.parquet(f"{folder}/updates/verdict=quarantined"), "update_id")
+    book, feed = (KeyedTable.open(spark, f"{output}/{name}") for name in ("loans", "updates"))
+    quarantined = by_key(feed.read().where("verdict = 'quarantined'"), "update_id")
     assert set(quarantined) == {row[0] for row in updates if None in row[1:3] or row[1] > len(loans)}
-    assert jobs.select_and_clean(spark, folder).count() > 0
+    assert jobs.select_and_clean(spark, output).count() > 0
 
     pruned = f"{output}-pruned"
-    shutil.copytree(folder, Path(pruned, Path(folder).name))
+    for folder in book.live_folders() + feed.live_folders():
+        shutil.copytree(folder, Path(pruned, Path(folder).relative_to(output)))
     assert_matches_sql(jobs.merge_status_updates(spark, data.path, pruned), sql.MERGE_STATUS_UPDATES, data.path)
-    assert Path(current_version(spark, pruned)).name.startswith("v00000004")
-
-
-def test_a_stopped_merge_leaves_the_earlier_book(spark, odd_dir, output, monkeypatch):
-    jobs.merge_status_updates(spark, odd_dir, output)
-    earlier = current_version(spark, output)
-    monkeypatch.setattr(servicing, "_apply", Stop.now)
-    with pytest.raises(Stop):
-        jobs.merge_status_updates(spark, odd_dir, output)
-    assert current_version(spark, output) == earlier
-    assert spark.read.parquet(f"{earlier}/loans.parquet").count() == odd_book.LOANS
+    assert KeyedTable.open(spark, f"{pruned}/loans").upserts == 4
+
+
+def test_a_stopped_merge_leaves_the_earlier_book_and_counts_nothing_twice(spark, data, output):
+    updates = odd_book.updates(Random(2))
+    data.add("loans", odd_book.loans(Random(1)))
+    jobs.merge_status_updates(spark, data.add("loan_updates", updates[:300]), output)
+    earlier = dict(read_loans(spark, output).select("loan_id", "n_updates").collect())
+    data.add("loan_updates", updates)
+    with stop_at_upsert("loans"), pytest.raises(Stop):
+        jobs.merge_status_updates(spark, data.path, output)
+    assert dict(read_loans(spark, output).select("loan_id", "n_updates").collect()) == earlier
+    with stop_at_upsert("updates"), pytest.raises(Stop):
+        jobs.merge_status_updates(spark, data.path, output)
+    assert_matches_sql(jobs.merge_status_updates(spark, data.path, output), sql.MERGE_STATUS_UPDATES, data.path)
+
+
+def test_a_small_merge_reads_and_writes_only_what_it_touches(spark, data, tmp_path, output, ranged_reads):
+    data.add("loans", [{"loan_id": key, "loan_status": "Current"} for key in range(1000)])
+    data.add("loan_updates", [(key, key, day(1), day(1), "Late", None) for key in range(1000)])
+    jobs.merge_status_updates(spark, data.path, output)
+    change = DataFolder(tmp_path / "change")
+    change.add("loans", [])
+    change.add("loan_updates", [(1000, 555, day(2), day(2), "Default", None)])
+    merged = by_key(jobs.merge_status_updates(spark, change.path, output), "loan_id")
+    assert (len(merged), merged[555]["n_updates"], merged[555]["target"]) == (1000, 2, 1)
+    assert len(ranged_reads) == 2 and all(spark.read.parquet(path).count() <= 100 for path in ranged_reads)
+    for name in ("loans", "updates"):
+        assert spark.read.parquet(KeyedTable.open(spark, f"{output}/{name}").live_folders()[-1]).count() == 1
 
 
 def test_a_smaller_extract_is_a_prefix(spark, odd_dir):
