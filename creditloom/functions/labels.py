@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from enum import Enum
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,3 +29,8 @@ def default_label(status: str = "loan_status", rule: LabelRule = LabelRule.WIDE)
     for phrase in rule.value:
         label = label.when(text.contains(phrase), 1)
     return label
+
+
+def has_outcome(status: str = "loan_status", rule: LabelRule = LabelRule.WIDE) -> Column:
+    """Whether ``default_label`` gives a label, in a form that Spark pushes into the scan."""
+    return reduce(or_, (F.col(status).contains(phrase) for phrase in (PAID_PHRASE, *rule.value)))

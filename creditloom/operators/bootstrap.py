@@ -2,14 +2,25 @@
 
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.functions.draws import SEED, random_bucket
+from creditloom.functions.draws import SEED, random_bits
 
-BLOCKS = 8192
+ROWS_PER_MATRIX = 128
+# The Poisson count, of mean 1, that each 16-bit uniform number stands for.
+POISSON = np.searchsorted(
+    np.cumsum([math.exp(-1) / math.factorial(count) for count in range(12)]), (np.arange(2**16) + 0.5) / 2**16
+).astype(np.uint8)
+# The step, shifts and multipliers of the SplitMix64 generator.
+MIX_STEP = 0x9E3779B97F4A7C15
+MIXES = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
 
 def mean_intervals(
@@ -21,26 +32,44 @@ def mean_intervals(
     confidence: float = 0.95,
     seed: int = SEED,
 ) -> DataFrame:
-    """Per group: ``n``, the exact ``mean`` of a column, and the percentile interval ``ci_low`` to ``ci_high``.
+    """Per group, of which there are few: ``n``, a column's exact ``mean``, and the interval ``ci_low`` to ``ci_high``.
 
-    Rows are dealt into at most 8,192 random blocks by their key, and each resample draws blocks with replacement.
-    Random blocks are independent and alike, so the resampled means spread as those of resampled rows do. Every row
-    counts, yet the data is summed once instead of once per resample, and a group reaches Python as one row per block.
+    In each resample every row counts a Poisson number of times, hashed from the seed, its key and the resample. The
+    rows are read once and not shuffled: each task sends one pair of sums per group and resample.
     """
+    steps = np.arange(1, resamples // 4 + 2, dtype=np.uint64) * np.uint64(MIX_STEP)
+
+    def weights_of(draws: np.ndarray) -> np.ndarray:
+        """One row per draw. Resample 0 is the data itself."""
+        bits = draws.view(np.uint64)[:, None] + steps
+        for shift, multiplier in MIXES:
+            bits = (bits ^ bits >> np.uint64(shift)) * np.uint64(multiplier)
+        weights = POISSON.take(bits.view(np.uint16)[:, : resamples + 1]).astype(np.float64)
+        weights[:, 0] = 1
+        return weights
+
+    def resample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = defaultdict(lambda: np.zeros((2, resamples + 1)))
+        for batch in batches:
+            groups = batch[group].dictionary_encode(null_encoding="encode")
+            draws, terms = batch["draw"].to_numpy(), np.stack([np.ones(len(batch)), batch["value"].to_numpy()])
+            for number, name in enumerate(groups.dictionary):
+                own = np.flatnonzero(groups.indices.to_numpy() == number)
+                for rows in np.split(own, range(ROWS_PER_MATRIX, len(own), ROWS_PER_MATRIX)):
+                    sums[name] += terms[:, rows] @ weights_of(draws[rows])
+        for name, (weights, totals) in sums.items():
+            columns = [pa.repeat(name, resamples + 1), np.arange(resamples + 1), weights, totals]
+            yield pa.record_batch(columns, names=[group, "resample", "weight", "total"])
 
-    def resample(blocks: pd.DataFrame) -> pd.DataFrame:
-        blocks = blocks.sort_values("block")
-        totals, counts, rng = blocks["total"].to_numpy(), blocks["n"].to_numpy(), np.random.default_rng(seed)
-        draws = (rng.integers(len(blocks), size=len(blocks)) for _ in range(resamples))
-        means = [totals[drawn].sum() / counts[drawn].sum() for drawn in draws]
-        low, high = np.quantile(means, [(1 - confidence) / 2, (1 + confidence) / 2])
-        n = counts.sum()
-        return blocks[[group]].head(1).assign(n=n, mean=totals.sum() / n, ci_low=low, ci_high=high)
-
-    schema = f"{group} {dict(table.dtypes)[group]}, n bigint, mean double, ci_low double, ci_high double"
-    return (
-        table.groupBy(group, random_bucket(BLOCKS, "bootstrap", key, seed=seed).alias("block"))
-        .agg(F.count("*").alias("n"), F.sum(value).alias("total"))
-        .groupBy(group)
-        .applyInPandas(resample, schema)
+    draw = random_bits("bootstrap", key, seed=seed).alias("draw")
+    partial = table.dropna(subset=value).select(group, draw, F.col(value).cast("double").alias("value"))
+    schema = f"{group} {dict(table.dtypes)[group]}, resample bigint, weight double, total double"
+    means = partial.mapInArrow(resample, schema).groupBy(group, "resample")
+    weight = F.sum("weight")
+    means = means.agg(weight.cast("bigint").alias("n"), F.try_divide(F.sum("total"), weight).alias("mean"))
+    is_data = F.col("resample") == 0
+    ends = {"ci_low": (1 - confidence) / 2, "ci_high": (1 + confidence) / 2}
+    return means.groupBy(group).agg(
+        *(F.max(F.when(is_data, F.col(name))).alias(name) for name in ("n", "mean")),
+        *(F.percentile(F.when(~is_data, F.col("mean")), level).alias(name) for name, level in ends.items()),
     )

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.actions import greedy_action
-from creditloom.functions.labels import LabelRule, default_label
+from creditloom.functions.labels import LabelRule, default_label, has_outcome
 from creditloom.functions.loan_fields import loan_numbers, require
 from creditloom.functions.numbers import finite
 from creditloom.functions.rewards import money_gain
@@ -22,7 +22,7 @@ HOLDOUTS = ("val", "test")
 def labelled(loans: DataFrame, rule: LabelRule = LabelRule.WIDE) -> DataFrame:
     """The rows whose outcome is known, with their ``target``. Copies of rows stay."""
     require(loans, ["loan_status"], "label loans")
-    return loans.withColumn("target", default_label(rule=rule)).where(F.col("target").isNotNull())
+    return loans.where(has_outcome(rule=rule)).withColumn("target", default_label(rule=rule))
 
 
 def outcomes(
