@@ -32,8 +32,9 @@ def _job_parser(job) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(
         f"creditloom {job.__name__}", description=inspect.getdoc(job), formatter_class=argparse.RawTextHelpFormatter
     )
-    parser.add_argument("data_dir", help="folder of the input tables")
-    for parameter in list(inspect.signature(job).parameters.values())[2:]:
+    _, source, *parameters = inspect.signature(job).parameters.values()
+    parser.add_argument(source.name, help="where the input lies")
+    for parameter in parameters:
         parser.add_argument(
             f"--{parameter.name.replace('_', '-')}",
             type=str if parameter.annotation.startswith("str") else json.loads,

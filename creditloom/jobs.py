@@ -48,6 +48,7 @@ from creditloom.plans.features.cleaning import fit_imputer_and_scaler, parse_loa
 from creditloom.plans.features.splits import approx_stable_split, load_or_make_splits
 from creditloom.plans.features.vectors import encode_and_split, prepare_features, scale_on_training_split
 from creditloom.plans.ingestion.csv_extracts import csv_rejection_summary, infer_csv_column_types, ingest_loan_csv
+from creditloom.plans.ingestion.exports import import_csv_export
 from creditloom.plans.ingestion.servicing import merge_status_updates
 from creditloom.plans.ingestion.working_extract import first_rows_extract
 from creditloom.plans.policies.learning import (
@@ -65,6 +66,7 @@ from creditloom.plans.policies.outcome_values import (
     threshold_policy_curve,
 )
 from creditloom.plans.policies.tuning import tune_conservative_policy
+from creditloom.plans.scoring.importance import permutation_feature_importance
 from creditloom.plans.scoring.saved_networks import (
     apply_saved_preprocessing,
     compare_saved_networks,
@@ -73,6 +75,9 @@ from creditloom.plans.scoring.saved_networks import (
     score_saved_classifiers,
 )
 from creditloom.plans.study import run_whole_study
+from creditloom.plans.training.backtest import backtest_by_issue_year
+from creditloom.plans.training.chosen_columns import train_on_chosen_columns
+from creditloom.plans.training.comparison import train_and_compare_networks
 from creditloom.plans.training.grid_search import grid_search_networks
 from creditloom.plans.training.linear_models import cross_fitted_reward_model, logistic_default_coefficients
 from creditloom.plans.training.networks import train_early_stopped_network, train_small_network
@@ -83,6 +88,7 @@ from creditloom.streaming.lending import stream_daily_approvals, stream_loan_out
 SECTIONS = {
     "Loading": [
         ingest_loan_csv,
+        import_csv_export,
         csv_rejection_summary,
         infer_csv_column_types,
         merge_status_updates,
@@ -128,6 +134,9 @@ SECTIONS = {
         grid_search_networks,
         logistic_default_coefficients,
         cross_fitted_reward_model,
+        train_on_chosen_columns,
+        backtest_by_issue_year,
+        train_and_compare_networks,
     ],
     "Scoring": [
         apply_saved_preprocessing,
@@ -135,6 +144,7 @@ SECTIONS = {
         decide_with_saved_policy,
         evaluate_saved_classifiers,
         compare_saved_networks,
+        permutation_feature_importance,
     ],
     "Evaluation": [
         roc_auc_by_model,

@@ -8,17 +8,19 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from creditloom.functions.numbers import sigmoid
-from creditloom.models.matrices import as_vectors, matrices
+from creditloom.models.matrices import matrices
 from creditloom.models.network import Layer, forward
 from creditloom.models.partials import tree_aggregate
+from creditloom.sources.workspace import stage
 
 MAX_SUMMED_WIDTH = 512
 TOLERANCE = 1e-10
@@ -113,11 +115,18 @@ def _ridge_from_mllib(examples: DataFrame, label: str, fold: str, folds: int, wi
 
 
 def _for_mllib(examples: DataFrame, label: str, width: int) -> DataFrame:
-    @F.arrow_udf("array<double>")
-    def dense(vectors: pa.Array) -> pa.Array:
-        return as_vectors(np.concatenate(list(matrices([vectors], width))))
-
-    return examples.select(array_to_vector(dense("features")).alias("features"), label)
+    """The rows with MLlib vectors, in which nulls are 0. Sparse vectors stay sparse."""
+
+    def filled(values: str) -> Column:
+        return F.transform(values, lambda value: F.coalesce(value, F.lit(0.0)))
+
+    if isinstance(examples.schema["features"].dataType, ArrayType):
+        return examples.select(array_to_vector(filled("features")).alias("features"), label)
+    # No column function makes a sparse vector, but Parquet reads one from a struct of its four parts.
+    parts = {"type": F.lit(0).cast("byte"), "size": F.lit(width), "indices": F.col("features.positions")}
+    vector = F.struct(*(part.alias(name) for name, part in parts.items()), filled("features.values").alias("values"))
+    schema = StructType([StructField("features", VectorUDT()), examples.schema[label]])
+    return stage(examples.select(vector.alias("features"), label), read_as=schema)
 
 
 def _design(examples: DataFrame, *extras: str) -> DataFrame:

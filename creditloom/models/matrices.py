@@ -13,6 +13,8 @@ import pyarrow as pa
 
 # Short runs of rows keep a matrix, and the hidden layers computed from it, in the processor's cache.
 ROWS_PER_MATRIX = 1024
+# Up to this width, multiplying expanded rows is faster than gathering the weights of their entries.
+WIDEST_EXPANDED = 2048
 
 
 def matrices(columns: Sequence[pa.Array], width: int, dtype=np.float64) -> Iterator[np.ndarray]:
@@ -36,3 +38,16 @@ def matrices(columns: Sequence[pa.Array], width: int, dtype=np.float64) -> Itera
 def as_vectors(matrix: np.ndarray) -> pa.Array:
     """One dense vector per row of a matrix."""
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
+
+
+def products(vectors: pa.Array, matrix: np.ndarray) -> Iterator[np.ndarray]:
+    """Runs of rows of ``vectors @ matrix``. Vectors that are mostly zeros are never expanded."""
+    if not pa.types.is_struct(vectors.type) or len(matrix) <= WIDEST_EXPANDED:
+        yield from (rows @ matrix for rows in matrices([vectors], len(matrix)))
+        return
+    for start in range(0, max(len(vectors), 1), ROWS_PER_MATRIX):
+        positions, values = (vectors.field(name).slice(start, ROWS_PER_MATRIX) for name in ("positions", "values"))
+        result = np.zeros((len(positions), matrix.shape[1]))
+        terms = values.flatten().fill_null(0).to_numpy()[:, None] * matrix[positions.flatten()]
+        np.add.at(result, positions.value_parent_indices().to_numpy(), terms)
+        yield result

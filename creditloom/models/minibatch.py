@@ -51,6 +51,19 @@ class Recipe:
         return shapes
 
 
+@dataclass(frozen=True)
+class Epoch:
+    """How much one epoch does: at least ``passes`` over the rows, and ``min_steps`` successive updates."""
+
+    passes: float = 1.0
+    min_steps: int = 0
+    watch_gradients: bool = False
+
+    def steps(self, shard_rows: int, batch_size: int) -> int:
+        """The updates that one shard makes in a row. More shards never take them below ``min_steps``."""
+        return max(math.ceil(self.passes * math.ceil(shard_rows / batch_size)), self.min_steps)
+
+
 class Learner:
     """A network under training. All that changes lives in the one flat array ``state``, which can be averaged."""
 
@@ -182,14 +195,16 @@ def shuffled_batches(rows: int, batch_size: int, steps: range, seed: tuple[int,
 
 def pool(results: list[dict]) -> dict:
     """Combine what shards learned: states are averaged by rows, and the sums are added."""
-    totals = {name: sum(result["totals"][name] for result in results) for name in results[0]["totals"]}
-    return {
-        "state": sum(result["state"] * (result["totals"]["rows"] / totals["rows"]) for result in results),
-        "totals": totals,
-        "gradients": {
-            name: _pool_gradients([result["gradients"][name] for result in results]) for name in results[0]["gradients"]
-        },
-    }
+    totals, gradients = pool_sums([result["totals"] for result in results], [result["gradients"] for result in results])
+    state = sum(result["state"] * (result["totals"]["rows"] / totals["rows"]) for result in results)
+    return {"state": state, "totals": totals, "gradients": gradients}
+
+
+def pool_sums(totals: list[dict], gradients: list[dict]) -> tuple[dict, dict]:
+    return (
+        {name: sum(own[name] for own in totals) for name in totals[0]},
+        {name: _pool_gradients([own[name] for own in gradients]) for name in gradients[0]},
+    )
 
 
 def _pool_gradients(summaries) -> list[float]:

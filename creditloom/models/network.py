@@ -2,22 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import sigmoid
-from creditloom.models.matrices import as_vectors, matrices
+from creditloom.models.matrices import as_vectors, products
 from creditloom.models.minibatch import NORM_EPSILON
 from creditloom.operators.encoding import Encoder
-from creditloom.operators.rows import collect_at_most
 from creditloom.sources.tables import write_local_table
 
-MAX_NETWORKS = 256
+NETWORKS_PER_PASS = 32
 
 
 @dataclass(frozen=True, eq=False)
@@ -59,35 +59,46 @@ class Network:
     def default_probability(self, loans: DataFrame) -> Column:
         return sigmoid(self.outputs(loans)[0])
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the network as the folder's ``saved_models`` table, which the scoring jobs read."""
+    def save(self, spark: SparkSession, folder: str, *others: Network) -> None:
+        """Write the network, and any others, as the folder's ``saved_models`` table, which the scoring jobs read."""
+        write_local_table(spark, [network._to_row() for network in (self, *others)], folder, "saved_models")
+
+    def _to_row(self) -> dict:
         layers = [
             {name: None if values is None else values.tolist() for name, values in vars(layer).items()}
             for layer in self.layers
         ]
-        row = {"network_id": self.network_id, "kind": self.kind, "inputs": self.encoder.to_records(), "layers": layers}
-        write_local_table(spark, [row], folder, "saved_models")
-
-
-def load_networks(saved_models: DataFrame, kind: str) -> list[Network]:
-    """All saved networks of a kind, oldest first; fails if there is none."""
-    rows = collect_at_most(saved_models.where(F.col("kind") == kind), MAX_NETWORKS, "saved networks")
-    if not rows:
-        raise LookupError(f"No saved {kind} exists; train one first")
-    return [
-        Network(
-            row.network_id,
-            kind,
-            Encoder.from_records(entry.asDict() for entry in row.inputs),
-            [Layer(*(None if values is None else np.array(values) for values in layer)) for layer in row.layers],
-        )
-        for row in sorted(rows, key=lambda row: row.network_id)
-    ]
+        return {"network_id": self.network_id, "kind": self.kind, "inputs": self.encoder.to_records(), "layers": layers}
+
+    @classmethod
+    def from_row(cls, row: Row) -> Network:
+        layers = [Layer(*(None if values is None else np.array(values) for values in layer)) for layer in row.layers]
+        return cls(row.network_id, row.kind, Encoder.from_records(entry.asDict() for entry in row.inputs), layers)
+
+
+def network_groups(saved_models: DataFrame, kind: str) -> Iterator[list[Network]]:
+    """All saved networks of a kind, oldest first, loaded a few at a time; fails if there is none."""
+    for ids in batched(_network_ids(saved_models, kind), NETWORKS_PER_PASS):
+        rows = saved_models.where(F.col("network_id").isin(*ids)).collect()
+        yield [Network.from_row(row) for row in sorted(rows, key=lambda row: row.network_id)]
 
 
 def newest_network(saved_models: DataFrame, kind: str) -> Network:
     """The saved network of a kind with the greatest id; fails if there is none."""
-    return load_networks(saved_models.where(F.col("kind") == kind).orderBy(F.desc("network_id")).limit(1), kind)[0]
+    row = saved_models.where(F.col("kind") == kind).orderBy(F.desc("network_id")).first()
+    if row is None:
+        raise _none_saved(kind)
+    return Network.from_row(row)
+
+
+def _network_ids(saved_models: DataFrame, kind: str) -> list[int]:
+    if ids := saved_models.where(F.col("kind") == kind).select("network_id").collect():
+        return sorted(row.network_id for row in ids)
+    raise _none_saved(kind)
+
+
+def _none_saved(kind: str) -> LookupError:
+    return LookupError(f"No saved {kind} exists; train one first")
 
 
 def forward(features: Column | str, *stacks: Sequence[Layer]) -> Column:
@@ -96,17 +107,17 @@ def forward(features: Column | str, *stacks: Sequence[Layer]) -> Column:
     Every layer but the last is rectified, so a stack of one layer is a linear model. Null features count as 0.
     """
     networks = [[layer.affine() for layer in layers] for layers in stacks]
-    width = stacks[0][0].weight.shape[1]
 
     def through(layers: list, signal: np.ndarray) -> np.ndarray:
+        """Continue from the product with the first layer's matrix."""
         for depth, (matrix, offset) in enumerate(layers):
-            signal = (np.maximum(signal, 0, out=signal) if depth else signal) @ matrix
+            signal = np.maximum(signal, 0, out=signal) @ matrix if depth else signal
             signal += offset
         return signal
 
     @F.arrow_udf("array<double>")
     def network_outputs(vectors: pa.Array) -> pa.Array:
-        outputs = np.block([[through(layers, rows) for layers in networks] for rows in matrices([vectors], width)])
-        return as_vectors(outputs)
+        runs = ([through(layers, signal) for signal in products(vectors, layers[0][0])] for layers in networks)
+        return as_vectors(np.hstack([np.vstack(own) for own in runs]))
 
     return network_outputs(features)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
+from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,12 +15,13 @@ from creditloom.functions.loan_fields import category, loan_number, require, sou
 from creditloom.operators.frequencies import Frequencies, stacked
 from creditloom.operators.joins import ROW_OVERHEAD_BYTES, lookup
 from creditloom.operators.ranking import number_rows
-from creditloom.operators.rows import collect_at_most
 from creditloom.sources import files
+from creditloom.sources.tables import local_table
 from creditloom.sources.workspace import concurrently
 
 ENCODER_FILE = "encoder.json"
-MAX_DENSE_CATEGORIES = 10_000
+# Searching so short a list in each row is cheaper than joining it.
+SEARCHED_CATEGORIES = 64
 
 
 @dataclass(frozen=True)
@@ -36,15 +39,17 @@ class Input:
         return self.source if self.category is None else f"{self.source}_{self.category}"
 
     def value(self, loans: DataFrame) -> Column:
-        """The entry as a column of its own; an indicator is a boolean."""
-        if self.category is not None:
-            return category(self.source) == self.category
+        """A number's filled and standardised value."""
         return (F.coalesce(loan_number(loans, self.source), F.lit(self.fill)) - self.mean) / self.scale
 
 
 @dataclass(frozen=True)
 class Encoder:
-    """Fitted preprocessing. It applies to raw and to parsed loans alike, one row at a time."""
+    """Fitted preprocessing. It applies to raw and to parsed loans alike, one row at a time.
+
+    It has one input per entry of a dense vector or per weight of a unit, so it is as large as a few rows that it
+    makes. Where categories are too many for dense rows, a ``Vocabulary`` keeps them in Spark.
+    """
 
     inputs: tuple[Input, ...]
 
@@ -94,41 +99,72 @@ class Encoder:
 
     def vector(self, loans: DataFrame) -> Column:
         """The ``array<double>`` of all inputs. A category that was not seen in fitting sets no indicator."""
-        pieces = [F.array().cast("array<double>")]
-        for run in self._runs():
-            if run[0].category is None:
-                pieces.append(F.array(*(entry.value(loans) for entry in run)))
-            else:
-                # A slice of a constant array with a single 1 is one small expression for any vocabulary.
-                zeros = F.array_repeat(F.lit(0.0), len(run))
-                pieces.append(F.slice(F.concat(zeros, F.lit([1.0]), zeros), len(run) + 2 - _place_in(run), len(run)))
-        return F.concat(*pieces)
+        return self.dense_of(self.codes(loans))
 
     def sparse_vector(self, loans: DataFrame) -> Column:
-        """The same vector as a struct of ``positions`` and ``values``, with one entry for each column of the loans."""
-        positions, values, start = [], [], 0
-        for run in self._runs():
+        """The same vector as a struct of ``positions`` and ``values``, with one entry for each of the ``fields``."""
+        return self.sparse_of(self.codes(loans))
+
+    @cached_property
+    def fields(self) -> dict[int, list[Input]]:
+        """The inputs by their first position, grouped into single numbers and runs of one column's categories."""
+        fields, run, seen = {}, [], set()
+        for position, entry in enumerate(self.inputs):
+            if not run or None in (entry.category, run[0].category) or entry.source != run[0].source or entry in seen:
+                run, seen = fields.setdefault(position, []), set()
+            run.append(entry)
+            seen.add(entry)
+        return fields
+
+    def with_places(self, loans: DataFrame) -> DataFrame:
+        """Join the places of long category lists to the loans, so that ``codes`` need not search those lists."""
+        for start, run in self.fields.items():
+            if len(run) > SEARCHED_CATEGORIES:
+                rows = [{"_category": entry.category, f"_place{start}": place} for place, entry in enumerate(run, 1)]
+                places = local_table(loans.sparkSession, rows, f"_category string, _place{start} int")
+                size = sum(len(entry.category.encode()) + ROW_OVERHEAD_BYTES for entry in run)
+                keyed = loans.withColumn("_category", category(run[0].source))
+                loans = lookup(keyed, places, "_category", how="left", table_bytes=size).drop("_category")
+        return loans
+
+    def codes(self, loans: DataFrame) -> list[Column]:
+        """Per field, a number's value or the place, from 1, of the loan's category; 0 if it has no indicator."""
+
+        def code(start: int, run: Sequence[Input]) -> Column:
             if run[0].category is None:
-                positions += map(F.lit, range(start, start + len(run)))
-                values += (entry.value(loans) for entry in run)
+                return run[0].value(loans)
+            if f"_place{start}" in loans.columns:
+                return F.coalesce(f"_place{start}", F.lit(0))
+            categories = constant([entry.category for entry in run], "array<string>")
+            return F.array_position(categories, category(run[0].source)).cast("int")
+
+        return [code(start, run) for start, run in self.fields.items()]
+
+    def dense_of(self, codes: Sequence[Column]) -> Column:
+        pieces = [F.array().cast("array<double>")]
+        for is_number, fields in groupby(zip(self.fields.values(), codes), lambda field: field[0][0].category is None):
+            if is_number:
+                pieces.append(F.array(*(code for _, code in fields)))
             else:
-                place = _place_in(run)
-                positions.append(F.greatest(place + (start - 1), F.lit(start)))
-                values.append(F.signum(place))
-            start += len(run)
-        return F.struct(F.array(*positions).alias("positions"), F.array(*values).alias("values"))
-
-    def _runs(self) -> list[list[Input]]:
-        """The inputs in unbroken runs: of numbers, or of different categories of one column."""
-        runs, column, seen = [], "", set()
-        for entry in self.inputs:
-            own_column = None if entry.category is None else entry.source
-            if own_column != column or entry in seen:
-                runs.append([])
-                column, seen = own_column, set()
-            runs[-1].append(entry)
-            seen.add(entry)
-        return runs
+                pieces += (_indicators(code, len(run)) for run, code in fields)
+        return F.concat(*pieces)
+
+    def sparse_of(self, codes: Sequence[Column]) -> Column:
+        positions, values = [], []
+        for (start, run), code in zip(self.fields.items(), codes):
+            is_number = run[0].category is None
+            positions.append(F.lit(start) if is_number else F.greatest(code + (start - 1), F.lit(start)))
+            values.append(code if is_number else F.signum(code))
+        positions, values = F.array(*positions).cast("array<int>"), F.array(*values).cast("array<double>")
+        return F.struct(positions.alias("positions"), values.alias("values"))
+
+    def expanded(self, sparse: Column) -> Column:
+        """The dense form of a sparse vector of this encoder."""
+        codes = []
+        for at, (start, run) in enumerate(self.fields.items()):
+            value, place = sparse["values"][at], sparse["positions"][at] - start + 1
+            codes.append(value if run[0].category is None else value.cast("int") * place)
+        return self.dense_of(codes)
 
     def filled_count(self, loans: DataFrame) -> Column:
         """How many inputs take their fill value."""
@@ -154,8 +190,7 @@ def scaling_statistics(loans: DataFrame, numbers: Sequence[str]) -> list[dict]:
 
 
 def _indicator_inputs(loans: DataFrame, columns: Sequence[str]) -> list[Input]:
-    counts = category_counts(loans, columns)
-    found = collect_at_most(counts, MAX_DENSE_CATEGORIES, "categories; encode so many sparsely, with a Vocabulary")
+    found = category_counts(loans, columns).collect()
     categories = {name: sorted(row.value for row in found if row.feature == name) for name in columns}
     return [Input(name, value) for name in columns for value in categories[name][1:]]
 
@@ -185,7 +220,7 @@ class Vocabulary:
         numbered = number_rows(counts, ["value"], within=["column_no"])
         sizes = numbered.groupBy("feature").agg(F.count("*"), F.sum(F.octet_length("value") + ROW_OVERHEAD_BYTES))
         found = {name: (values - 1, size) for name, values, size in sizes.collect()}
-        widths, column_bytes = zip(*(found.get(name, (0, 0)) for name in columns))
+        widths, column_bytes = ([found.get(name, (0, 0))[part] for name in columns] for part in (0, 1))
         start = F.get(F.lit([sum(widths[:at]) for at in range(len(columns))]), F.col("column_no").cast("int"))
         position = F.when(F.col("place") > 0, start + F.col("place") - 1)
         table = numbered.select("feature", "value", "n", position.alias("position"))
@@ -193,17 +228,17 @@ class Vocabulary:
 
     def sparse_positions(self, loans: DataFrame, key: str) -> DataFrame:
         """Replace the category columns by ``positions``, the ascending numbers of the indicators that are set."""
-        filled = loans.withColumns({name: category(name) for name in self.column_bytes})
-        encoded = filled
+        encoded = loans.withColumns({name: category(name) for name in self.column_bytes})
         for name, size in self.column_bytes.items():
-            own = self.table.where(F.col("feature") == name)
-            own = own.select(F.col("value").alias(name), F.col("position").alias("_position"))
-            encoded = lookup(encoded, own, name, identity=key, how="left", table_bytes=size, key_source=filled)
+            own = self.table.where(F.col("feature") == name).withColumnRenamed("value", name)
+            positions = own.select(name, F.col("position").alias("_position"))
+            encoded = lookup(encoded, positions, name, identity=key, how="left", table_bytes=size, key_counts=own)
             encoded = encoded.drop(name).withColumnRenamed("_position", name)
-        return encoded.withColumn("positions", F.array_compact(F.array(*self.column_bytes))).drop(*self.column_bytes)
+        positions = F.array_compact(F.array(*self.column_bytes).cast("array<bigint>"))
+        return encoded.withColumn("positions", positions).drop(*self.column_bytes)
 
 
-def _place_in(run: Sequence[Input]) -> Column:
-    """The place, from 1, of a loan's category in a run of indicators; 0 if it is not among them."""
-    categories = constant([entry.category for entry in run], "array<string>")
-    return F.array_position(categories, category(run[0].source)).cast("int")
+def _indicators(place: Column, count: int) -> Column:
+    """A slice of a constant array with a single 1, which is one small expression for any number of categories."""
+    zeros = F.array_repeat(F.lit(0.0), count)
+    return F.slice(F.concat(zeros, F.lit([1.0]), zeros), count + 2 - place, count)

@@ -7,8 +7,9 @@ from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from creditloom.functions.actions import approval_propensity, drawn_action
+from creditloom.functions.actions import SMOOTHING, approval_propensity, drawn_action
 from creditloom.functions.draws import SEED
 from creditloom.functions.loan_fields import require
 from creditloom.functions.rewards import earned, money_gain, rate_gain, unit_gain
@@ -24,10 +25,10 @@ from creditloom.plans.features.cleaning import (
     numbers_and_categories,
 )
 from creditloom.plans.features.splits import in_splits, train_and_val
-from creditloom.plans.features.vectors import FeatureTable
+from creditloom.plans.features.vectors import FeatureTable, saved_features
 from creditloom.sources import files
 from creditloom.sources.tables import read_loans
-from creditloom.sources.versions import current_version, publish
+from creditloom.sources.versions import publish
 from creditloom.sources.workspace import store
 
 log = logging.getLogger(__name__)
@@ -39,7 +40,8 @@ REWARD_SCALINGS = ("standardised", "money", "per_unit")
 @dataclass(frozen=True)
 class Transitions:
     """Rows of ``decision_id``, ``loan_id``, ``target``, ``observation``, ``p_approve``, ``action``, ``reward`` and
-    ``terminal``, with the encoder that made the observations. A dataset from elsewhere may lack ``target``.
+    ``terminal``, with the encoder that made the observations. Those are sparse vectors, but a dataset from elsewhere
+    may have plain arrays and may lack ``target``.
     """
 
     rows: DataFrame
@@ -77,7 +79,7 @@ class Transitions:
         scaling, target = scaling or self.scaling, F.col("target")
         amount_at, rate_at = price_positions(self.encoder)
         if scaling == "standardised":
-            return rate_gain(target, F.col("observation")[amount_at], F.col("observation")[rate_at])
+            return rate_gain(target, self._number(amount_at), self._number(rate_at))
         if scaling == "money":
             return self.money_gain() / (self.encoder.inputs[amount_at].mean or 1.0)
         if scaling == "per_unit":
@@ -95,9 +97,14 @@ class Transitions:
         reward = earned(F.col("action"), self.gain(scaling))
         return Transitions(self.rows.withColumn("reward", reward), self.encoder, scaling)
 
+    def _number(self, position: int) -> Column:
+        if isinstance(self.rows.schema["observation"].dataType, ArrayType):
+            return F.col("observation")[position]
+        return F.col("observation.values")[list(self.encoder.fields).index(position)]
+
     def _unscaled(self, position: int) -> Column:
         entry = self.encoder.inputs[position]
-        return F.col("observation")[position] * entry.scale + entry.mean
+        return self._number(position) * entry.scale + entry.mean
 
 
 def price_positions(encoder: Encoder) -> list[int]:
@@ -108,14 +115,14 @@ def price_positions(encoder: Encoder) -> list[int]:
 
 
 def logged_transitions(decision_log: DataFrame, loans: DataFrame) -> Transitions:
-    """The logged decisions on labelled loans. Observations are expanded after the join, to keep its shuffle narrow."""
+    """The logged decisions on labelled loans."""
     parsed = model_table(loans)
     encoder = fit_encoder(parsed)
-    decided = decisions_on(decision_log, parsed, "p_approve")
-    return Transitions.rewarded(decided.withColumn("observation", encoder.vector(decided)), encoder)
+    decided = decisions_on(decision_log, encoder.with_places(parsed), "p_approve")
+    return Transitions.rewarded(decided.withColumn("observation", encoder.sparse_vector(decided)), encoder)
 
 
-def _simulate(examples: DataFrame, encoder: Encoder, seed: int) -> Transitions:
+def _simulate(examples: DataFrame, encoder: Encoder, seed: int, smoothing: float) -> Transitions:
     """One decision per loan, by a lender who approves about as often as loans with such ``features`` are repaid."""
     price_positions(encoder)
     fitting = in_splits(stratified_split(examples, "loan_id", "target", TRAIN_TEST, seed, "behaviour"), "train")
@@ -125,38 +132,47 @@ def _simulate(examples: DataFrame, encoder: Encoder, seed: int) -> Transitions:
         log.warning("%s; using the mean target instead", error)
         p_default = F.lit(examples.agg(F.avg("target")).first()[0]).cast("double")
     decided = (
-        examples.withColumn("decision_id", F.col("loan_id"))
-        .withColumn("p_approve", approval_propensity(p_default))
+        examples.withColumns({"decision_id": F.col("loan_id"), "observation": F.col("features")})
+        .withColumn("p_approve", approval_propensity(p_default, smoothing))
         .withColumn("action", drawn_action(F.col("p_approve"), "loan_id", seed=seed))
     )
     return Transitions.rewarded(decided, encoder)
 
 
-def simulated_transitions(table: FeatureTable, seed: int = SEED) -> Transitions:
+def simulated_transitions(table: FeatureTable, seed: int = SEED, smoothing: float = SMOOTHING) -> Transitions:
     """Simulated decisions on the train and val loans of a stored table, which keeps its test loans unseen."""
-    return _simulate(train_and_val(table.rows).withColumn("observation", F.col("features")), table.encoder, seed)
+    return _simulate(train_and_val(table.rows), table.encoder, seed, smoothing)
 
 
-def decision_dataset(spark: SparkSession, data_dir: str, features_dir: str | None, seed: int = SEED) -> Transitions:
+def decision_dataset(
+    spark: SparkSession, data_dir: str, features_dir: str | None, seed: int = SEED, smoothing: float = SMOOTHING
+) -> Transitions:
     """Simulated decisions on the saved train and val loans or, without saved splits, on all labelled loans."""
-    if saved := FeatureTable.load(spark, current_version(spark, features_dir)):
-        return simulated_transitions(saved, seed)
+    if saved := saved_features(spark, data_dir, features_dir):
+        return simulated_transitions(saved, seed, smoothing)
     parsed = model_table(read_loans(spark, data_dir))
     encoder = fit_encoder(parsed)
-    vectors = {"features": encoder.sparse_vector(parsed), "observation": encoder.vector(parsed)}
-    return _simulate(parsed.withColumns(vectors), encoder, seed)
+    placed = encoder.with_places(parsed)
+    return _simulate(placed.withColumn("features", encoder.sparse_vector(placed)), encoder, seed, smoothing)
 
 
 def build_decision_dataset(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, features_dir: str | None = None, seed: int = SEED
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    features_dir: str | None = None,
+    seed: int = SEED,
+    smoothing: float = SMOOTHING,
 ) -> DataFrame:
     """Build and store an offline decision dataset for a book that holds only approved loans.
 
     A logistic behaviour model gives each loan an approval propensity, an action is drawn with it, and the reward
-    follows from the outcome. Rewards are in the standardised units of the observation, not in money.
+    follows from the outcome. ``smoothing`` is the share of decisions that are a coin toss. Rewards are in the
+    standardised units of the observation, not in money.
     """
     with publish(spark, output_dir) as folder:
-        return decision_dataset(spark, data_dir, features_dir, seed).save(folder).rows.drop("decision_id")
+        stored = decision_dataset(spark, data_dir, features_dir, seed, smoothing).save(folder)
+    return stored.rows.withColumn("observation", stored.encoder.expanded(F.col("observation"))).drop("decision_id")
 
 
 def build_approve_all_transitions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,15 +33,18 @@ MODEL_COLUMNS = (
 MODEL_FEATURES = (*MODEL_COLUMNS, LOG_INCOME)
 
 
-def numbers_and_categories(loans: DataFrame, wanted: Sequence[str]) -> tuple[list[str], list[str]]:
-    """The wanted features that the table can supply, divided by kind."""
-    present, texts = available(loans, wanted), set(text_columns(loans)) - set(TEXT_NUMBERS)
-    return [name for name in present if name not in texts], [name for name in present if name in texts]
+def numbers_and_categories(
+    loans: DataFrame, wanted: Sequence[str], categories: Sequence[str] | None = None
+) -> tuple[list[str], list[str]]:
+    """The wanted features that the table can supply, by kind. By default, categories are text that is no number."""
+    present = available(loans, wanted)
+    chosen = set(text_columns(loans)) - set(TEXT_NUMBERS) if categories is None else set(categories)
+    return [name for name in present if name not in chosen], [name for name in present if name in chosen]
 
 
-def parsed_columns(loans: DataFrame, wanted: Sequence[str]) -> list[Column]:
+def parsed_columns(loans: DataFrame, wanted: Sequence[str], categories: Sequence[str] | None = None) -> list[Column]:
     """The wanted features that exist, in order: numbers finite or null, and categories never null."""
-    numbers, _ = numbers_and_categories(loans, wanted)
+    numbers, _ = numbers_and_categories(loans, wanted, categories)
     return [
         (loan_number(loans, name) if name in numbers else category(name)).alias(name)
         for name in available(loans, wanted)
@@ -49,14 +52,19 @@ def parsed_columns(loans: DataFrame, wanted: Sequence[str]) -> list[Column]:
 
 
 def model_table(
-    loans: DataFrame, wanted: Sequence[str] = MODEL_FEATURES, rule: LabelRule = LabelRule.WIDE
+    loans: DataFrame,
+    wanted: Sequence[str] = MODEL_FEATURES,
+    rule: LabelRule = LabelRule.WIDE,
+    categories: Sequence[str] | None = None,
 ) -> DataFrame:
     """One parsed row per labelled loan, stored, so that the raw book is read, parsed and shuffled only once."""
-    return stage(outcomes(loans, *parsed_columns(loans, wanted), rule=rule))
+    return stage(outcomes(loans, *parsed_columns(loans, wanted, categories), rule=rule))
 
 
-def fit_encoder(parsed: DataFrame, wanted: Sequence[str] = MODEL_FEATURES) -> Encoder:
-    return Encoder.fit(parsed, *numbers_and_categories(parsed, wanted))
+def fit_encoder(
+    parsed: DataFrame, wanted: Sequence[str] = MODEL_FEATURES, categories: Sequence[str] | None = None
+) -> Encoder:
+    return Encoder.fit(parsed, *numbers_and_categories(parsed, wanted, categories))
 
 
 def clean_loans(loans: DataFrame, wanted: Sequence[str] = MODEL_COLUMNS) -> DataFrame:

@@ -48,7 +48,7 @@ def stored_or_logged_transitions(spark: SparkSession, data_dir: str, transitions
 def train_policies(
     rows: DataFrame, width: int, recipes: Sequence[Recipe], steps: int, rewards: Sequence[str] = ("reward",)
 ) -> list[Sequence[Fit]]:
-    """Train on the 'train' split for at least ``steps`` batches and one pass; gives each recipe's fit per epoch."""
+    """Train on the 'train' split for at least ``steps`` successive updates and one pass; gives the fits per epoch."""
     one_step = F.when(F.col("terminal"), F.col("observation")).otherwise(
         F.raise_error("Policies are learned from one-step decisions, but a transition is not terminal")
     )

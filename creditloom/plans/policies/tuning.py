@@ -19,7 +19,7 @@ from creditloom.operators.splits import stratified_split
 from creditloom.plans.book import has_propensity
 from creditloom.plans.decisions.transitions import REWARD_SCALINGS
 from creditloom.plans.features.splits import in_splits
-from creditloom.plans.policies.learning import save_policy, stored_or_logged_transitions, train_policies
+from creditloom.plans.policies.learning import STEPS, save_policy, stored_or_logged_transitions, train_policies
 from creditloom.sources import files
 from creditloom.sources.tables import local_table
 from creditloom.sources.versions import publish
@@ -51,7 +51,7 @@ def tune_conservative_policy(
     transitions_dir: str | None = None,
     alphas: Sequence[float] = (0.05, 1.0),
     rates: Sequence[float] = (POLICY_RATE, 3e-4),
-    steps: int = 2500,
+    steps: int = STEPS,
 ) -> DataFrame:
     """Search the conservative policy's penalty weight, learning rate and reward scaling, and save the best policy.
 

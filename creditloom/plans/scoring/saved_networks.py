@@ -5,7 +5,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,16 +14,17 @@ from creditloom.functions.actions import APPROVAL_THRESHOLD, greedy_action, thre
 from creditloom.functions.loan_fields import loan_number
 from creditloom.functions.numbers import sigmoid
 from creditloom.functions.rewards import money_gain
-from creditloom.models.network import Network, load_networks, newest_network
+from creditloom.models.network import Network, forward, network_groups, newest_network
 from creditloom.operators.roc import roc_auc
 from creditloom.operators.rows import without_copies
 from creditloom.operators.thresholds import STEPS, at_best, f1_sweep
 from creditloom.plans.book import outcomes
 from creditloom.plans.features.splits import in_splits, read_splits
+from creditloom.plans.features.vectors import FeatureTable
 from creditloom.sources import files
 from creditloom.sources.tables import local_table, read_loans, read_table
 from creditloom.sources.versions import current_version, publish
-from creditloom.sources.workspace import concurrently, stage_measured, store
+from creditloom.sources.workspace import concurrently, stage_measured
 
 EVALUATION = """
     network_id bigint, hidden_dims array<int>, n bigint, test_auc double, test_f1 double, best_threshold double
@@ -67,22 +68,24 @@ def _recorded_setting(spark: SparkSession, models_folder: str) -> dict:
     return files.read_json(spark, path)["best_config"] if files.exists(spark, path) else {}
 
 
-def evaluate_classifiers(
-    loans: DataFrame, models_folder: str, folder: str, only: DataFrame | None = None
-) -> list[dict]:
-    """Measure saved classifiers on the labelled loans, or those of them in ``only``, and write their final metrics."""
-    spark = loans.sparkSession
-    classifiers = load_networks(read_table(spark, models_folder, "saved_models"), "classifier")
-    labelled_loans = outcomes(loans, *input_columns(loans, classifiers), for_join=only is not None)
-    if only is not None:
-        labelled_loans = labelled_loans.join(only, "loan_id", "left_semi")
-    scored, size = stage_measured(classify(labelled_loans, classifiers, "target"), rows=F.count("*"))
+def classify_test_split(table: FeatureTable, classifiers: Sequence[Network]) -> DataFrame:
+    """Score stored test loans, without the raw book, with classifiers that share the table's encoder."""
+    logits = F.posexplode(forward("features", *(network.layers for network in classifiers))).alias("at", "logit")
+    network_id = F.lit([network.network_id for network in classifiers]).cast("array<bigint>")[F.col("at")]
+    scored = in_splits(table.rows, "test").select("target", logits)
+    return scored.select(network_id.alias("network_id"), "target", sigmoid(F.col("logit")).alias("p_default"))
+
+
+def measure_classifiers(scored: DataFrame, classifiers: Sequence[Network], setting: dict, folder: str) -> list[dict]:
+    """From the classifiers' scores of the same loans, write and give each one's final metrics."""
+    spark = scored.sparkSession
+    scored, size = stage_measured(scored, rows=F.count("*"))
     n = size["rows"] // len(classifiers)
     areas = roc_auc(scored, ["network_id"], n).select("network_id", "auc")
     sweeps = f1_sweep(scored, ["network_id"]).groupBy("network_id").agg(at_best(F.struct("f1", "percent")))
     areas, sweeps = map(dict, concurrently(spark, areas.collect, sweeps.collect))
 
-    results, setting = [], _recorded_setting(spark, models_folder)
+    results = []
     for network in classifiers:
         f1, percent = sweeps.get(network.network_id, (0.0, 1))
         metrics = {"test_auc": areas.get(network.network_id), "test_f1": f1, "best_threshold": percent / STEPS}
@@ -93,6 +96,56 @@ def evaluate_classifiers(
     return results
 
 
+def evaluate_classifiers(
+    spark: SparkSession, data_dir: str, models_folder: str, features_folder: str | None, folder: str
+) -> list[dict]:
+    """Measure all saved classifiers. The raw book is read only for those that the stored features do not fit."""
+    table, splits = FeatureTable.load(spark, features_folder), read_splits(spark, features_folder)
+
+    def scores(classifiers: Sequence[Network]) -> DataFrame:
+        if table and all(network.encoder == table.encoder for network in classifiers):
+            return classify_test_split(table, classifiers)
+        loans = read_loans(spark, data_dir)
+        labelled_loans = outcomes(loans, *input_columns(loans, classifiers), for_join=splits is not None)
+        if splits is not None:
+            labelled_loans = labelled_loans.join(in_splits(splits, "test"), "loan_id", "left_semi")
+        return classify(labelled_loans, classifiers, "target")
+
+    groups = network_groups(read_table(spark, models_folder, "saved_models"), "classifier")
+    setting = _recorded_setting(spark, models_folder)
+    return [result for group in groups for result in measure_classifiers(scores(group), group, setting, folder)]
+
+
+def _store_per_network(results: Iterable[DataFrame], path: str) -> DataFrame:
+    """Write the results of one group of networks after the other to a new path, and return all of them."""
+    for result in results:
+        result.write.parquet(path, mode="append", partitionBy="network_id")
+    return result.sparkSession.read.schema(result.schema).parquet(path).select(*result.columns)
+
+
+def compare_networks(
+    loans: DataFrame, classifier: Network, policy: Network, threshold: float, only: DataFrame | None = None
+) -> DataFrame:
+    """Summarise the priced loans with an outcome, or those of them in ``only``, by the actions of two networks."""
+    known = outcomes(loans, *dict.fromkeys(["loan_amnt", "int_rate", *input_columns(loans, [classifier, policy])]))
+    if only is not None:
+        known = known.join(only, "loan_id", "left_semi")
+    gain = money_gain(F.col("target"), loan_number(known, "loan_amnt"), loan_number(known, "int_rate"))
+    priced = known.where(loan_number(known, "loan_amnt").isNotNull() & loan_number(known, "int_rate").isNotNull())
+    scored = priced.withColumns(
+        {"p_default": classifier.default_probability(priced), "values": policy.outputs(priced), "gain": gain}
+    )
+    return scored.groupBy(
+        threshold_action(F.col("p_default"), threshold).alias("model_action"),
+        greedy_action(F.col("values")[0], F.col("values")[1]).alias("policy_action"),
+    ).agg(
+        F.count("*").alias("n"),
+        F.avg("p_default").alias("mean_score"),
+        F.avg("target").alias("default_rate"),
+        F.avg("gain").alias("mean_gain"),
+    )
+
+
 def apply_saved_preprocessing(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Turn every loan into the feature vector of the newest classifier, with its medians, scaler and categories.
 
@@ -108,22 +161,24 @@ def score_saved_classifiers(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
     """Score the whole book with every saved classifier, and store the probabilities in one folder per network."""
-    classifiers = load_networks(read_saved_models(spark, data_dir, models_dir), "classifier")
-    scores = classify(_distinct_inputs(read_loans(spark, data_dir), classifiers), classifiers, "loan_id")
+    groups = network_groups(read_saved_models(spark, data_dir, models_dir), "classifier")
+    loans = read_loans(spark, data_dir)
+    scores = (classify(_distinct_inputs(loans, group), group, "loan_id") for group in groups)
     with publish(spark, output_dir) as folder:
-        return store(scores, f"{folder}/scores", "network_id")
+        return _store_per_network(scores, f"{folder}/scores")
 
 
 def decide_with_saved_policy(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
 ) -> DataFrame:
     """Approve or deny every loan with each saved policy by taking the action of higher value, and store that."""
-    policies = load_networks(read_saved_models(spark, data_dir, models_dir), "policy")
-    valued = apply_networks(_distinct_inputs(read_loans(spark, data_dir), policies), policies, "loan_id")
+    groups = network_groups(read_saved_models(spark, data_dir, models_dir), "policy")
+    loans = read_loans(spark, data_dir)
     q_deny, q_approve = F.col("outputs")[0], F.col("outputs")[1]
-    decided = valued.withColumns({"q_deny": q_deny, "q_approve": q_approve, "action": greedy_action(q_deny, q_approve)})
+    verdict = {"q_deny": q_deny, "q_approve": q_approve, "action": greedy_action(q_deny, q_approve)}
+    valued = (apply_networks(_distinct_inputs(loans, group), group, "loan_id") for group in groups)
     with publish(spark, output_dir) as folder:
-        return store(decided.drop("outputs"), f"{folder}/decisions", "network_id")
+        return _store_per_network((own.withColumns(verdict).drop("outputs") for own in valued), f"{folder}/decisions")
 
 
 def evaluate_saved_classifiers(
@@ -135,38 +190,28 @@ def evaluate_saved_classifiers(
 ) -> DataFrame:
     """Record each saved classifier's exact ROC-AUC, with its best F1 over 99 thresholds and that threshold.
 
-    The test split saved under ``features_dir`` is used if there is one, else all labelled loans.
+    The test split saved under ``features_dir`` is used if there is one, else all labelled loans. Classifiers that
+    learned from the features stored there need no raw book.
     """
-    models_folder = _models_folder(spark, data_dir, models_dir)
-    splits = read_splits(spark, current_version(spark, features_dir))
-    test_loans = None if splits is None else in_splits(splits, "test").select("loan_id")
+    models_folder, features_folder = _models_folder(spark, data_dir, models_dir), current_version(spark, features_dir)
     with publish(spark, output_dir) as folder:
-        results = evaluate_classifiers(read_loans(spark, data_dir), models_folder, folder, test_loans)
+        results = evaluate_classifiers(spark, data_dir, models_folder, features_folder, folder)
     return local_table(spark, results, EVALUATION)
 
 
 def compare_saved_networks(
-    spark: SparkSession, data_dir: str, models_dir: str | None = None, threshold: float = APPROVAL_THRESHOLD
+    spark: SparkSession,
+    data_dir: str,
+    models_dir: str | None = None,
+    threshold: float = APPROVAL_THRESHOLD,
+    policy_dir: str | None = None,
 ) -> DataFrame:
     """Set the newest classifier's threshold rule against the newest policy, on loans with known outcome and price.
 
     One row per pair of actions shows how many loans the two treat that way, how risky those are, and the mean money
-    that approving them earns, and so which of the two is right where they differ.
+    that approving them earns, and so which of the two is right where they differ. ``policy_dir`` is the output of a
+    policy's training job, if the policy does not lie beside the classifier.
     """
-    saved, loans = read_saved_models(spark, data_dir, models_dir), read_loans(spark, data_dir)
-    classifier, policy = newest_network(saved, "classifier"), newest_network(saved, "policy")
-    known = outcomes(loans, *dict.fromkeys(["loan_amnt", "int_rate", *input_columns(loans, [classifier, policy])]))
-    gain = money_gain(F.col("target"), loan_number(known, "loan_amnt"), loan_number(known, "int_rate"))
-    priced = known.where(loan_number(known, "loan_amnt").isNotNull() & loan_number(known, "int_rate").isNotNull())
-    scored = priced.withColumns(
-        {"p_default": classifier.default_probability(priced), "values": policy.outputs(priced), "gain": gain}
-    )
-    return scored.groupBy(
-        threshold_action(F.col("p_default"), threshold).alias("model_action"),
-        greedy_action(F.col("values")[0], F.col("values")[1]).alias("policy_action"),
-    ).agg(
-        F.count("*").alias("n"),
-        F.avg("p_default").alias("mean_score"),
-        F.avg("target").alias("default_rate"),
-        F.avg("gain").alias("mean_gain"),
-    )
+    classifier = newest_network(read_saved_models(spark, data_dir, models_dir), "classifier")
+    policy = newest_network(read_saved_models(spark, data_dir, policy_dir or models_dir), "policy")
+    return compare_networks(read_loans(spark, data_dir), classifier, policy, threshold)

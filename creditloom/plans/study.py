@@ -5,25 +5,26 @@ from __future__ import annotations
 import json
 import logging
 import zlib
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.models.settings import GRID, Setting
+from creditloom.models.network import newest_network
+from creditloom.models.settings import GRID, Setting, numbered_settings
 from creditloom.plans.decisions.transitions import Transitions, simulated_transitions
 from creditloom.plans.experiments.reports import write_reports
 from creditloom.plans.features.splits import in_splits
 from creditloom.plans.features.vectors import FeatureTable, split_and_fit
 from creditloom.plans.ingestion.csv_extracts import LoanStore
 from creditloom.plans.policies.learning import STEPS, learn_conservative_policy
-from creditloom.plans.scoring.saved_networks import evaluate_classifiers
+from creditloom.plans.scoring.saved_networks import compare_networks, evaluate_classifiers
 from creditloom.plans.training.grid_search import EPOCHS, refit_best, train_missing_runs
 from creditloom.sources import files
 from creditloom.sources.tables import local_table, read_table
 from creditloom.sources.text_files import read_metric_folders
 from creditloom.sources.versions import current_version, publish
-from creditloom.sources.workspace import fresh_folder
+from creditloom.sources.workspace import fresh_folder, store
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +34,8 @@ SUMMARY = "stage_no int, stage string, skipped boolean, measure string, value do
 class Study:
     """The stages that follow loading. Each writes into the folder that it is given and returns its key figures."""
 
-    def __init__(self, store: LoanStore, path: str, grid: Mapping[int, Setting], epochs: int, policy_steps: int):
-        self.spark, self.store, self.path = store.loans.spark, store, path
+    def __init__(self, book: LoanStore, path: str, grid: Mapping[int, Setting], epochs: int, policy_steps: int):
+        self.spark, self.book, self.path = book.loans.spark, book, path
         self.grid, self.epochs, self.policy_steps = grid, epochs, policy_steps
         self.folders: dict[str, str] = {}
 
@@ -46,6 +47,7 @@ class Study:
             self.evaluation,
             self.decision_dataset,
             self.policy,
+            self.comparison,
             self.report,
         ]
         summary = []
@@ -63,23 +65,23 @@ class Study:
         return summary
 
     def loans(self, folder: str) -> dict:
-        lines = self.store.file_counts.read().agg(F.sum("n_accepted"), F.sum("n_rejected")).first()
-        return {"loans": self.store.loans.read().count(), "accepted_lines": lines[0], "rejected_lines": lines[1]}
+        lines = self.book.file_counts.read().agg(F.sum("n_accepted"), F.sum("n_rejected")).first()
+        return {"loans": self.book.loans.read().count(), "accepted_lines": lines[0], "rejected_lines": lines[1]}
 
     def features(self, folder: str) -> dict:
-        table = FeatureTable.store(*split_and_fit(self.store.loans.read()), folder)
+        table = FeatureTable.store(*split_and_fit(self.book.loans.read()), folder)
         sizes = {f"{split}_loans": rows for split, rows in table.rows.groupBy("split").count().collect()}
         return {"width": table.encoder.width, **sizes}
 
     def grid_search(self, folder: str) -> dict:
         table = self._feature_table()
         results = train_missing_runs(table, self.grid, f"{self.path}/grid_runs", self.epochs)
-        best = refit_best(table, self.grid, results, folder)
+        best = refit_best(table, results, folder)
         return {"runs": len(results), "best_run_index": best["run_index"], "val_auc": best["val_auc"]}
 
     def evaluation(self, folder: str) -> dict:
-        test_loans = in_splits(self._feature_table().rows, "test").select("loan_id")
-        (result,) = evaluate_classifiers(self.store.loans.read(), self.folders["grid_search"], folder, test_loans)
+        networks, features = self.folders["grid_search"], self.folders["features"]
+        (result,) = evaluate_classifiers(self.spark, self.book.path, networks, features, folder)
         return {name: result[name] for name in ("test_auc", "test_f1", "best_threshold")}
 
     def decision_dataset(self, folder: str) -> dict:
@@ -91,6 +93,22 @@ class Study:
         learn_conservative_policy(transitions, self.policy_steps, folder)
         return files.read_json(self.spark, f"{folder}/offline_rl_metrics.json")
 
+    def comparison(self, folder: str) -> dict:
+        """What the classifier and the policy earn per test loan, which neither has learned from."""
+        classifier = newest_network(read_table(self.spark, self.folders["grid_search"], "saved_models"), "classifier")
+        policy = newest_network(read_table(self.spark, self.folders["policy"], "saved_models"), "policy")
+        threshold = files.read_json(self.spark, f"{self.folders['evaluation']}/figures.json")["best_threshold"]
+        test_loans = in_splits(self._feature_table().rows, "test")
+        cells = compare_networks(self.book.loans.read(), classifier, policy, threshold, test_loans)
+        by_model, by_policy, gain = F.col("model_action"), F.col("policy_action"), F.col("mean_gain")
+        per_loan = {
+            "model_value": by_model * gain,
+            "policy_value": by_policy * gain,
+            "disagreement_rate": F.abs(by_model - by_policy),
+        }
+        means = ((F.sum(F.col("n") * amount) / F.sum("n")).alias(name) for name, amount in per_loan.items())
+        return store(cells, f"{folder}/action_pairs").agg(*means).first().asDict()
+
     def report(self, folder: str) -> dict:
         metric_files = read_metric_folders(self.spark, self.folders["evaluation"], self.folders["policy"])
         lines = write_reports(metric_files.withColumn("experiment_id", F.lit(1)), folder)
@@ -104,18 +122,18 @@ def run_whole_study(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    grid: Mapping[int, Setting] = GRID,
+    grid: Mapping | Sequence = GRID,
     epochs: int = EPOCHS,
     policy_steps: int = STEPS,
 ) -> DataFrame:
     """Go from CSV extracts through features, grid search, evaluation, decision dataset and policy to the report.
 
-    Started again with the same ``output_dir``, the job skips the stages that are finished. New extracts or other
-    settings start a new study beside the old one. The result lists each stage's key figures.
+    Started again with the same ``output_dir``, the job skips the stages that are finished. New or grown extracts, or
+    other settings, start a new study beside the old one. The result lists each stage's key figures.
     """
     output_dir = output_dir or fresh_folder(spark, "study")
-    store = LoanStore(spark, f"{output_dir}/book")
-    store.load(read_table(spark, data_dir, "loan_csv_lines"))
+    book, grid = LoanStore(spark, f"{output_dir}/book"), numbered_settings(grid)
+    book.load(read_table(spark, data_dir, "loan_csv_lines"))
     settings = zlib.crc32(json.dumps([sorted(grid.items()), epochs, policy_steps]).encode())
-    path = f"{output_dir}/study-{store.file_counts.upserts:04d}-{settings:08x}"
-    return local_table(spark, Study(store, path, grid, epochs, policy_steps).run(), SUMMARY)
+    path = f"{output_dir}/study-{book.file_counts.upserts:04d}-{settings:08x}"
+    return local_table(spark, Study(book, path, grid, epochs, policy_steps).run(), SUMMARY)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.numbers import sigmoid
-from creditloom.models.classifiers import Holdout, train_with_early_stopping
+from creditloom.models.classifiers import Holdout, Run, train_with_early_stopping
 from creditloom.models.network import Network, forward, newest_network
-from creditloom.models.settings import MAIN_SETTING, SMALL_CLASSIFIER
+from creditloom.models.settings import MAIN_SETTING, SMALL_CLASSIFIER, Setting
 from creditloom.models.trainer import sharded, train
 from creditloom.operators.ranking import first_rows
 from creditloom.plans.features.splits import in_splits
@@ -43,7 +43,7 @@ def train_small_network(
     limits a trial run to the loans with the lowest ids.
     """
     loans = read_loans(spark, data_dir)
-    table = basic_features(loans if row_cap is None else first_rows(loans, "loan_id", row_cap), sparse=True)
+    table = basic_features(loans if row_cap is None else first_rows(loans, "loan_id", row_cap))
     history = []
     with sharded(in_splits(table.rows, "train"), "loan_id", ["target"], table.encoder.width) as shards:
         for (fit,) in train(shards, [SMALL_CLASSIFIER], epochs):
@@ -53,13 +53,29 @@ def train_small_network(
         return _test_and_score(table, Network(1, "classifier", table.encoder, fit.layers()), history, folder)
 
 
+def fit_early_stopped(table: FeatureTable, setting: Setting, path: str) -> tuple[Network, Run]:
+    """Train on 'train' until 'val' stops improving. Each best epoch is saved under ``path``; the last one is given."""
+    spark, validation = table.rows.sparkSession, Holdout.of(in_splits(table.rows, "val"), reused=True)
+    if not validation.has_both_targets:
+        raise ValueError("Cannot stop early: the validation split needs both repaid and defaulted loans")
+
+    with sharded(in_splits(table.rows, "train"), "loan_id", ["target"], table.encoder.width) as shards:
+        for runs in train_with_early_stopping(shards, validation, {1: setting}):
+            (run,) = runs.values()
+            if run.best.epoch == len(run.history):
+                with publish(spark, path) as best_folder:
+                    Network(1, "classifier", table.encoder, run.best.layers()).save(spark, best_folder)
+    return newest_network(read_table(spark, best_folder, "saved_models"), "classifier"), run
+
+
 def train_early_stopped_network(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     features_dir: str | None = None,
-    max_epochs: int = 20,
-    patience: int = 5,
+    max_epochs: int = MAIN_SETTING.epochs,
+    patience: int = MAIN_SETTING.patience,
+    weight_decay: float = MAIN_SETTING.weight_decay,
 ) -> DataFrame:
     """Train the main default classifier with early stopping on validation ROC-AUC, test it and score every loan.
 
@@ -69,18 +85,8 @@ def train_early_stopped_network(
     """
     output_dir = output_dir or fresh_folder(spark, "classifier")
     table = saved_or_fresh_features(spark, data_dir, features_dir)
-    validation = Holdout.of(in_splits(table.rows, "val"), reused=True)
-    if not validation.has_both_targets:
-        raise ValueError("Cannot stop early: the validation split needs both repaid and defaulted loans")
-
-    with sharded(in_splits(table.rows, "train"), "loan_id", ["target"], table.encoder.width) as shards:
-        for runs in train_with_early_stopping(shards, validation, {1: MAIN_SETTING.recipe()}, max_epochs, patience):
-            (run,) = runs.values()
-            if run.best.epoch == len(run.history):
-                with publish(spark, f"{output_dir}/best_so_far") as best_folder:
-                    Network(1, "classifier", table.encoder, run.best.layers()).save(spark, best_folder)
-
-    best = newest_network(read_table(spark, best_folder, "saved_models"), "classifier")
+    setting = MAIN_SETTING._replace(epochs=max_epochs, patience=patience, weight_decay=weight_decay)
+    best, run = fit_early_stopped(table, setting, f"{output_dir}/best_so_far")
     with publish(spark, output_dir) as folder:
         scored = _test_and_score(table, best, run.history, folder)
     return scored.withColumns({"best_epoch": F.lit(run.best.epoch), "epochs_run": F.lit(len(run.history))})

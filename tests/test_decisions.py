@@ -44,6 +44,7 @@ def test_decision_dataset_leaves_saved_test_loans_unseen(spark, odd_dir, output)
 def test_behaviour_falls_back_to_the_mean_target(spark, data):
     data.add("loans", [loan | {"loan_status": "Fully Paid"} for loan in odd_book.loans(Random(1), 30)])
     assert [row.p_approve for row in jobs.build_decision_dataset(spark, data.path).collect()] == [0.99] * 30
+    assert jobs.build_decision_dataset(spark, data.path, smoothing=0.5).first().p_approve == 0.75
 
 
 def test_a_book_without_rates(spark, data):

@@ -15,6 +15,7 @@ FIXED_ROWS = {
     "explore_loans": 8,
     "fit_imputer_and_scaler": 9,
     "numeric_profile": 5,
+    "permutation_feature_importance": 2 * 6,
     "preview_transposed": 35,
     "strongest_risk_features": 3,
     "target_correlation": 20,
@@ -22,7 +23,7 @@ FIXED_ROWS = {
 LEARNING = [name for name in JOBS if name.startswith(("train_", "tune_", "clone_", "grid_search", "run_whole"))]
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if name not in LEARNING])
+@pytest.mark.parametrize("name", [name for name in JOBS if name not in (*LEARNING, "import_csv_export")])
 def test_gives_only_fixed_rows(spark, empty_dir, name):
     assert len(JOBS[name](spark, empty_dir).collect()) == FIXED_ROWS.get(name, 0)
 

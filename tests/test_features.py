@@ -99,6 +99,34 @@ def test_stored_splits_are_served_only_while_complete(spark, odd_dir, data, outp
     assert Path(current_version(spark, damaged)).name != Path(first).name
 
 
+def test_a_saved_assignment_is_kept_through_training_evaluation_and_decisions(spark, odd_dir, tmp_path, output):
+    made = by_key(jobs.load_or_make_splits(spark, odd_dir, output), "loan_id")
+    test_loans, version = {key for key, row in made.items() if row["split"] == "test"}, current_version(spark, output)
+    decided = by_key(jobs.build_decision_dataset(spark, odd_dir, features_dir=output), "loan_id")
+    assert decided.keys() == made.keys() - test_loans
+    trained = jobs.train_early_stopped_network(spark, odd_dir, f"{tmp_path}/model", output, max_epochs=1)
+    assert by_key(trained.select("loan_id", "target", "split"), "loan_id") == made
+    assert jobs.evaluate_saved_classifiers(spark, odd_dir, None, f"{tmp_path}/model", output).first().n == len(test_loans)
+    assert jobs.evaluate_saved_classifiers(spark, odd_dir, features_dir=output).first().n == len(test_loans)
+    assert by_key(jobs.load_or_make_splits(spark, odd_dir, output), "loan_id") == made
+    assert current_version(spark, output) == version
+
+
+@pytest.mark.parametrize("job", [jobs.prepare_features, jobs.encode_and_split])
+def test_over_ten_thousand_categories_each_get_an_indicator(spark, data, job):
+    data.add("loans", [{"loan_id": key, "loan_status": "Fully Paid", "purpose": f"{key:05}"} for key in range(10_100)])
+    encoded = job(spark, data.path, columns=["purpose"])
+    found = encoded.selectExpr("loan_id", "size(features)", "array_position(features, 1D)").collect()
+    assert sorted(found) == [(key, 10_099, key) for key in range(10_100)]
+
+
+def test_columns_and_categories_can_be_chosen(spark, odd_dir):
+    encoded = jobs.encode_and_split(spark, odd_dir, columns=["dti", "term", "emp_length"], categories=["term"])
+    loans = brute_force.labelled_loans(odd_dir, "Charged Off")
+    inputs = brute_force.fit_inputs(loans.values(), ["dti", "emp_length"], ["term"])
+    assert_encoded(by_key(encoded, "loan_id"), loans, inputs)
+
+
 def test_stable_split_holds_its_shares_and_never_moves_a_loan(spark, data):
     loans = [{"loan_id": loan_id, "loan_status": "Fully Paid"} for loan_id in range(20_000)]
     early = by_key(jobs.approx_stable_split(spark, data.add("loans", loans[::7])), "loan_id")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -116,8 +117,26 @@ def test_training_is_the_same_for_any_layout(examples, monkeypatch):
         assert through_a_tree.gradient_statistics()[tensor] == pytest.approx(statistics, abs=1e-5)
 
 
-def test_training_survives_the_loss_of_cached_shards(examples):
-    with sharded(examples, "id", ["target"], WIDTH, min_epoch_rows=10_000) as shards:
+def test_successive_updates_do_not_fall_as_shards_are_added(examples, monkeypatch):
+    for shard_bytes, count in ((2**28, 1), (ROWS * (WIDTH + 1), 4)):
+        monkeypatch.setattr(trainer, "MAX_SHARD_BYTES", shard_bytes)
+        with sharded(examples, "id", ["target"], WIDTH) as shards:
+            *_, (fit,) = train(shards, [RECIPE], 2, Epoch(passes=0.5, min_steps=40))
+        assert (shards.count, fit.steps_per_shard) == (count, 80)
+
+
+def test_a_long_epoch_is_averaged_in_legs_that_cover_every_row_once(examples, monkeypatch):
+    monkeypatch.setattr(trainer, "SHARD_GROWTH_ROWS", 24)
+    monkeypatch.setattr(trainer, "STEPS_BETWEEN_AVERAGES", 6)
+    monkeypatch.setattr(trainer, "tree_aggregate", averaging := Mock(wraps=trainer.tree_aggregate))
+    with sharded(examples, "id", ["target"], WIDTH) as shards:
+        ((fit,),) = train(shards, [replace(RECIPE, batch_size=8)], 1, Epoch(watch_gradients=True))
+    assert (averaging.call_count, fit.epoch, fit.totals["rows"]) == (3, 1, ROWS)
+
+
+def test_training_survives_the_loss_of_cached_shards(examples, monkeypatch):
+    monkeypatch.setattr(trainer, "SHARD_GROWTH_ROWS", 64)
+    with sharded(examples, "id", ["target"], WIDTH) as shards:
         *_, (undisturbed,) = train(shards, [RECIPE], 2)
         for (disturbed,) in train(shards, [RECIPE], 2):
             shards.examples.unpersist(blocking=True)

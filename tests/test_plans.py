@@ -7,8 +7,12 @@ import re
 import pytest
 
 from creditloom import jobs
-from creditloom.models.network import load_networks
+from creditloom.models.network import network_groups
+from creditloom.operators import joins
+from creditloom.operators.encoding import Encoder, Input
 from creditloom.plans.features.splits import in_splits
+from creditloom.plans.features.vectors import FeatureTable
+from creditloom.plans.policies.learning import stored_or_logged_transitions
 from creditloom.plans.scoring.saved_networks import classify, read_saved_models
 from creditloom.sources.tables import read_loans
 
@@ -37,6 +41,28 @@ def test_filters_reach_the_scan(spark, odd_dir, plan_of):
     assert "EqualTo(file_name,grid_results.json)" in plan_of(jobs.best_grid_run(spark, odd_dir))
 
 
+def test_the_label_filter_reaches_the_scan(spark, odd_dir, plan_of):
+    plan = plan_of(jobs.default_rate_by_purpose(spark, odd_dir))
+    assert re.search(r"PushedFilters: .*StringContains\(loan_status,Fully Paid\)", plan)
+
+
+def test_every_crowded_key_gets_the_slices_that_its_own_count_needs(spark):
+    counts = spark.range(3000).selectExpr("id AS key", f"id * {joins.ROWS_PER_SLICE} AS n")
+    assert sorted(row._slices for row in joins.slices_per_key(counts, "key").collect()) == list(range(2, 3000))
+
+
+def test_long_category_lists_are_joined_instead_of_searched(spark, plan_of):
+    encoder = Encoder(tuple(Input("purpose", str(number)) for number in range(1000)))
+    loans = spark.range(5).selectExpr("id AS loan_id", "0 AS target", "'train' AS split", "string(id) AS purpose")
+    plan = plan_of(FeatureTable.encode(loans, encoder).dense_rows)
+    assert nodes(plan, "BroadcastHashJoin") == 1 and "array_position" not in plan
+
+
+def test_policy_observations_stay_sparse(spark, odd_dir):
+    transitions = stored_or_logged_transitions(spark, odd_dir, None)
+    assert len(transitions.rows.first().observation["values"]) == 12 < transitions.encoder.width
+
+
 def test_one_split_is_read_alone(spark, odd_dir, plan_of):
     plan = plan_of(in_splits(jobs.load_or_make_splits(spark, odd_dir), "val"))
     assert re.search(r"PartitionFilters: .*split#\d+ = val", plan)
@@ -49,7 +75,7 @@ def test_top_values_are_cut_before_the_shuffle(spark, odd_dir, plan_of):
 def test_costly_steps_run_once(spark, odd_dir, plan_of):
     assert plan_of(jobs.grid_setting_comparison(spark, odd_dir)).count("from_json(") == 1
     assert nodes(plan_of(jobs.compare_saved_networks(spark, odd_dir)), "ArrowEvalPython") == 1
-    loans, networks = read_loans(spark, odd_dir), load_networks(read_saved_models(spark, odd_dir), "classifier")
+    loans, (networks,) = read_loans(spark, odd_dir), network_groups(read_saved_models(spark, odd_dir), "classifier")
     assert nodes(plan_of(classify(loans.distinct(), networks, "loan_id")), "ArrowEvalPython") == 1
 
 

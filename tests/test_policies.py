@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 from functools import partial
 from random import Random
 
@@ -61,6 +62,19 @@ def test_conservative_policy(spark, sample_dir, output):
     assert len(gradients) == 6 and all(row.grad_min < row.grad_mean < row.grad_max for row in gradients)
 
 
+def test_the_conservative_policy_beats_every_constant_on_a_large_holdout(spark, sample_dir):
+    test = jobs.train_conservative_policy(spark, sample_dir("sf0.1")).where("split = 'test'").toPandas()
+    constants = np.linspace(-1, 1, 41)
+    best_constant = min(conservative_loss(test, deny, approve) for deny in constants for approve in constants)
+    assert len(test) >= 4000
+    assert conservative_loss(test, test.q_deny, test.q_approve) < best_constant - 0.1
+
+
+def test_tuning_has_the_step_budget_of_training():
+    training, tuning = map(inspect.signature, (jobs.train_conservative_policy, jobs.tune_conservative_policy))
+    assert tuning.parameters["steps"].default == training.parameters["steps"].default == 10_000
+
+
 @pytest.mark.parametrize(
     "job",
     [

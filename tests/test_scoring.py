@@ -30,6 +30,13 @@ def test_scores(spark, odd_dir, networks, output):
     assert spark.read.parquet(f"{current_version(spark, output)}/scores/network_id=4").count() == odd_book.LOANS
 
 
+def test_networks_are_scored_and_evaluated_in_groups(spark, odd_dir, monkeypatch):
+    at_once = [records(job(spark, odd_dir)) for job in (jobs.score_saved_classifiers, jobs.evaluate_saved_classifiers)]
+    monkeypatch.setattr("creditloom.models.network.NETWORKS_PER_PASS", 1)
+    assert_same_rows(records(jobs.score_saved_classifiers(spark, odd_dir)), at_once[0])
+    assert_same_rows(records(jobs.evaluate_saved_classifiers(spark, odd_dir)), at_once[1])
+
+
 def test_decisions(spark, odd_dir, networks):
     decided = by_key(jobs.decide_with_saved_policy(spark, odd_dir), "loan_id")
     assert len(decided) == odd_book.LOANS

@@ -17,16 +17,18 @@ SETTINGS = {"grid": {1: Setting((8,), 0.1, 0.0, 64), 2: Setting((16,), 0.1, 0.01
 
 
 def test_study_resumes_where_it_stopped_and_starts_anew_for_new_extracts(spark, sample_dir, data, output, monkeypatch):
-    data.add("loan_csv_lines", brute_force.table(sample_dir("sf0.01"), "loan_csv_lines"))
+    lines = brute_force.table(sample_dir("sf0.01"), "loan_csv_lines")
+    data.add("loan_csv_lines", lines)
     with monkeypatch.context() as stopping, pytest.raises(Stop):
         stopping.setattr(study, "learn_conservative_policy", Stop.now)
         jobs.run_whole_study(spark, data.path, output, **SETTINGS)
 
     resumed = records(jobs.run_whole_study(spark, data.path, output, **SETTINGS))
     figures = {row["measure"]: row["value"] for row in resumed}
-    assert {row["stage"] for row in resumed if not row["skipped"]} == {"policy", "report"}
+    assert {row["stage"] for row in resumed if not row["skipped"]} == {"policy", "comparison", "report"}
     assert figures["best_run_index"] == 2 and figures["test_auc"] > 0.6
     assert figures["decisions"] == figures["train_loans"] + figures["val_loans"]
+    assert 0 < figures["disagreement_rate"] < 1 and figures["model_value"] != figures["policy_value"]
     (report,) = Path(output).glob("study-*/report/*/reports/*/part-*")
     assert '- Chosen setting: {"hidden_dims":[16],"dropout":0.1,"lr":0.01,"batch_size":32,' in report.read_text()
     assert f"- Test AUC: {figures['test_auc']:.4f}\n" in report.read_text()
@@ -35,10 +37,18 @@ def test_study_resumes_where_it_stopped_and_starts_anew_for_new_extracts(spark,
     again = records(jobs.run_whole_study(spark, data.path, output, **SETTINGS))
     assert again == [row | {"skipped": True} for row in resumed]
 
-    data.add("loan_csv_lines", [(999, 1, day(0), "id,loan_status"), (999, 2, day(0), "1,Fully Paid")])
     monkeypatch.setattr(study, "split_and_fit", Stop.now)
-    with pytest.raises(Stop):
-        jobs.run_whole_study(spark, data.path, output, **SETTINGS)
+    new_file = [(999, 1, day(0), "id,loan_status"), (999, 2, day(0), "1,Fully Paid")]
+    for studies, arrival in enumerate([[lines[0] | {"line_no": 10**6}], new_file], 2):
+        with pytest.raises(Stop):
+            jobs.run_whole_study(spark, data.add("loan_csv_lines", arrival), output, **SETTINGS)
+        assert len(list(Path(output).glob("study-*"))) == studies
+
+
+def test_command_line_takes_a_grid(spark, odd_dir, output):
+    grid = '[{"hidden_dims": [4], "dropout": 0, "lr": 0.01, "batch_size": 64, "epochs": 1}, [[3, 2], 0.1, 0.01, 32]]'
+    assert main(["grid_search_networks", odd_dir, "--grid", grid, "--epochs", "1", "--result", output]) == 0
+    assert dict(spark.read.parquet(output).select("run_index", "hidden_dims").collect()) == {1: [4], 2: [3, 2]}
 
 
 def test_command_line_runs_a_job_with_options(spark, odd_dir, output):

@@ -88,7 +88,7 @@ def test_one_outcome_only(spark, data):
 
 def test_the_grid_counts_with_its_last_option_fastest():
     assert len(GRID) == 24
-    assert (GRID[2], GRID[21]) == (((128, 64), 0.1, 0.001, 512), ((512, 256), 0.2, 0.001, 256))
+    assert (GRID[2], GRID[21]) == (Setting((128, 64), 0.1, 0.001, 512), Setting((512, 256), 0.2, 0.001, 256))
 
 
 def test_grid_search_resumes_with_the_missing_runs(spark, book_dir, features_dir, output, monkeypatch):
@@ -119,6 +119,33 @@ def test_grid_search_resumes_with_the_missing_runs(spark, book_dir, features_dir
     assert evaluated.test_auc == pytest.approx(best["test_auc"]) == runs[2]["refit_test_auc"]
 
 
+def test_runs_of_other_data_or_settings_are_never_reused(spark, book_dir, odd_dir, features_dir, output):
+    def search(data_dir, stored, setting):
+        return jobs.grid_search_networks(spark, data_dir, output, stored, [setting], epochs=1).first()
+
+    first = search(book_dir, features_dir, SMALL_GRID[3])
+    assert search(odd_dir, None, SMALL_GRID[3]).val_auc != first.val_auc
+    assert search(book_dir, features_dir, SMALL_GRID[2]._replace(epochs=2)).hidden_dims == [16, 8]
+    folder = current_version(spark, output)
+    (network,), best = brute_force.table(folder, "saved_models"), read_json(spark, f"{folder}/grid_best_metrics.json")
+    assert [len(layer["bias"]) for layer in network["layers"][:-1]] == best["best_config"]["hidden_dims"] == [16, 8]
+    assert best["best_config"]["epochs"] == 2
+
+
+def test_the_same_book_gives_the_same_fingerprint(spark, odd_dir):
+    assert len({saved_or_fresh_features(spark, odd_dir, None).fingerprint() for _ in range(2)}) == 1
+
+
+def test_every_run_of_the_full_grid_ranks_nearly_as_well_as_the_interest_rate(spark, book_dir, features_dir):
+    runs = by_key(jobs.grid_search_networks(spark, book_dir, None, features_dir), "run_index")
+    test = spark.read.parquet(f"{current_version(spark, features_dir)}/splits/split=test").toPandas()
+    (best,) = (run for run in runs.values() if run["is_best"])
+    assert sorted(runs) == list(range(1, 25)) and len(test) >= 1000
+    assert best["val_auc"] == max(run["val_auc"] for run in runs.values())
+    areas = [best["refit_test_auc"], *(run["test_auc"] for run in runs.values())]
+    assert min(areas) >= brute_force.auc(test.int_rate, test.target) - 0.05
+
+
 def test_unfinished_runs_continue_from_their_snapshot(spark, book_dir, features_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(progress, "SECONDS_BETWEEN_SNAPSHOTS", 0)
     table, started_from = saved_or_fresh_features(spark, book_dir, features_dir), []
