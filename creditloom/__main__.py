@@ -1,67 +1,8 @@
-"""Run one job: ``python -m creditloom JOB DATA_DIR [--option VALUE ...]``. Without arguments, list the jobs."""
+"""Run one job: ``python -m creditloom JOB DATA_DIR [--option VALUE ...]``."""
 
-from __future__ import annotations
-
-import argparse
-import inspect
-import json
-import logging
 import sys
-import textwrap
-from collections.abc import Sequence
-
-from creditloom.jobs import JOBS, SECTIONS
-from creditloom.session import build_session
-
-
-def _summary(job) -> str:
-    return " ".join(inspect.getdoc(job).split("\n\n")[0].split())
-
-
-def _job_list() -> str:
-    lines = []
-    for section, jobs in SECTIONS.items():
-        lines.append(f"\n{section}")
-        for job in jobs:
-            lines += textwrap.wrap(f"  {job.__name__:37}{_summary(job)}", 120, subsequent_indent=" " * 39)
-    return "\n".join(lines)
-
-
-def _job_parser(job) -> argparse.ArgumentParser:
-    """The job's keyword parameters as options. Those that are not text are given as JSON, such as 5 or '["dti"]'."""
-    parser = argparse.ArgumentParser(
-        f"creditloom {job.__name__}", description=inspect.getdoc(job), formatter_class=argparse.RawTextHelpFormatter
-    )
-    _, source, *parameters = inspect.signature(job).parameters.values()
-    parser.add_argument(source.name, help="where the input lies")
-    for parameter in parameters:
-        parser.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
-            type=str if parameter.annotation.startswith("str") else json.loads,
-            default=argparse.SUPPRESS,
-            help=textwrap.shorten(f"default: {json.dumps(parameter.default)}", 90),
-        )
-    parser.add_argument("--result", help="new Parquet path for the job's result; without it the first rows are shown")
-    parser.add_argument("--local-cores", type=int, help="run on this machine with so many cores")
-    return parser
-
-
-def main(arguments: Sequence[str]) -> int:
-    if not arguments or arguments[0] not in JOBS:
-        print(__doc__, _job_list(), sep="\n")
-        return 0 if set(arguments) <= {"-h", "--help"} else 2
-    job = JOBS[arguments[0]]
-    options = vars(_job_parser(job).parse_args(arguments[1:]))
-    result_path, local_cores = options.pop("result"), options.pop("local_cores")
-    logging.basicConfig(format="%(asctime)s %(message)s")
-    logging.getLogger("creditloom").setLevel(logging.INFO)
-    result = job(build_session(local_cores), **options)
-    if result_path:
-        result.write.parquet(result_path)
-    else:
-        result.show(30, truncate=60)
-    return 0
 
+from creditloom.command_line import main
 
 if __name__ == "__main__":
     sys.exit(main(sys.argv[1:]))

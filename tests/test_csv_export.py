@@ -14,7 +14,8 @@ from creditloom.sources.versions import current_version
 from tests import brute_force
 from tests.tables import INF, by_key, records
 
-TEXTS = ["a\nb", "a\r\nb", "a\rb", "\n", ' "quoted", ', '"', '""', "back\\", '\\"', " ", "n/a", "nan", "#é漢", "x" * 99_999]
+TEXTS = ["a\nb", "a\r\nb", "a\rb", "\n", ' "quoted", ', '"', '""', "back\\", '\\"']
+TEXTS += [" ", "n/a", "nan", "#é漢", "x" * 99_999]
 
 
 def write_export(path: Path, rows: list[dict], line_end: str = "\n", encoding: str = "utf-8") -> str:
@@ -47,7 +48,7 @@ def test_files_without_ids_are_matched_by_name_and_numbered_repeatably(spark, tm
     with (folder / "b.csv").open("a") as file:
         file.write("1,too short\n1,2,3,too long\n")
     loaded = jobs.import_csv_export(spark, f"{tmp_path}/absent", output, [str(folder)])
-    expected = [(0, "Fully Paid", 1.5, 7.0, None), (1, "Fully Paid", 1.5, 7.0, None), (2, "Charged Off", None, None, "8x")]
+    expected = [(row, "Fully Paid", 1.5, 7.0, None) for row in (0, 1)] + [(2, "Charged Off", None, None, "8x")]
     assert sorted(loaded.collect()) == sorted(jobs.import_csv_export(spark, str(folder)).collect()) == expected
 
     stored = current_version(spark, output)

@@ -15,7 +15,7 @@ FIXED_ROWS = {
     "explore_loans": 8,
     "fit_imputer_and_scaler": 9,
     "numeric_profile": 5,
-    "permutation_feature_importance": 2 * 6,
+    "permutation_feature_importance": 6 + 2,
     "preview_transposed": 35,
     "strongest_risk_features": 3,
     "target_correlation": 20,

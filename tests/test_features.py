@@ -106,8 +106,8 @@ def test_a_saved_assignment_is_kept_through_training_evaluation_and_decisions(sp
     assert decided.keys() == made.keys() - test_loans
     trained = jobs.train_early_stopped_network(spark, odd_dir, f"{tmp_path}/model", output, max_epochs=1)
     assert by_key(trained.select("loan_id", "target", "split"), "loan_id") == made
-    assert jobs.evaluate_saved_classifiers(spark, odd_dir, None, f"{tmp_path}/model", output).first().n == len(test_loans)
-    assert jobs.evaluate_saved_classifiers(spark, odd_dir, features_dir=output).first().n == len(test_loans)
+    for models_dir in (f"{tmp_path}/model", None):
+        assert jobs.evaluate_saved_classifiers(spark, odd_dir, None, models_dir, output).first().n == len(test_loans)
     assert by_key(jobs.load_or_make_splits(spark, odd_dir, output), "loan_id") == made
     assert current_version(spark, output) == version
 

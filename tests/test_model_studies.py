@@ -18,7 +18,8 @@ from tests.tables import by_key, records
 
 
 def exact_probabilities(training: list[dict], scored: list[dict], inputs: list[dict]) -> np.ndarray:
-    design, others = (brute_force.matrix([*brute_force.encode(x, inputs), 1] for x in own) for own in (training, scored))
+    vectors = brute_force.matrix([*brute_force.encode(loan, inputs), 1] for loan in training + scored)
+    design, others = np.split(vectors, [len(training)])
     targets, penalty = np.array([loan["target"] for loan in training]), np.diag([1.0] * len(inputs) + [0.0])
     weights = np.zeros(len(inputs) + 1)
     for _ in range(12):

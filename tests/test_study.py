@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from creditloom import jobs
-from creditloom.__main__ import main
+from creditloom.command_line import main
 from creditloom.models.settings import Setting
 from creditloom.plans import study
 from tests import brute_force
