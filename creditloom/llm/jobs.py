@@ -167,3 +167,11 @@ def pseudonymize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace the personal data in every text by surrogates, and say how many mentions of which kinds there were."""
     rewritten = pii.replace_personal_data(read_corpus_table(spark, data_dir), surrogate_secret(spark))
     return rewritten.select("doc_id", "text", F.size("pii_kinds").cast("long").alias("n_replaced"), "pii_kinds")
+
+
+SECTIONS = {
+    "Filtering": [identify_document_languages, rate_document_quality, score_document_toxicity],
+    "Duplicates and leaks": [group_near_duplicates, remove_repeated_passages, find_benchmark_overlap],
+    "Privacy": [pseudonymize_documents],
+    "Tokens and shards": [bpe_round_trip, count_document_tokens, shard_documents],
+}

@@ -6,8 +6,9 @@ from collections import defaultdict
 
 import pytest
 
-from creditloom.llm import decontamination, jobs, sieve
+from creditloom.llm import decontamination, jobs, sieve, sql
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose
+from tests.tables import assert_matches_sql
 
 QUESTION = prose(50, 25)
 ITEMS = [
@@ -62,12 +63,15 @@ def test_the_job_equals_looking_up_every_stretch(spark, corpus_dir, corpus_rows)
     found = slide(corpus_rows, jobs.read_corpus_table(spark, corpus_dir, "benchmark").collect())
     expected = [(id_, words, len(hit), len(leaked), digest(leaked), bool(hit)) for id_, words, hit, leaked in found]
     assert any(row[-1] for row in expected)
-    assert bag(jobs.find_benchmark_overlap(spark, corpus_dir)) == bag(expected)
+    overlap = jobs.find_benchmark_overlap(spark, corpus_dir)
+    assert bag(overlap) == bag(expected)
+    assert_matches_sql(overlap, sql.BENCHMARK_OVERLAP, corpus_dir)
 
 
 def test_odd_rows_and_items_with_a_full_sieve_and_no_broadcasts(spark, as_if_large, monkeypatch):
     def spans(hit):
-        return list(zip(sorted(at for at in hit if at - 1 not in hit), sorted(at + 1 for at in hit if at + 1 not in hit)))
+        after_hit = {at + 1 for at in hit}
+        return list(zip(sorted(hit - after_hit), sorted(after_hit - hit)))
 
     monkeypatch.setattr(sieve, "MAX_SLOTS", 1)
     rows = ODD_ROWS + LEAKS

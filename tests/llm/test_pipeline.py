@@ -12,7 +12,9 @@ from tests.llm.corpus import ODD_ROWS, bag, documents, prose
 TOXIC = [(id_, f"{prose(id_, 60)} grumpish zorgling") for id_ in range(100, 140)]
 CLEAN = [(id_, prose(id_, 60)) for id_ in range(140, 300)]
 QUESTION = prose(1000, 20)
-COPY, LEAK, PRIVATE = (300, prose(140, 60).upper()), (301, f"{prose(301, 60)} {QUESTION}"), (302, "Ask Elizabeth Quill.")
+COPY = (300, prose(140, 60).upper())
+LEAK = (301, f"{prose(301, 60)} {QUESTION}")
+PRIVATE = (302, "Ask Elizabeth Quill.")
 
 
 def write_corpus(spark, folder, rows, labels, items) -> str:

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import zlib
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -20,13 +21,14 @@ LABELS = "doc_id bigint, toxic int"
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(id_, f"{prose(id_, 60)} {INSULT * (id_ % 5 == 0)} {prose(-id_ - 999, 60)}") for id_ in range(100, 400)]
-    labels = [(id_, int(id_ % 5 == 0)) for id_, _ in rows] + [(100, 0), (101, None), (102, 7), (None, 1), (1, 0), (2, 0)]
+    labels = [(id_, int(id_ % 5 == 0)) for id_, _ in rows]
+    labels += [(100, 0), (101, None), (102, 7), (None, 1), (1, 0), (2, 0)]
     return toxicity.fit_toxicity(documents(spark, rows + ODD_ROWS), spark.createDataFrame(labels, LABELS))
 
 
 def best_then_both_sides(scores: list[int], start: int, end: int) -> list[tuple]:
     """The definition: the best segment, the shortest on a tie, and then the same to its left and to its right."""
-    ranked = ((sum(scores[left:right]), left - right, left) for left in range(start, end) for right in range(left, end + 1))
+    ranked = ((sum(scores[left:right]), left - right, left) for left, right in combinations(range(start, end + 1), 2))
     score, shortness, left = max(ranked, default=(0, 0, 0))
     if score <= 0:
         return []
