@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.functions.json_documents import constant
 from creditloom.operators.ranking import number_rows
-from creditloom.sources.tables import local_table
 
 LEVELS = ("region", "rack", "shard")
 
@@ -46,12 +46,11 @@ def assign_shards(docs: DataFrame, tree: Sequence[Shard], column: str = "shard",
         raise ValueError("A tree needs at least one shard, and each shard only once")
     if not all(0 < leaf.weight < math.inf for leaf in tree):
         raise ValueError("Shard weights must be positive and finite")
-    placed = docs.select(F.struct("*").alias("row"), F.lit(0).alias("root"))
+    placed = docs.select(F.struct("*").alias("row"), F.lit(0).alias("node"))
     for depth, level in enumerate(LEVELS):
-        above = ["root", *LEVELS[:depth]]
-        draw = [F.lit(seed), F.lit(level), F.col("row.doc_id").cast("long"), *above]
-        children = F.broadcast(_children(docs, tree, depth))
-        placed = placed.join(children, above).select("row", *above, _earliest(draw).alias(level))
+        draw = [F.lit(seed), F.lit(level), F.col("row.doc_id").cast("long"), *LEVELS[:depth]]
+        placed = placed.withColumn("child", _earliest(_children(tree, depth)[F.col("node")], draw))
+        placed = placed.withColumns({level: F.col("child.number"), "node": F.col("child.node")})
     return placed.select(_with_field(column, F.col("shard"))).select("row.*")
 
 
@@ -77,24 +76,23 @@ def write_shards(docs: DataFrame, tree: Sequence[Shard], path: str, seed: int =
     numbered.sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
 
 
-def _children(docs: DataFrame, tree: Sequence[Shard], depth: int) -> DataFrame:
-    """One row per node above a level, with the numbers and total weights of its children."""
-    weights: dict[tuple, dict[int, float]] = defaultdict(lambda: defaultdict(float))
-    for leaf in sorted(tree, key=lambda leaf: leaf.shard):
-        path = (0, leaf.region, leaf.rack, leaf.shard)
-        weights[path[: depth + 1]][path[depth + 1]] += leaf.weight
-    above = ["root", *LEVELS[:depth]]
-    rows = [{**dict(zip(above, parent)), "children": list(own.items())} for parent, own in weights.items()]
-    columns = [*(f"{name} int" for name in above), "children array<struct<number int, weight double>>"]
-    return local_table(docs.sparkSession, rows, ", ".join(columns))
+def _children(tree: Sequence[Shard], depth: int) -> Column:
+    """For each node above a level, its children: their ``number``, total ``weight`` and place ``node`` in the level."""
+    weights: dict[tuple, float] = defaultdict(float)
+    for *path, weight in sorted(map(astuple, tree)):
+        weights[tuple(path[: depth + 1])] += weight
+    families = defaultdict(list)
+    for node, (path, weight) in enumerate(weights.items()):
+        families[path[:-1]].append({"number": path[-1], "weight": weight, "node": node})
+    return constant(list(families.values()), "array<array<struct<number int, weight double, node int>>>")
 
 
-def _earliest(draw: Sequence[Column | str]) -> Column:
+def _earliest(children: Column, draw: Sequence[Column | str]) -> Column:
     def wait(child: Column) -> Column:
         uniform = (F.shiftrightunsigned(F.xxhash64(*draw, child["number"]), 12) + 0.5) / 2.0**52
-        return F.struct((-F.log(uniform) / child["weight"]).alias("wait"), child["number"].alias("number"))
+        return F.struct((-F.log(uniform) / child["weight"]).alias("wait"), child.alias("child"))
 
-    return F.array_min(F.transform("children", wait))["number"]
+    return F.array_min(F.transform(children, wait))["child"]
 
 
 def _with_field(name: str, value: Column) -> Column:
