@@ -21,6 +21,8 @@ from creditloom.llm.words import Words, binary_array, offsets_of, text_bytes
 
 # The pre-tokens of the public 50k byte-level vocabularies: contractions, letters, digits, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Bounds a task's memory. A bucket with more distinct words merges some of its rarest ones again.
+REMEMBERED_WORDS = 2**20
 
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
@@ -44,7 +46,7 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
     return map_distinct_words(
         docs,
         split=lambda texts: pre_tokens(texts, pattern),
-        new_evaluator=lambda: functools.cache(functools.partial(merge_bytes, shared.value)),
+        new_evaluator=lambda: functools.lru_cache(REMEMBERED_WORDS)(functools.partial(merge_bytes, shared.value)),
         finish=lambda token_ids: {"token_ids": token_ids},
         columns="token_ids array<int>",
     )

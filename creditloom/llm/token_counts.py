@@ -20,6 +20,8 @@ COST_UNITS = 10**6
 # What a byte of an unknown character costs beyond the rarest piece, in nats.
 FALLBACK_PENALTY = 10
 STEM_STEP = 4
+# Bounds a task's memory. A trie with more nodes starts afresh, which costs time but changes no count.
+MAX_TRIE_NODES = 2**20
 
 
 def read_piece_scores(path: str | Path) -> dict[bytes, float]:
@@ -87,6 +89,8 @@ class ScoredTrie:
 
     def insert(self, word: bytes) -> list[int]:
         """Add a word, scoring only the nodes that are new, and give the token count at its last node."""
+        if len(self.forward) > MAX_TRIE_NODES:
+            self.children, self.forward = {}, self.forward[:1]
         node, path = 0, self.forward[:1]
         for value in word:
             node = self.children.setdefault(node << 8 | value, len(self.forward))

@@ -27,6 +27,8 @@ from creditloom.session import shuffle_width
 
 PARCEL_COLUMNS = "block bigint, bucket int, lengths binary, content binary, positions binary"
 COMPRESSION_LEVEL = 3
+# With more buckets, a row would hold too few of a block's words to be worth compressing.
+MAX_BUCKETS = 8192
 
 
 def map_distinct_words(
@@ -43,7 +45,7 @@ def map_distinct_words(
     answers. ``finish`` gets one list per document, with the numbers of all its words in order. Words for which
     ``route`` gives the same hash meet in one bucket.
     """
-    buckets = shuffle_width(docs.sparkSession)
+    buckets = min(shuffle_width(docs.sparkSession), MAX_BUCKETS)
     columns = f"doc_id bigint, {columns}"
     parcel_schema, result_schema = arrow_schema(PARCEL_COLUMNS), arrow_schema(columns)
 

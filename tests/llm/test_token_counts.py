@@ -41,6 +41,13 @@ def test_a_shared_prefix_is_scored_once():
     assert len(trie.forward) == 1 + len("walked") + len("s")
 
 
+def test_a_full_trie_starts_afresh_with_the_same_counts(monkeypatch):
+    monkeypatch.setattr(token_counts, "MAX_TRIE_NODES", 4)
+    trie = token_counts.ScoredTrie(token_counts.piece_costs({b"ab": -1.0}))
+    assert [trie.insert(word) for word in (b"ababa", b"abc", b"ab")] == [[3], [2], [1]]
+    assert len(trie.forward) == 1 + len("abc")
+
+
 def test_the_job_comes_close_to_the_vocabularys_own_tokenizer(spark, corpus_dir, corpus_rows):
     model = sentencepiece.SentencePieceProcessor(model_file=str(jobs.tokenizer_file(jobs.PIECES_FILE)))
     counted = jobs.count_document_tokens(spark, corpus_dir).collect()
