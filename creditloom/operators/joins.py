@@ -60,14 +60,16 @@ def lookup(
         return facts.join(F.broadcast(table), key, how)
     if key_counts is None:
         key_counts = estimated_counts(facts if key_source is None else key_source, key)
-    crowded = slices_per_key(key_counts, key)
+    # A hash depends on the type, and the join may compare keys of different types.
+    typed_key = F.col(key).try_cast(dict(facts.dtypes)[key])
+    crowded = slices_per_key(key_counts.withColumn(key, typed_key), key)
     if crowded is None and how in ("inner", "left_semi"):
         return facts.join(table, key, how)
 
     def with_slices(side: DataFrame) -> DataFrame:
         if crowded is None:
             return side.withColumn("_slices", F.lit(1))
-        marked = side.withColumn("_hash", F.xxhash64(key)).join(F.broadcast(crowded), "_hash", "left")
+        marked = side.withColumn("_hash", F.xxhash64(typed_key)).join(F.broadcast(crowded), "_hash", "left")
         return marked.withColumn("_slices", F.coalesce("_slices", F.lit(1))).drop("_hash")
 
     dealt = F.xxhash64(F.lit("slice"), identity or F.spark_partition_id())

@@ -38,6 +38,7 @@ class KeyedTable:
     ):
         self.spark, self.path, self.keys, self.order, self.ranged_by = spark, path, keys, order, ranged_by
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._after_last_upsert: dict[int, str] | None = None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> KeyedTable:
@@ -50,7 +51,7 @@ class KeyedTable:
 
     @property
     def upserts(self) -> int:
-        return max(_live_parts(self.spark, self.path), default=0)
+        return max(self._parts(), default=0)
 
     def holds_batch(self, batch_id: int) -> bool:
         """Whether a stream's batch is stored already. Batches count from 0, and each is one upsert."""
@@ -58,23 +59,26 @@ class KeyedTable:
 
     def live_folders(self) -> list[str]:
         """The parts that make up the table, oldest first. All others are folded into these and may be pruned."""
-        return list(_live_parts(self.spark, self.path).values())
+        return list(self._parts().values())
 
     def upsert(self, changes: DataFrame, batch_id: int | None = None) -> None:
         """Store changes that hold each key once. A stream's batch that is already stored is passed over."""
-        parts = _live_parts(self.spark, self.path)
+        parts = self._parts()
         number = max(parts, default=0) + 1
         if batch_id is not None and batch_id + 1 < number:
             return
-        folded = [self._scan([folder]) for own, folder in parts.items() if own > number - _span(number)]
+        staying = {own: folder for own, folder in parts.items() if own <= number - _span(number)}
+        folded = [self._scan([folder]) for own, folder in parts.items() if own not in staying]
         rows = self._merge([*folded, changes.select(*self.schema.names)])
         layout = dict(schema=self.schema.jsonValue(), keys=self.keys, order=self.order, ranged_by=self.ranged_by)
+        self._after_last_upsert = None
         with publish(self.spark, self.path, number) as folder:
             if self.ranged_by:
                 write_in_ranges(rows, folder, self.ranged_by, self.keys)
             else:
                 rows.write.parquet(folder)
             files.write_json(self.spark, f"{folder}/{LAYOUT_FILE}", layout)
+        self._after_last_upsert = staying | {number: folder}
 
     def read(self) -> DataFrame:
         return self._merge([self._scan([folder]) for folder in self.live_folders()])
@@ -93,6 +97,10 @@ class KeyedTable:
         touched = paths_holding(wanted.select(self.ranged_by), self.live_folders())
         return self._merge([self._scan(paths) for paths in touched if paths], matching)
 
+    def _parts(self) -> dict[int, str]:
+        """The table's one writer knows the parts after an upsert that ended well. In any other case, storage tells."""
+        return self._after_last_upsert or _live_parts(self.spark, self.path)
+
     def _scan(self, paths: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
@@ -109,7 +117,7 @@ class KeyedTable:
 
 
 def _live_parts(spark: SparkSession, path: str) -> dict[int, str]:
-    """The live folders by number, oldest first. They always come from storage, and no folded part is probed."""
+    """The live folders by number, oldest first, from one listing. No folded part is probed."""
     folders, parts = version_folders(spark, path), {}
     number = next((own for own in reversed(folders) if first_published(spark, folders[own])), 0)
     while number:

@@ -155,6 +155,11 @@ def test_lookup_equals_a_plain_join_and_spreads_a_crowded_key(spark, as_if_large
     assert max(tasks.values()) < 500
 
 
+def test_lookup_matches_crowded_keys_of_different_types(spark, as_if_large):
+    facts = spark.range(300).selectExpr("id", "int(id % 2) AS key")
+    assert joins.lookup(facts, spark.range(2).toDF("key"), "key", identity="id").count() == 300
+
+
 def test_lookup_can_exclude_a_crowded_key(spark, as_if_large):
     facts = spark.range(300).withColumn("key", F.nullif(F.col("id") % 3, F.lit(2)))
     kept = joins.lookup(facts, spark.range(1).toDF("key"), "key", identity="id", how="left_anti")
