@@ -31,7 +31,7 @@ from creditloom.llm.documents import SideTable, arrow_schema, ids_and_texts, row
 from creditloom.llm.suffix_index import IndexFamily
 from creditloom.llm.words import ODD_MULTIPLIER, blocks, offsets_of, run_starts, text_bytes
 from creditloom.session import shuffle_width
-from creditloom.sources.workspace import stage_measured
+from creditloom.sources.workspace import stage
 
 MIN_BYTES = 200
 ANCHOR_BYTES = 8
@@ -193,17 +193,27 @@ def _segmented(pieces: DataFrame, segment: int, width: int) -> DataFrame:
     return collapsed.withColumn("core", F.xxhash64(floor, F.substring("piece", lead - floor + 1, width - offsets + 1)))
 
 
-def _uncrowded(pieces: DataFrame, width: int) -> tuple[DataFrame, int]:
-    """The distinct pieces, cut until no core has too many, and a bound on their bytes."""
+def _undecided(pieces: DataFrame, width: int) -> tuple[DataFrame, int]:
+    """The distinct pieces that have to be compared, cut until no core has too many, and their bytes.
+
+    Where every piece of a core has copies, all of its windows are known to repeat.
+    """
     settled, total_bytes, segment = [], 0, _reach(width)
     while True:
-        pieces, measured = stage_measured(_segmented(pieces, segment, width), size=F.sum(F.length("piece")))
-        total_bytes += measured["size"] or 0
-        crowded = SideTable.stage(pieces.groupBy("core").count().where(F.col("count") > CORE_PIECES).select("core"))
-        if not crowded.rows or segment == 1:
-            return functools.reduce(lambda left, right: left.unionByName(right), settled, pieces), total_bytes
-        settled.append(crowded.join_to(pieces, "core", "left_anti"))
-        pieces, segment = crowded.join_to(pieces, "core", "left_semi"), math.ceil(segment / SPLIT_FACTOR)
+        pieces = stage(_segmented(pieces, segment, width))
+        cores = pieces.groupBy("core").agg(
+            (F.count("start") > 0).alias("undecided"),
+            ((F.count("*") > CORE_PIECES) & F.lit(segment > 1)).alias("crowded"),
+            F.sum(F.length("piece")).alias("size"),
+        )
+        cores = SideTable.stage(cores.where("undecided"))
+        sizes = dict(cores.table.groupBy("crowded").sum("size").collect())
+        pieces = cores.join_to(pieces, "core")
+        settled.append(pieces.where("not crowded"))
+        total_bytes += sizes.get(False, 0)
+        if True not in sizes:
+            return functools.reduce(DataFrame.unionByName, settled), total_bytes
+        pieces, segment = pieces.where("crowded"), math.ceil(segment / SPLIT_FACTOR)
 
 
 def _unique_windows(pieces: DataFrame, width: int) -> DataFrame:
@@ -228,6 +238,6 @@ def _unique_windows(pieces: DataFrame, width: int) -> DataFrame:
         shifts = origins - offsets[rows]
         yield _with_owners(owners, rows, {"start": starts + shifts, "end": ends + shifts}, schema).filter(origins >= 0)
 
-    pieces, size_bytes = _uncrowded(pieces, width)
+    pieces, size_bytes = _undecided(pieces, width)
     tasks = max(shuffle_width(pieces.sparkSession), math.ceil(size_bytes / TASK_BYTES))
     return pieces.repartition(tasks, "core").mapInArrow(search, RANGE_COLUMNS)
