@@ -16,7 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.documents import SideTable, block_function, ids_and_texts, in_small_batches, keyed_rows, row_key
+from creditloom.llm.documents import (
+    SideTable,
+    block_function,
+    broadcast,
+    ids_and_texts,
+    in_small_batches,
+    keyed_rows,
+    row_key,
+)
 from creditloom.llm.sieve import Sieve
 from creditloom.llm.words import Words, blocks, byte_class, expand_ranges, hash_runs, list_array, split_words
 from creditloom.sources.workspace import stage
@@ -69,7 +77,7 @@ def _sizes_and_hits(docs: DataFrame, benchmark: DataFrame, window_words: int) ->
     lengths = windows.table.agg(F.collect_set(F.least("width", F.lit(SHINGLE_WORDS)))).first()[0]
     prefixes = _prefixes(docs, windows, lengths)
 
-    sieve = docs.sparkSession.sparkContext.broadcast(Sieve.of(prefixes.table, "shingle", prefixes.rows))
+    sieve = broadcast(docs, Sieve.of(prefixes.table, "shingle", prefixes.rows))
     probe = block_function(lambda texts: _probes(_words(texts), sieve.value, lengths, window_words), PROBE_COLUMNS)
     probed = stage(ids_and_texts(docs).select(row_key(), probe("text").alias("found")).select("key", "found.*"))
 
@@ -89,7 +97,7 @@ def _prefixes(docs: DataFrame, windows: SideTable, lengths: Sequence[int]) -> Si
     """For each distinct window, the ``shingle`` that is rarest in the whole corpus and its ``offset``."""
     distinct = windows.table.select("phrase", "width", "shingles").distinct()
     members = distinct.select("phrase", "width", F.posexplode("shingles").alias("offset", "shingle"))
-    sieve = docs.sparkSession.sparkContext.broadcast(Sieve.of(members, "shingle", 2 * windows.rows))
+    sieve = broadcast(docs, Sieve.of(members, "shingle", 2 * windows.rows))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -65,6 +67,19 @@ class SideTable:
         return SideTable(self.table.withColumnsRenamed(names), self.rows, self.size_bytes)
 
 
+@dataclass(frozen=True)
+class _ByValue:
+    value: Any
+
+    def __reduce__(self):
+        return pickle.loads, (cloudpickle.dumps(self.value),)
+
+
+def broadcast(table: DataFrame, value: Any) -> Broadcast:
+    """Send a value of bounded size to the table's executors, together with the code of its class."""
+    return table.sparkSession.sparkContext.broadcast(_ByValue(value))
+
+
 def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.documents import block_function, ids_and_texts
+from creditloom.llm.documents import block_function, broadcast, ids_and_texts
 from creditloom.llm.samples import bounded_sample, text_sizes
 from creditloom.llm.words import (
     expand_ranges,
@@ -109,7 +109,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     0. Ties go to the language with more training texts, then to the first by name. Other columns are ignored, and an
     empty table gives an empty one.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(docs, model)
     predict = block_function(lambda texts: shared.value.predict(texts), "lang_pred string, score double")
     return ids_and_texts(docs).select("doc_id", predict("text").alias("found")).select("doc_id", "found.*")
 

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.documents import SideTable, block_function, ids_and_texts, in_small_batches
+from creditloom.llm.documents import SideTable, block_function, broadcast, ids_and_texts, in_small_batches
 from creditloom.llm.samples import Sample, bounded_sample, text_sizes
 from creditloom.llm.segments import ChanceModel, maximal_segments
 from creditloom.llm.words import Words, blocks, hash_strings, letter_words, list_array, run_starts
@@ -116,7 +116,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, sample_bytes: int = SAMPLE_
     lexicon = _fit_lexicon(sample.texts)
     if len(sample.population) < 2:
         return ToxicityModel(lexicon, ChanceModel(1.0, 1.0), math.inf if 1 in sample.population else -math.inf, 0.0)
-    shared = docs.sparkSession.sparkContext.broadcast(lexicon)
+    shared = broadcast(docs, lexicon)
 
     def best_score(words: Words, label: int) -> np.ndarray:
         no_floors = np.full(len(words.counts), np.inf)
@@ -145,7 +145,7 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHO
 
 
 def _scored(docs: DataFrame, model: ToxicityModel) -> Column:
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    shared = broadcast(docs, model)
     return block_function(lambda texts: shared.value.predict(texts), SCORE_COLUMNS)("text")
 
 
