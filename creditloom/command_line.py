@@ -6,7 +6,6 @@ import argparse
 import inspect
 import json
 import logging
-import sys
 import textwrap
 from collections.abc import Callable, Mapping, Sequence
 

@@ -32,7 +32,9 @@ def shared_folder(spark: SparkSession) -> str:
         return named.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="creditloom-"))
+    own_folder = f"file:{tempfile.mkdtemp(prefix='creditloom-')}"
+    files.remove_at_exit(spark, own_folder)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 
