@@ -1,7 +1,8 @@
 """From raw documents to training tokens: drop toxic, duplicate and leaked texts, hide personal data, and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder with the side tables
-``labels`` and ``benchmark``. All stages but the last return the columns of the documents.
+``labels`` and ``benchmark``. All stages but the last return the columns of the documents, whatever their names.
+Every stage reads whole texts, takes nulls in any column, and gives an empty table for an empty one.
 """
 
 from __future__ import annotations
@@ -14,19 +15,22 @@ from creditloom.sources.workspace import stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Learn from the labelled documents and drop each row that scores 0.3 or more. Null and empty texts stay."""
     return toxicity.drop_toxic(docs, toxicity.fit_toxicity(docs, jobs.toxicity_training_labels(spark, data_dir)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep the row with the smallest id of each group. Repeated rows are a group, as are all wordless texts."""
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop each row that holds ten words in a row of a benchmark item, or all of a shorter one. Empty texts stay."""
     return decontamination.drop_contaminated(docs, jobs.read_corpus_table(spark, data_dir, "benchmark"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Rewrite the texts that hold personal data, and keep their ``n_chars`` true."""
+    """Rewrite the texts that hold personal data, and keep their ``n_chars`` true. No row is dropped."""
     folded = docs.select("doc_id", "text", F.struct("*").alias("original"))
     row = F.col("original").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
@@ -36,6 +40,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Give each row its token ids, their number, and digests of the ids and of their decoding. Null text is empty."""
     return jobs.tokenized(docs)
 
 
