@@ -40,7 +40,9 @@ def assign_shards(docs: DataFrame, tree: Sequence[Shard], column: str = "shard",
     on another child, so a row moves only into or out of a subtree whose weight changed. A shard that opens a new
     region therefore takes rows only into itself; one that joins a rack also draws some rows to its neighbours.
 
-    Nothing is shuffled. Rows with the same id share a shard, as do all rows without one. Texts are not read.
+    Nothing is shuffled. Rows with the same id share a shard, as do all rows without one, and repeated rows all stay.
+    Texts are not read, so null, empty and long ones make no difference. Other columns are kept whatever their names,
+    and an empty table gives an empty one.
     """
     if not tree or len({leaf.shard for leaf in tree}) < len(tree):
         raise ValueError("A tree needs at least one shard, and each shard only once")
