@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.documents import SideTable, arrow_schema, ids_and_texts, row_key
+from creditloom.llm.documents import ARROW_BATCH_BYTES, SideTable, arrow_schema, ids_and_texts, row_key
 from creditloom.llm.suffix_index import IndexFamily
 from creditloom.llm.words import ODD_MULTIPLIER, blocks, offsets_of, run_starts, text_bytes
 from creditloom.session import shuffle_width
@@ -46,12 +46,13 @@ PIECE_COLUMNS = "doc_id bigint, text_hash bigint, start int, lead int, piece bin
 RANGE_COLUMNS = "doc_id bigint, text_hash bigint, start int, end int"
 
 
-def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, task_bytes: int = TASK_BYTES) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the removed byte ``spans`` and the remaining bytes, ``kept``.
 
     A byte is removed if it lies in a string of ``min_bytes`` UTF-8 bytes that also starts anywhere else, in the same
     text or another. Overlaps count and every occurrence goes, so there is no tie to break. Spans are maximal and
-    count from 0, their end excluded. They may cut a character, which is why ``kept`` is binary.
+    count from 0, their end excluded. They may cut a character, which is why ``kept`` is binary. A task indexes about
+    ``task_bytes`` of text, in some twelve times as much memory; raise it for fewer tasks on large executors.
 
     Every input row gives one row, also where ids are null; repeated rows are copies of each other. A null text is
     empty, and a text shorter than ``min_bytes`` stays whole. Other columns are ignored, and an empty table gives an
@@ -65,7 +66,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     all_windows = long_enough.select("key", F.lit(0).alias("start"), (size - min_bytes + 1).alias("end"))
 
     suspect = _without(all_windows, _runs_with_unique_cores(long_enough, min_bytes))
-    unique = _unique_windows(_pieces(suspect.join_to(texts, "key"), min_bytes), min_bytes)
+    unique = _unique_windows(_pieces(suspect.join_to(texts, "key"), min_bytes), min_bytes, task_bytes)
     repeated = _without(suspect.table.select("key", F.inline("ranges")), unique)
 
     spans = _covered_bytes(F.coalesce("ranges", F.array()), min_bytes)
@@ -161,7 +162,7 @@ def _pieces(suspect_texts: DataFrame, width: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for found in batched(of_batch(batch), 1 + TASK_BYTES // (2 * width)):
+            for found in batched(of_batch(batch), 1 + ARROW_BATCH_BYTES // (2 * width)):
                 rows, starts, leads, pieces = zip(*found)
                 yield _with_owners(batch, rows, {"start": starts, "lead": leads, "piece": pieces}, schema)
 
@@ -216,7 +217,7 @@ def _undecided(pieces: DataFrame, width: int) -> tuple[DataFrame, int]:
         pieces, segment = pieces.where("crowded"), math.ceil(segment / SPLIT_FACTOR)
 
 
-def _unique_windows(pieces: DataFrame, width: int) -> DataFrame:
+def _unique_windows(pieces: DataFrame, width: int, task_bytes: int) -> DataFrame:
     """The ranges of the pieces' windows that equal no other window."""
     schema = arrow_schema(RANGE_COLUMNS)
 
@@ -239,5 +240,5 @@ def _unique_windows(pieces: DataFrame, width: int) -> DataFrame:
         yield _with_owners(owners, rows, {"start": starts + shifts, "end": ends + shifts}, schema).filter(origins >= 0)
 
     pieces, size_bytes = _undecided(pieces, width)
-    tasks = max(shuffle_width(pieces.sparkSession), math.ceil(size_bytes / TASK_BYTES))
+    tasks = max(shuffle_width(pieces.sparkSession), math.ceil(size_bytes / task_bytes))
     return pieces.repartition(tasks, "core").mapInArrow(search, RANGE_COLUMNS)
