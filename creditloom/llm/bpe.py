@@ -5,14 +5,15 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.llm.documents import in_small_batches
@@ -25,17 +26,31 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 REMEMBERED_WORDS = 2**20
 
 
+class DerivedColumn(NamedTuple):
+    """A column's name and SQL type, and the function that makes it from a block's lists of token ids."""
+
+    name: str
+    kind: str
+    of_ids: Callable[[pa.Array], pa.Array]
+
+
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """A ``.tiktoken`` file on the submitting machine: each line has a token in base 64 and its rank, its id."""
     lines = (line.split() for line in Path(path).read_bytes().splitlines() if line.strip())
     return {base64.b64decode(token): int(rank) for token, rank in lines}
 
 
-def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(
+    docs: DataFrame,
+    ranks: Mapping[bytes, int],
+    pattern: str = SPLIT_PATTERN,
+    derived: Sequence[DerivedColumn] = (),
+) -> DataFrame:
     """Encode whole texts, each match of ``pattern`` on its own and without special tokens: ``doc_id, token_ids``.
 
     Pre-tokens are exploded with their positions and shuffled by word; each distinct one is merged once, and its ids
-    are joined back to the positions (see ``word_exchange``). Only the vocabulary is broadcast.
+    are joined back to the positions (see ``word_exchange``). Only the vocabulary is broadcast. ``derived`` columns
+    follow the ids; making them here spares each task a second Python worker.
 
     Every input row gives one row, also where ids are null or rows repeat. A null or empty text has no tokens. Of
     equal pairs the leftmost merges first. Other columns are ignored, and an empty table gives an empty one.
@@ -47,19 +62,25 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
         docs,
         split=lambda texts: pre_tokens(texts, pattern),
         new_evaluator=lambda: functools.lru_cache(REMEMBERED_WORDS)(functools.partial(merge_bytes, shared.value)),
-        finish=lambda token_ids: {"token_ids": token_ids},
-        columns="token_ids array<int>",
+        finish=lambda ids: {"token_ids": ids} | {own.name: own.of_ids(ids) for own in derived},
+        columns=", ".join(["token_ids array<int>", *(f"{own.name} {own.kind}" for own in derived)]),
     )
 
 
 def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
-    """Add, or replace, the column ``decoded``: the bytes that ``token_ids`` stand for.
+    """Add, or replace, the column ``decoded`` of a table with ``token_ids``; see ``decoding``."""
+    name, kind, join_bytes = decoding(encoded.sparkSession, ranks)
+    return in_small_batches(encoded).withColumn(name, F.arrow_udf(join_bytes, kind)("token_ids"))
+
+
+def decoding(spark: SparkSession, ranks: Mapping[bytes, int]) -> DerivedColumn:
+    """The column ``decoded``: the bytes that token ids stand for.
 
     The token-byte table is no larger than the vocabulary, so it is broadcast and joined inside each task, where the
     tokens keep their order without a shuffle. A null list has no bytes; a null or unknown id is an error.
     """
     token_table = pa.table({"id": pa.array(ranks.values(), pa.int32()), "bytes": pa.array(ranks, pa.large_binary())})
-    shared = encoded.sparkSession.sparkContext.broadcast(token_table.to_batches()[0])
+    shared = spark.sparkContext.broadcast(token_table.to_batches()[0])
 
     def join_bytes(token_ids: pa.Array) -> pa.Array:
         rows = pc.index_in(token_ids.flatten(), shared.value["id"])
@@ -69,7 +90,7 @@ def decode(encoded: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
         first_tokens = offsets_of(pc.list_value_length(token_ids).fill_null(0).to_numpy())
         return binary_array(data, offsets[first_tokens]).cast(pa.binary())
 
-    return in_small_batches(encoded).withColumn("decoded", F.arrow_udf(join_bytes, "binary")("token_ids"))
+    return DerivedColumn("decoded", "binary", join_bytes)
 
 
 def pre_tokens(texts: pa.Array, pattern: str) -> Words:

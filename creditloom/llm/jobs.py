@@ -65,10 +65,11 @@ def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
         return pa.array([hashlib.sha256(ids[start:end]).hexdigest() for start, end in runs], pa.string())
 
     ranks = bpe.read_ranks(tokenizer_file(BPE_RANKS_FILE, tokenizer_dir))
-    return bpe.decode(bpe.encode(docs, ranks), ranks).select(
+    derived = [bpe.decoding(docs.sparkSession, ranks), bpe.DerivedColumn("ids_sha256", "string", digest)]
+    return bpe.encode(docs, ranks, derived=derived).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(digest, "string")("token_ids").alias("ids_sha256"),
+        "ids_sha256",
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
