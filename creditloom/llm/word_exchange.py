@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from itertools import pairwise
-from typing import Any
+from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -70,16 +70,50 @@ def map_distinct_words(
     return answered.groupBy("block").applyInArrow(reassemble, columns)
 
 
+class _Layout(NamedTuple):
+    """What it takes to put a block together again. Its distinct words are ranked from 1, the commonest first.
+
+    ``ranks`` has the word at each position. Words that occur once rank last, in the order of the text, so that a 0 is
+    enough to stand for the next of them. ``homes`` has the bucket of each rank.
+    """
+
+    id_halves: np.ndarray
+    id_is_null: np.ndarray
+    words_per_text: np.ndarray
+    ranks: np.ndarray
+    homes: np.ndarray
+
+    def packed(self) -> bytes:
+        return _pack(np.concatenate([list(map(len, self)), *self], dtype=np.int32))
+
+    @classmethod
+    def unpacked(cls, packed: bytes) -> _Layout:
+        sizes, parts = np.split(_unpack(packed), [len(cls._fields)])
+        return cls(*np.split(parts, np.cumsum(sizes)[:-1]))
+
+    def ids(self) -> pa.Array:
+        return pa.array(self.id_halves.copy().view(np.int64), mask=self.id_is_null.astype(bool))
+
+    def answer_rows(self) -> np.ndarray:
+        """For each position, where its word stands among the block's words in the order of bucket and rank."""
+        places, once = self.ranks - 1, np.flatnonzero(self.ranks == 0)
+        places[once] = np.arange(len(self.homes) - len(once), len(self.homes))
+        return _inverse(np.argsort(self.homes, kind="stable"))[places]
+
+
 def _parcels(ids: pa.Array, words: Words, route: Callable[[pa.Array], np.ndarray], buckets: int) -> Iterator[dict]:
-    """One block's rows: for each bucket its words, and a share of what is needed to put the block together again."""
+    """One block's rows: for each bucket its words, and a share of the block's layout."""
     distinct, places = words.distinct()
-    homes = (route(distinct) % np.uint64(buckets)).astype(np.int64)
-    # Common words get the low places, which compress best.
-    by_frequency = np.argsort(-np.bincount(places, minlength=len(distinct)), kind="stable")
-    homes = homes[by_frequency]
-    layout = [ids.fill_null(0).to_numpy().view(np.int32), ids.is_null().to_numpy(zero_copy_only=False), words.counts]
-    layout += [homes, _inverse(by_frequency)[places]]
-    positions = _pack(np.concatenate([[len(part) for part in layout], *layout], dtype=np.int32))
+    uses = np.bincount(places, minlength=len(distinct))
+    by_frequency = np.argsort(-uses, kind="stable")
+    homes = (route(distinct) % np.uint64(buckets)).astype(np.int64)[by_frequency]
+    positions = _Layout(
+        id_halves=ids.fill_null(0).to_numpy().view(np.int32),
+        id_is_null=ids.is_null().to_numpy(zero_copy_only=False),
+        words_per_text=words.counts,
+        ranks=np.where(uses > 1, _inverse(by_frequency) + 1, 0)[places],
+        homes=homes,
+    ).packed()
 
     data, offsets = text_bytes(distinct.take(by_frequency[np.argsort(homes, kind="stable")]))
     used, sizes = np.unique(homes, return_counts=True) if len(homes) else ([0], [0])
@@ -106,13 +140,12 @@ def _answered(parcels: list[dict], evaluate: Callable[[bytes], Sequence[int]]) -
 
 def _reassembled(parcels: list[dict]) -> tuple[pa.Array, pa.ListArray]:
     """A block's document ids and their numbers, from its answered rows in bucket order."""
-    sizes, layout = np.split(_unpack(b"".join(parcel["positions"] for parcel in parcels)), [5])
-    ids, id_is_null, word_counts, homes, places = np.split(layout, np.cumsum(sizes)[:-1])
+    layout = _Layout.unpacked(b"".join(parcel["positions"] for parcel in parcels))
     lengths = np.concatenate([_unpack(parcel["lengths"]) for parcel in parcels])
     answers = list_array(np.concatenate([_unpack(parcel["content"]) for parcel in parcels]), lengths)
-    answer_at = _inverse(np.argsort(homes, kind="stable"))[places]
-    numbers = list_array(answers.take(answer_at).flatten(), run_sums(lengths[answer_at], offsets_of(word_counts)))
-    return pa.array(ids.copy().view(np.int64), mask=id_is_null.astype(bool)), numbers
+    rows = layout.answer_rows()
+    per_text = run_sums(lengths[rows], offsets_of(layout.words_per_text))
+    return layout.ids(), list_array(answers.take(rows).flatten(), per_text)
 
 
 def _inverse(permutation: np.ndarray) -> np.ndarray:
