@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
+from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
+from itertools import count
 from pathlib import Path
 from typing import NamedTuple
 
@@ -94,9 +96,11 @@ def decoding(spark: SparkSession, ranks: Mapping[bytes, int]) -> DerivedColumn:
 
 
 def pre_tokens(texts: pa.Array, pattern: str) -> Words:
-    find_all = regex.compile(pattern).findall
-    found = [pa.array(find_all(text or ""), pa.large_binary()) for text in texts.to_pylist()]
-    return Words(pa.concat_arrays(found), offsets_of(np.fromiter(map(len, found), np.int64)))
+    """The matches of the pattern, numbered as they are found so that each distinct one is held only once."""
+    find_all, places = regex.compile(pattern).findall, defaultdict(count().__next__)
+    found = [np.fromiter(map(places.__getitem__, find_all(text.as_py() or "")), np.int32) for text in texts]
+    words = pa.DictionaryArray.from_arrays(np.concatenate(found), pa.array(places.keys(), pa.large_binary()))
+    return Words(words, offsets_of(np.fromiter(map(len, found), np.int64)))
 
 
 def merge_bytes(ranks: Mapping[bytes, int], word: bytes) -> list[int]:

@@ -39,6 +39,8 @@ def blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
         block = (np.cumsum(sizes) - sizes) * max(1, round(total / block_bytes)) // total
         cuts = [0, *(np.flatnonzero(np.diff(block)) + 1).tolist(), len(texts)]
         yield from (slice(start, end) for start, end in pairwise(cuts))
+        # A Python worker outlives its task, and would otherwise hold on to the memory of its largest batch.
+        pa.default_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
