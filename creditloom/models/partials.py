@@ -33,6 +33,9 @@ def tree_aggregate(table: DataFrame, tasks: Sequence[Task], keys: int, merge: Ca
         return pa.table({"key": group["key"][:1], "part": group["group"][:1], "payload": [pickle.dumps(merged)]})
 
     parts = table.rdd.getNumPartitions()
+    if len(tasks) > 1:
+        # Spark would otherwise run the branches of a union of single partitions one after the other, in one task.
+        table.sparkSession.conf.set("spark.sql.unionOutputPartitioning", "false")
     numbered = table.withColumn("part", F.spark_partition_id())
     partials = reduce(DataFrame.union, (numbered.mapInArrow(_with_results_as_rows(task), PARTIALS) for task in tasks))
     while parts > 1 and parts * keys > FAN_IN:
