@@ -64,7 +64,7 @@ def benchmark_overlap(docs: DataFrame, benchmark: DataFrame, window_words: int =
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
     """Keep, with all their columns, the rows in which ``benchmark_overlap`` finds no window."""
     _, hits = _sizes_and_hits(docs, benchmark, window_words)
-    return SideTable.stage(hits.select("key")).join_to(keyed_rows(docs), "key", "left_anti").select("row.*")
+    return SideTable.stage(hits.select("key")).join_to_texts(keyed_rows(docs), "key", "left_anti").select("row.*")
 
 
 def _sizes_and_hits(docs: DataFrame, benchmark: DataFrame, window_words: int) -> tuple[DataFrame, DataFrame]:

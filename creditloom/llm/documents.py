@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from creditloom.llm import sieve
 from creditloom.llm.words import blocks
-from creditloom.operators.joins import ROW_OVERHEAD_BYTES, lookup
+from creditloom.operators.joins import ROW_OVERHEAD_BYTES, fits_broadcast, lookup
 from creditloom.sources.workspace import stage_measured
 
 ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -63,6 +64,17 @@ class SideTable:
         """Broadcast this table if it is small, else join by a shuffle in which crowded keys are split."""
         return lookup(facts, self.table, key, how=how, table_bytes=self.size_bytes)
 
+    def join_to_texts(self, texts: DataFrame, key: str, how: str = "inner") -> DataFrame:
+        """The same join, for rows that are dearer to shuffle than to read again.
+
+        Where this table is too large to broadcast but its keys fit a Bloom filter, rows without a partner stay put.
+        """
+        if fits_broadcast(self.size_bytes) or self.rows > sieve.MAX_SIFTED_KEYS:
+            return self.join_to(texts, key, how)
+        possible, unmatched = sieve.sift(texts, self.table, key, self.rows)
+        joined = self.join_to(possible, key, how)
+        return joined if how in ("inner", "left_semi") else joined.unionByName(unmatched, allowMissingColumns=True)
+
     def renamed(self, **names: str) -> SideTable:
         return SideTable(self.table.withColumnsRenamed(names), self.rows, self.size_bytes)
 

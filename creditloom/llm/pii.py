@@ -57,4 +57,4 @@ def replace_personal_data(docs: DataFrame, secret: str | None = None) -> DataFra
     rewritten = F.array_join(F.zip_with(between, "edits.written", lambda gap, own: F.concat_ws("", gap, own)), "")
     row = F.col("row").withField("text", F.when(F.col("edits").isNull(), F.col("row.text")).otherwise(rewritten))
     row = row.withField("pii_kinds", F.coalesce("edits.kind", F.array()))
-    return edits.join_to(keyed_rows(docs), "key", "left").select(row.alias("row")).select("row.*")
+    return edits.join_to_texts(keyed_rows(docs), "key", "left").select(row.alias("row")).select("row.*")

@@ -66,11 +66,11 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, task_bytes: int
     all_windows = long_enough.select("key", F.lit(0).alias("start"), (size - min_bytes + 1).alias("end"))
 
     suspect = _without(all_windows, _runs_with_unique_cores(long_enough, min_bytes))
-    unique = _unique_windows(_pieces(suspect.join_to(texts, "key"), min_bytes), min_bytes, task_bytes)
+    unique = _unique_windows(_pieces(suspect.join_to_texts(texts, "key"), min_bytes), min_bytes, task_bytes)
     repeated = _without(suspect.table.select("key", F.inline("ranges")), unique)
 
     spans = _covered_bytes(F.coalesce("ranges", F.array()), min_bytes)
-    marked = repeated.join_to(texts, "key", "left").select("key.doc_id", "data", spans.alias("spans"))
+    marked = repeated.join_to_texts(texts, "key", "left").select("key.doc_id", "data", spans.alias("spans"))
     gaps = F.zip_with(
         F.array_prepend("spans.end", 0),
         F.array_append("spans.start", size),

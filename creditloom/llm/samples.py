@@ -49,5 +49,5 @@ def bounded_sample(docs: DataFrame, labelled_sizes: DataFrame, max_bytes: int) -
     lowest = levels.where(F.col("spent") <= budget).groupBy("label").agg(F.min("level").alias("lowest"))
     chosen = eligible.join(F.broadcast(lowest), "label").where(F.col("level") >= F.col("lowest"))
     hashed = in_small_batches(docs).select(F.xxhash64("text").alias("text_hash"), "text")
-    texts = SideTable.stage(chosen.select("text_hash", "label")).join_to(hashed, "text_hash")
+    texts = SideTable.stage(chosen.select("text_hash", "label")).join_to_texts(hashed, "text_hash")
     return Sample(stage(texts.select("label", "text").distinct()), population)

@@ -1,4 +1,4 @@
-"""A Bloom filter of bounded size that tells tasks which hashes may have a partner in a table."""
+"""Bloom filters of bounded size that tell which hashes, or which rows, may have a partner in a table."""
 
 from __future__ import annotations
 
@@ -6,13 +6,16 @@ import functools
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SLOTS_PER_HASH = 4
 MAX_SLOTS = 2**22
 # A hash sets, in the 64-bit slot that its low bits choose, the bits that its six-bit fields at these places name.
 FIELDS = (32, 38, 44, 50)
+# As a table of two bigints, so many slots are 32 MB. With 16 keys in each, they still stop four in five other keys.
+MAX_JOINED_SLOTS = 2**21
+MAX_SIFTED_KEYS = 16 * MAX_JOINED_SLOTS
 
 
 @dataclass(frozen=True)
@@ -25,10 +28,7 @@ class Sieve:
     def of(cls, table: DataFrame, column: str, hashes: int) -> Sieve:
         """``hashes`` is about the number of values in the column."""
         size = min(1 << (SLOTS_PER_HASH * hashes).bit_length(), MAX_SLOTS)
-        fields = (F.shiftrightunsigned(column, place).bitwiseAND(63).cast("int") for place in FIELDS)
-        bits = (F.call_function("shiftleft", F.lit(1).cast("long"), field) for field in fields)
-        mask = functools.reduce(lambda left, right: left.bitwiseOR(right), bits)
-        places, content = table.groupBy(F.col(column).bitwiseAND(size - 1)).agg(F.bit_or(mask)).toArrow().columns
+        places, content = _filled_slots(table, F.col(column), size).toArrow().columns
         slots = np.zeros(size, np.int64)
         slots[places.to_numpy()] = content.to_numpy()
         return cls(slots)
@@ -40,3 +40,26 @@ class Sieve:
         for place in FIELDS:
             positions = positions[slots[positions] >> (hashes[positions] >> place & 63) & 1 == 1]
         return positions
+
+
+def sift(rows: DataFrame, table: DataFrame, key: str, keys: int) -> tuple[DataFrame, DataFrame]:
+    """Part rows, without shuffling them, into those whose key may be in the table and those whose key is not.
+
+    The key has the same type on both sides, and ``keys`` is about the number of its values in the table. Only the
+    filter's slots are broadcast, and no Python runs in tasks.
+    """
+    size, hashed = min(1 << keys.bit_length(), MAX_JOINED_SLOTS), F.xxhash64(key)
+    slots = F.broadcast(_filled_slots(table, hashed, size))
+    probed = rows.withColumn("_hash", hashed).join(slots, F.col("_hash").bitwiseAND(size - 1) == F.col("_slot"), "left")
+    passes = _mask(F.col("_hash")).bitwiseAND(F.bitwise_not("_bits")).eqNullSafe(0)
+    return probed.where(passes).select(*rows.columns), probed.where(~passes).select(*rows.columns)
+
+
+def _filled_slots(table: DataFrame, hashed: Column, size: int) -> DataFrame:
+    return table.groupBy(hashed.bitwiseAND(size - 1).alias("_slot")).agg(F.bit_or(_mask(hashed)).alias("_bits"))
+
+
+def _mask(hashed: Column) -> Column:
+    fields = (F.shiftrightunsigned(hashed, place).bitwiseAND(63).cast("int") for place in FIELDS)
+    bits = (F.call_function("shiftleft", F.lit(1).cast("long"), field) for field in fields)
+    return functools.reduce(lambda left, right: left.bitwiseOR(right), bits)

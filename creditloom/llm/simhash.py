@@ -71,10 +71,10 @@ def drop_near_duplicates(
     members, leaders = _members_and_leaders(docs, shingle_words, max_distance, shared_bands)
     grouped = leaders.join_to(members, "group").groupBy("key", (F.col("key") == F.col("leader")).alias("leads")).count()
     surplus = SideTable.stage(grouped.where(~F.col("leads") | (F.col("count") > 1)).select("key", "leads"))
-    kept = surplus.join_to(keyed_rows(docs), "key", "left_anti")
+    kept = surplus.join_to_texts(keyed_rows(docs), "key", "left_anti")
     repeated = SideTable.stage(surplus.table.where("leads"))
     if repeated.rows:
-        copies = repeated.join_to(keyed_rows(docs), "key", "left_semi")
+        copies = repeated.join_to_texts(keyed_rows(docs), "key", "left_semi")
         kept = kept.unionByName(copies.groupBy("key").agg(F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")))
     return kept.select("row.*")
 
