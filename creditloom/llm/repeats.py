@@ -209,7 +209,7 @@ def _undecided(pieces: DataFrame, width: int) -> tuple[DataFrame, int]:
         )
         cores = SideTable.stage(cores.where("undecided"))
         sizes = dict(cores.table.groupBy("crowded").sum("size").collect())
-        pieces = cores.join_to(pieces, "core")
+        pieces = cores.join_to_texts(pieces, "core")
         settled.append(pieces.where("not crowded"))
         total_bytes += sizes.get(False, 0)
         if True not in sizes:
