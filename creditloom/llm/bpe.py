@@ -5,8 +5,9 @@ from __future__ import annotations
 import base64
 import functools
 import heapq
+import sys
 from collections import defaultdict
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from itertools import count
 from pathlib import Path
 from typing import NamedTuple
@@ -15,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from creditloom.llm.words import Words, binary_array, offsets_of, text_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Bounds a task's memory. A bucket with more distinct words merges some of its rarest ones again.
 REMEMBERED_WORDS = 2**20
+PLAIN_SIGN = "\N{REPLACEMENT CHARACTER}"
 
 
 class DerivedColumn(NamedTuple):
@@ -59,10 +62,10 @@ def encode(
     """
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("A byte-level vocabulary must have a token for each of the 256 bytes")
-    shared = docs.sparkSession.sparkContext.broadcast(dict(ranks))
+    shared, unassigned = docs.sparkSession.sparkContext.broadcast(dict(ranks)), unassigned_class()
     return map_distinct_words(
         docs,
-        split=lambda texts: pre_tokens(texts, pattern),
+        split=lambda texts: pre_tokens(texts, pattern, unassigned),
         new_evaluator=lambda: functools.lru_cache(REMEMBERED_WORDS)(functools.partial(merge_bytes, shared.value)),
         finish=lambda ids: {"token_ids": ids} | {own.name: own.of_ids(ids) for own in derived},
         columns=", ".join(["token_ids array<int>", *(f"{own.name} {own.kind}" for own in derived)]),
@@ -95,10 +98,36 @@ def decoding(spark: SparkSession, ranks: Mapping[bytes, int]) -> DerivedColumn:
     return DerivedColumn("decoded", "binary", join_bytes)
 
 
-def pre_tokens(texts: pa.Array, pattern: str) -> Words:
-    """The matches of the pattern, numbered as they are found so that each distinct one is held only once."""
-    find_all, places = regex.compile(pattern).findall, defaultdict(count().__next__)
-    found = [np.fromiter(map(places.__getitem__, find_all(text.as_py() or "")), np.int32) for text in texts]
+@functools.cache
+def unassigned_class() -> str:
+    """A pattern for the characters that ``regex`` takes for letters or digits, but tiktoken's older Unicode does not.
+
+    Models read text as tiktoken splits it, so these must count as signs.
+    """
+    every_character = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    single_bytes = {bytes([value]): value for value in range(256)}
+    signs = tiktoken.Encoding("signs", pat_str=r"[^\p{L}\p{N}]", mergeable_ranks=single_bytes, special_tokens={})
+    newer = signs.decode(signs.encode_ordinary(regex.sub(r"[^\p{L}\p{N}]+", "", every_character)))
+    points = np.unique([*map(ord, PLAIN_SIGN + newer)])
+    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    return f"[{''.join(f'{chr(run[0])}-{chr(run[-1])}' for run in runs)}]"
+
+
+def pre_tokens(texts: pa.Array, pattern: str, unassigned: str) -> Words:
+    """The matches of the pattern, numbered as they are found so that each distinct one is held only once.
+
+    The pattern sees a plain sign wherever the text has a character of the class ``unassigned``.
+    """
+    compiled, places = regex.compile(pattern), defaultdict(count().__next__)
+
+    def matches(text: pa.Scalar, has_unassigned: bool | None) -> Iterable[str]:
+        whole = text.as_py() or ""
+        if not has_unassigned:
+            return compiled.findall(whole)
+        return (whole[slice(*match.span())] for match in compiled.finditer(regex.sub(unassigned, PLAIN_SIGN, whole)))
+
+    per_text = map(matches, texts, pc.match_substring_regex(texts, unassigned).to_pylist())
+    found = [np.fromiter(map(places.__getitem__, own), np.int32) for own in per_text]
     words = pa.DictionaryArray.from_arrays(np.concatenate(found), pa.array(places.keys(), pa.large_binary()))
     return Words(words, offsets_of(np.fromiter(map(len, found), np.int64)))
 

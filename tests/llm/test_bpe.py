@@ -2,7 +2,9 @@ from __future__ import annotations
 
 import hashlib
 import struct
+import sys
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -45,6 +47,22 @@ def test_merging_agrees_with_the_library(ranks, library, word):
     assert bpe.merge_bytes(ranks, word.encode()) == library.encode_ordinary(word)
 
 
+@pytest.mark.parametrize("pattern", [r"\p{L}+", r"\p{N}+", r"\s+"])
+def test_every_character_has_the_class_that_the_library_gives_it(pattern):
+    text = "".join(chr(point) for point in range(sys.maxunicode + 1) if not 0xD800 <= point <= 0xDFFF)
+    single_bytes = {bytes([value]): value for value in range(256)}
+    matching = tiktoken.Encoding("own", pat_str=pattern.rstrip("+"), mergeable_ranks=single_bytes, special_tokens={})
+    words = bpe.pre_tokens(pa.array([text]), pattern, bpe.unassigned_class())
+    assert b"".join(words.values.to_pylist()) == bytes(matching.encode_ordinary(text))
+
+
+def test_letters_and_digits_new_to_unicode_encode_as_the_library_does(spark, ranks, library):
+    # A Han letter, a Latin letter and a digit of Unicode 17, and the replacement character.
+    rows = list(enumerate(f"the{new}'s 1{new}2 {new}... {new}" for new in "\U000323b0\ua7ce\U00011de0\ufffd"))
+    expected = [(id_, library.encode_ordinary(text), text.encode()) for id_, text in rows]
+    assert bag(bpe.decode(bpe.encode(documents(spark, rows), ranks), ranks)) == bag(expected)
+
+
 def test_each_distinct_word_is_evaluated_once_in_the_whole_corpus(spark):
     calls = spark.sparkContext.accumulator(0)
 
