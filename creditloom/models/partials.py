@@ -13,7 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.session import temporary_setting
+
 FAN_IN = 32
+MERGED_UNIONS = "spark.sql.unionOutputPartitioning"
 PARTIALS = "key int, part int, payload binary"
 
 # Takes a partition's number and its rows, and gives a result for each of its keys.
@@ -33,17 +36,17 @@ def tree_aggregate(table: DataFrame, tasks: Sequence[Task], keys: int, merge: Ca
         return pa.table({"key": group["key"][:1], "part": group["group"][:1], "payload": [pickle.dumps(merged)]})
 
     parts = table.rdd.getNumPartitions()
-    if len(tasks) > 1:
-        # Spark would otherwise run the branches of a union of single partitions one after the other, in one task.
-        table.sparkSession.conf.set("spark.sql.unionOutputPartitioning", "false")
     numbered = table.withColumn("part", F.spark_partition_id())
     partials = reduce(DataFrame.union, (numbered.mapInArrow(_with_results_as_rows(task), PARTIALS) for task in tasks))
     while parts > 1 and parts * keys > FAN_IN:
         grouped = partials.withColumn("group", (F.col("part") / FAN_IN).cast("int")).groupBy("key", "group")
         partials, parts = grouped.applyInArrow(merge_group, PARTIALS), math.ceil(parts / FAN_IN)
 
+    # Spark would otherwise run the branches of a union of single partitions one after the other, in one task.
+    with temporary_setting(table.sparkSession, MERGED_UNIONS, "false"):
+        merged = partials.toArrow()
     results = {}
-    for row in partials.toArrow().sort_by("part").to_pylist():
+    for row in merged.sort_by("part").to_pylist():
         results.setdefault(row["key"], []).append(pickle.loads(row["payload"]))
     return {key: merge(pieces) for key, pieces in results.items()}
 
