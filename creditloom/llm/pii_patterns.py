@@ -59,10 +59,12 @@ START, END = r"(?<![\p{LC}\d])", r"(?![\p{LC}\d])"
 ANY_FORMAT = "|".join(f"(?:{own.lead})(?:{own.value})" if own.lead else own.value for own in FORMATS)
 GIVEN_NAME = f"(?:{'|'.join(ALL_GIVEN_NAMES)})"
 TITLE = rf"(?:{'|'.join(TITLES)})\.? "
-SURNAME = r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
+NAME_WORD = f"(?!{TITLE})" + r"(?:O'|Ma?c)?\p{Lu}\p{Ll}{1,30}(?:-\p{Lu}\p{Ll}{1,30})?"
+INITIAL = r"\p{Lu}\. "
 # A cheap test that spares most words the comparison with every title and given name.
 TWO_CAPITALS = r"(?=\p{Lu}\p{Ll}++\.? \p{Lu})"
-PERSON = rf"{TWO_CAPITALS}(?:(?:{TITLE}){{1,3}}(?:{GIVEN_NAME} ){{0,2}}|(?:{GIVEN_NAME} ){{1,2}}){SURNAME}"
+# After a title or a known given name, other given names need not be known.
+PERSON = rf"{TWO_CAPITALS}(?:(?:{TITLE}){{1,3}}|{GIVEN_NAME} )(?:{INITIAL}|{NAME_WORD} ){{0,2}}{NAME_WORD}"
 
 
 def has_mentions(text: Column) -> Column:
@@ -72,7 +74,7 @@ def has_mentions(text: Column) -> Column:
 def name_words(text: Column) -> Column:
     """The words of the names that a title or a known given name introduces, as further choices for a pattern."""
     people = F.array_join(F.regexp_extract_all(text, F.lit(f"{START}{PERSON}{END}"), 0), " ")
-    words = F.array_remove(F.split(F.regexp_replace(people, f"{START}{TITLE}", ""), " "), "")
+    words = F.array_remove(F.split(F.regexp_replace(people, f"{START}(?:{TITLE}|{INITIAL})", ""), " "), "")
     return F.array_join(F.array_prepend(F.sort_array(F.array_distinct(words), asc=False), ""), "|")
 
 
