@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 from pyspark import TaskContext
 
+from creditloom.models import partials
 from creditloom.models.partials import MERGED_UNIONS, tree_aggregate
 from creditloom.session import temporary_setting
 
@@ -19,3 +20,16 @@ def test_a_chosen_setting_returns_after_a_failure(spark):
         with pytest.raises(RuntimeError), temporary_setting(spark, MERGED_UNIONS, "false"):
             raise RuntimeError
         assert spark.conf.get(MERGED_UNIONS, None) == "true"
+
+
+@pytest.mark.parametrize("parts", [3, 9])
+def test_results_are_merged_in_order_before_one_is_collected(spark, monkeypatch, parts):
+    monkeypatch.setattr(partials, "FAN_IN", 4)
+    merged_here = []
+
+    def merge(results):
+        merged_here.append(len(results))
+        return sum(results, [])
+
+    found = tree_aggregate(spark.range(0, parts, 1, parts), [lambda part, batches: [(0, [part])]], 1, merge)
+    assert (found, merged_here) == ({0: list(range(parts))}, [1])
