@@ -185,3 +185,10 @@ def test_ridge_fit_agrees_with_mllib(examples, monkeypatch):
     monkeypatch.setattr(linear, "MAX_SUMMED_WIDTH", 0)
     from_mllib = out_of_fold_regression(examples, "reward", "fold", 3, WIDTH, penalty=200.0)
     assert np.abs(examples.select(from_sums - from_mllib).collect()).max() < 1e-5
+
+
+def test_shards_are_cached_as_blocks_that_hold_every_row(examples, monkeypatch):
+    monkeypatch.setattr(trainer, "SHARD_GROWTH_ROWS", 24)
+    with sharded(examples, "id", ["target"], WIDTH) as shards:
+        ((fit,),) = train(shards, [RECIPE], 1)
+        assert (shards.count, shards.examples.count(), fit.totals["rows"]) == (5, 5, ROWS)
