@@ -111,7 +111,7 @@ def forward(features: Column | str, *stacks: Sequence[Layer]) -> Column:
     def through(layers: list, signal: np.ndarray) -> np.ndarray:
         """Continue from the product with the first layer's matrix."""
         for depth, (matrix, offset) in enumerate(layers):
-            signal = np.maximum(signal, 0, out=signal) @ matrix if depth else signal
+            signal = np.maximum(signal, np.zeros(len(matrix)), out=signal) @ matrix if depth else signal
             signal += offset
         return signal
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.draws import SEED, random_bits, random_bucket
+from creditloom.functions.loan_fields import loan_number
 from creditloom.models.network import Network, network_groups
 from creditloom.operators.roc import roc_auc
 from creditloom.plans.book import outcomes
@@ -35,7 +36,8 @@ def permutation_feature_importance(
 
 def _importances(loans: DataFrame, classifiers: Sequence[Network], seed: int) -> Iterator[dict]:
     columns = sorted(input_columns(loans, classifiers))
-    labelled_loans, size = stage_measured(outcomes(loans, *columns), n=F.count("*"))
+    labelled_loans = outcomes(loans, *columns).withColumns(_parsed_numbers(loans, classifiers))
+    labelled_loans, size = stage_measured(labelled_loans, n=F.count("*"))
     steps = {name: 1 + loans.columns.index(name) for name in columns}
     copies = shuffled_copies(labelled_loans, size["n"], steps, seed)
     scored = classify(copies, classifiers, "target", "feature", "moved")
@@ -49,25 +51,36 @@ def _importances(loans: DataFrame, classifiers: Sequence[Network], seed: int) ->
             yield {"network_id": network.network_id, "feature": feature, **size, **aucs}
 
 
+def _parsed_numbers(loans: DataFrame, classifiers: Sequence[Network]) -> dict[str, Column]:
+    """The columns that no classifier reads as a category, parsed once per loan rather than in each of its copies."""
+    inputs = (entry for network in classifiers for entry in network.encoder.inputs)
+    kept = {"loan_id", "target", *(entry.source for entry in inputs if entry.category is not None)}
+    return {name: loan_number(loans, name) for name in input_columns(loans, classifiers) if name not in kept}
+
+
 def shuffled_copies(loans: DataFrame, rows: int, steps: dict[str, int], seed: int = SEED) -> DataFrame:
     """The loans as they are, and again for each ``feature`` with that column permuted; ``moved`` marks a new value.
 
     One shuffle serves all columns: hashes of their ids deal the loans into rings of about a thousand and order each
     ring at random, and every column's values then move around the ring by that column's own number of ``steps``.
     """
+    donors = {name: f"_donor{at}" for at, name in enumerate(steps)}
 
-    def copies(loan: Column, at: Column) -> Column:
-        def copy(feature: str | None) -> Column:
-            donor = F.get("ring", (at + steps[feature]) % F.size("ring")) if feature else loan
-            moved = ~donor[feature].eqNullSafe(loan[feature]) if feature else F.lit(False)
-            values = ((donor if name == feature else loan)[name].alias(name) for name in ["target", *steps])
-            return F.struct(F.lit(feature).cast("string").alias("feature"), moved.alias("moved"), *values)
-
-        return F.array(*map(copy, [None, *steps]))
+    def turned(name: str) -> Column:
+        column, size = F.col("ring")[name], F.size("ring")
+        return F.slice(F.concat(column, column), steps[name] % size + 1, size)
 
     ring = random_bucket(max(math.ceil(rows / RING_LOANS), 1), "ring", "loan_id", seed=seed)
     member = F.struct(random_bits("ring order", "loan_id", seed=seed), "target", *steps)
     # Each loan becomes many rows, so the width is fixed before adaptive execution can judge it by the loans alone.
     rings = loans.withColumn("_ring", ring).repartition(shuffle_width(loans.sparkSession), "_ring").groupBy("_ring")
     rings = rings.agg(F.sort_array(F.collect_list(member)).alias("ring"))
-    return rings.select(F.inline(F.flatten(F.transform("ring", copies))))
+    own = (F.col("ring")[name].alias(name) for name in ["target", *steps])
+    donated = (turned(name).alias(donors[name]) for name in steps)
+    pairs = rings.select(F.inline(F.arrays_zip(*own, *donated)))
+    features = F.array(*(F.lit(name).cast("string") for name in [None, *steps]))
+    copies = pairs.select("*", F.posexplode(features).alias("_copy", "feature"))
+    chosen = {name: F.col("_copy") == at for at, name in enumerate(steps, 1)}
+    changes = (F.when(chosen[name], ~F.col(donors[name]).eqNullSafe(F.col(name))) for name in steps)
+    values = (F.when(chosen[name], F.col(donors[name])).otherwise(F.col(name)).alias(name) for name in steps)
+    return copies.select("feature", F.coalesce(*changes, F.lit(False)).alias("moved"), "target", *values)

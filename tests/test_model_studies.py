@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections import Counter
 from random import Random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 
 from creditloom import jobs
 from creditloom.models import linear, matrices
+from creditloom.models.network import Layer, Network
+from creditloom.operators.encoding import Encoder, Input
 from creditloom.plans.scoring import importance
 from creditloom.sources.files import read_json
 from creditloom.sources.versions import current_version
@@ -125,3 +128,18 @@ def test_two_networks_learn_from_one_split_and_are_compared_on_its_test_loans(sp
     together = jobs.compare_saved_networks(spark, odd_dir, output)
     apart = jobs.compare_saved_networks(spark, odd_dir, f"{folder}/best_so_far", policy_dir=f"{folder}/policy")
     assert {row[:3] for row in together.collect()} == {row[:3] for row in apart.collect()}
+
+
+def test_numbers_are_parsed_before_loans_are_copied_unless_they_are_also_categories(spark, data, output, monkeypatch):
+    data.add("loans", odd_book.loans(Random(1), 100))
+    numbers = (Input(name, None, 10.0, 10.0, 30.0) for name in ("int_rate", "term"))
+    encoder = Encoder((*numbers, Input("term", " 60 months")))
+    Network(1, "classifier", encoder, [Layer(np.array([[1.0, 0.3, -2.0]]), np.zeros(1))]).save(spark, output)
+    monkeypatch.setattr(importance, "shuffled_copies", copying := Mock(wraps=importance.shuffled_copies))
+    found = jobs.permutation_feature_importance(spark, data.path, output).first()
+    kinds = dict(copying.call_args.args[0].dtypes)
+    assert (kinds["int_rate"], kinds["term"]) == ("double", "string")
+
+    loans, (network,) = brute_force.labelled_loans(data.path).values(), brute_force.table(output, "saved_models")
+    scores = [brute_force.default_probability(loan, network) for loan in loans]
+    assert found.base_auc == pytest.approx(brute_force.auc(scores, [loan["target"] for loan in loans]))
