@@ -17,6 +17,8 @@ NORM_EPSILON = 1e-5
 NORM_MOMENTUM = 0.1
 ADAM_BETAS = (0.9, 0.999)
 ADAM_EPSILON = 1e-8
+# An update makes a dozen passes over its arrays. Stretches of this length stay in the processor's cache meanwhile.
+ADAM_STRETCH = 2**15
 
 # Maps a batch's network outputs and labels to the summed parts of its loss and the slope of the loss per output.
 Objective = Callable[[np.ndarray, np.ndarray], tuple[dict[str, float], np.ndarray]]
@@ -74,11 +76,16 @@ class Learner:
         layout = {"weights": (size,), "first_moment": (size,), "second_moment": (size,)}
         if recipe.batch_norm:
             layout |= {f"{layer}.norm": (2, units) for layer, units in zip(recipe.layer_names, recipe.hidden_dims)}
-        self.state = np.zeros(sum(map(math.prod, layout.values())), np.float32) if state is None else state.copy()
+        self.state = _aligned(np.zeros(sum(map(math.prod, layout.values())), np.float32) if state is None else state)
         self.parts = _views(self.state, layout)
         self.tensors = _views(self.parts["weights"], shapes)
-        self._gradient, self._scratch = np.zeros((2, size), self.state.dtype)
-        self.gradients = _views(self._gradient, shapes)
+        gradient, scratch = (_aligned(np.zeros(own, self.state.dtype)) for own in (size, min(size, ADAM_STRETCH)))
+        self.gradients = _views(gradient, shapes)
+        updated = [*(self.parts[name] for name in ("weights", "first_moment", "second_moment")), gradient]
+        self._stretches = [
+            (*(own[start : start + ADAM_STRETCH] for own in updated), scratch[: size - start])
+            for start in range(0, size, ADAM_STRETCH)
+        ]
         if state is None:
             self._initialise()
 
@@ -164,22 +171,21 @@ class Learner:
         return signal, spread
 
     def _adam_step(self) -> None:
-        weights, first, second = (self.parts[name] for name in ("weights", "first_moment", "second_moment"))
-        gradient, scratch = self._gradient, self._scratch
         self.steps_done += 1
-        if self.recipe.weight_decay:
-            gradient += np.multiply(weights, self.recipe.weight_decay, out=scratch)
-        first *= ADAM_BETAS[0]
-        first += gradient
-        second *= ADAM_BETAS[1]
-        second += np.square(gradient, out=scratch)
         # The moments are kept as decayed sums; these are the total weights that turn them into means.
         first_mass, second_mass = ((1 - beta**self.steps_done) / (1 - beta) for beta in ADAM_BETAS)
-        np.sqrt(second, out=scratch)
-        scratch += ADAM_EPSILON * math.sqrt(second_mass)
-        np.divide(first, scratch, out=scratch)
-        scratch *= self.recipe.lr * math.sqrt(second_mass) / first_mass
-        weights -= scratch
+        for weights, first, second, gradient, scratch in self._stretches:
+            if self.recipe.weight_decay:
+                gradient += np.multiply(weights, self.recipe.weight_decay, out=scratch)
+            first *= ADAM_BETAS[0]
+            first += gradient
+            second *= ADAM_BETAS[1]
+            second += np.square(gradient, out=scratch)
+            np.sqrt(second, out=scratch)
+            scratch += ADAM_EPSILON * math.sqrt(second_mass)
+            np.divide(first, scratch, out=scratch)
+            scratch *= self.recipe.lr * math.sqrt(second_mass) / first_mass
+            weights -= scratch
         if self.steps_done % 64 == 0:
             # Entries of idle units decay towards subnormal numbers, on which arithmetic is many times slower.
             self.state[np.abs(self.state) < 1e-30] = 0
@@ -215,6 +221,14 @@ def _pool_gradients(summaries) -> list[float]:
     return [float(least.min()), float(greatest.max()), float(mean.sum()), float(square.sum())]
 
 
+def _aligned(flat: np.ndarray) -> np.ndarray:
+    """A copy that starts on a cache line of 64 bytes, so that vector instructions do not straddle two."""
+    room = np.empty(flat.nbytes + 64, np.uint8)
+    copy = room[-room.ctypes.data % 64 :][: flat.nbytes].view(flat.dtype)
+    copy[:] = flat
+    return copy
+
+
 def _views(flat: np.ndarray, shapes: dict[str, tuple[int, ...]]) -> dict[str, np.ndarray]:
     pieces = np.split(flat, np.cumsum([math.prod(shape) for shape in shapes.values()])[:-1])
     return {name: piece.reshape(shape) for (name, shape), piece in zip(shapes.items(), pieces)}

@@ -8,7 +8,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 
-from creditloom.models import linear, partials, trainer
+from creditloom.models import linear, minibatch, partials, trainer
 from creditloom.models.classifiers import Quality, Run
 from creditloom.models.linear import SingleClassError, fit_logistic, out_of_fold_regression
 from creditloom.models.matrices import matrices
@@ -192,3 +192,12 @@ def test_shards_are_cached_as_blocks_that_hold_every_row(examples, monkeypatch):
     with sharded(examples, "id", ["target"], WIDTH) as shards:
         ((fit,),) = train(shards, [RECIPE], 1)
         assert (shards.count, shards.examples.count(), fit.totals["rows"]) == (5, 5, ROWS)
+
+
+def test_updates_in_stretches_equal_one_update_of_all_weights(monkeypatch):
+    batches, states = [(FEATURES[at : at + 16], LABELS[at : at + 16, :1]) for at in range(0, 320, 16)], []
+    for stretch in (8, 10**6):
+        monkeypatch.setattr(minibatch, "ADAM_STRETCH", stretch)
+        learner = Learner(replace(RECIPE, weight_decay=0.01), WIDTH)
+        states.append(learner.learn(batches, np.random.default_rng(0))["state"])
+    assert np.array_equal(*states)
